@@ -27,14 +27,17 @@ from salesloom.operators.customers import (
     customer_identity,
     customer_order_rollup,
     latest_address,
+    order_rollup,
     recency_status,
     split_street_address,
 )
 from salesloom.operators.geography import address_geography
+from salesloom.session import work_dir
 from salesloom.sources.tables import SalesTables
 
 INDIVIDUALS = "individuals"
 ALL_ORDERS = "all_orders"
+UNDATED = "undated"
 
 PROFILE_COLUMNS = [
     *IDENTITY_COLUMNS,
@@ -88,7 +91,8 @@ def customer_profile(
 
     ``as_of`` picks 'today': ``"individuals"`` (latest order date of any
     individual, the default), ``"all_orders"`` (of any customer, stores
-    included) or a timestamp.  It is fixed before any address join or filter.
+    included), a timestamp, or ``"undated"`` for reports that need no recency
+    (null ``as_of_date`` and ``days_diff``).  It is fixed before any address join or filter.
     ``orders_until`` counts only current orders dated on or before it.
     ``keep_incomplete`` keeps every individual, with null geography where the
     address does not resolve and zero orders (``INACTIVE``) where there are
@@ -98,14 +102,24 @@ def customer_profile(
     current = current_orders(tables.orders)
     if orders_until is not None:
         current = current.filter(F.col("order_date") <= as_of_column(orders_until, None))
-    rollup = customer_order_rollup(current, tables.individual)
 
-    if as_of == INDIVIDUALS:
-        today = as_of_column(None, rollup.agg(F.max("date_last_order")).scalar())
-    elif as_of == ALL_ORDERS:
-        today = as_of_column(None, current.agg(F.max("order_date")).scalar())
+    if as_of in (INDIVIDUALS, ALL_ORDERS):
+        # 'Today' is a global maximum over the rollup.  Checkpointing the
+        # customer-grain rollup (small next to the order rows) lets the maximum
+        # and the rows both read it, instead of deduplicating the order fact
+        # table twice; it also cuts the lineage back to the order scan.
+        work_dir(tables.spark)
+        every_customer = order_rollup(current).checkpoint()
+        rollup = every_customer.join(
+            tables.individual.select("customer_id"), "customer_id", "left_semi"
+        )
+        scope = rollup if as_of == INDIVIDUALS else every_customer
+        today = as_of_column(None, scope.agg(F.max("date_last_order")).scalar())
     else:
-        today = as_of_column(as_of, None)
+        rollup = customer_order_rollup(current, tables.individual)
+        today = (
+            F.lit(None).cast("timestamp_ntz") if as_of == UNDATED else as_of_column(as_of, None)
+        )
 
     identity = customer_identity(
         tables.individual, tables.contact, tables.account, normalize_title=normalize_title
@@ -167,6 +181,7 @@ def customer_overview(
     merge instead of a global sort.  ``country_from="country_code"`` shows the
     real country code of the latest address instead of the territory name.
     """
+    profile_options.setdefault("as_of", UNDATED)
     profile = customer_profile(tables, **profile_options)
     return (
         _report(profile, OVERVIEW_COLUMNS, country_from)
