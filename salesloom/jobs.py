@@ -14,6 +14,8 @@ from salesloom.operators import current_orders as _cur
 from salesloom.operators import customers as _cust
 from salesloom.operators import geography as _geo
 from salesloom.operators import tax as _tax
+from salesloom.plans import audits as _au
+from salesloom.plans import behaviour as _bh
 from salesloom.plans import customer_reports as _cr
 from salesloom.plans import monthly_reports as _mr
 from salesloom.sources.tables import SalesTables
@@ -47,13 +49,12 @@ def customer_order_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_rollup_as_of(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    t = _tables(spark, base_dir)
-    rollup = _cust.customer_order_rollup(_cur.current_orders(t.orders), t.individual)
-    return _cust.customer_rollup_as_of(rollup, as_of)
+    scope = _cr.INDIVIDUALS if as_of is None else as_of
+    return _cr.dated_rollup(_tables(spark, base_dir), scope)
 
 
 def recency_status(spark: SparkSession, base_dir: str, inactive_days: int = 365) -> DataFrame:
-    rolled = customer_rollup_as_of(spark, base_dir)
+    rolled = _cr.dated_rollup(_tables(spark, base_dir))
     return _cust.recency_status(rolled, inactive_days).select(
         "customer_id", "date_last_order", "as_of_date", "days_diff", "activity_status"
     )
@@ -160,3 +161,77 @@ def country_sales_with_tax_drilldown(
 
 def monthly_sales_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return _mr.monthly_sales_rollup(_tables(spark, base_dir))
+
+
+# Behaviour and sales extensions ---------------------------------------------
+
+
+def customer_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bh.customer_monthly_sales(_tables(spark, base_dir))
+
+
+def monthly_sales_by_customer_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bh.monthly_sales_by_customer_type(_tables(spark, base_dir))
+
+
+def order_status_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bh.order_status_monthly(_tables(spark, base_dir))
+
+
+def sales_person_monthly_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bh.sales_person_monthly_ranking(_tables(spark, base_dir))
+
+
+def monthly_sales_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bh.monthly_sales_yoy(_tables(spark, base_dir))
+
+
+def new_vs_returning_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bh.new_vs_returning_customers(_tables(spark, base_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bh.customer_cohort_retention(_tables(spark, base_dir))
+
+
+def top_customers_per_country(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    return _bh.top_customers_per_country(_tables(spark, base_dir), k)
+
+
+def customer_order_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bh.customer_order_gaps(_tables(spark, base_dir))
+
+
+def rolling_weekly_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bh.rolling_weekly_active_customers(_tables(spark, base_dir))
+
+
+def customer_spend_by_home_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bh.customer_spend_by_home_region(_tables(spark, base_dir))
+
+
+def customer_spend_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bh.customer_spend_deciles(_tables(spark, base_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bh.customer_rfm_scores(_tables(spark, base_dir))
+
+
+# Audits ---------------------------------------------------------------------
+
+
+def customer_type_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _au.customer_type_audit(_tables(spark, base_dir))
+
+
+def reference_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _au.reference_integrity_report(_tables(spark, base_dir))
+
+
+def order_revision_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _au.order_revision_audit(_tables(spark, base_dir))
+
+
+def monthly_sales_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _au.monthly_sales_restatement(_tables(spark, base_dir))

@@ -79,6 +79,35 @@ SEGMENT_COLUMNS = [
 ]
 
 
+def dated_rollup(tables: SalesTables, as_of=INDIVIDUALS, orders_until=None) -> DataFrame:
+    """Individuals' order rollup with the business's 'today' as ``as_of_date``.
+
+    ``as_of`` is ``"individuals"`` (latest order date of any individual),
+    ``"all_orders"`` (of any customer), a timestamp, or ``"undated"`` (null).
+    ``orders_until`` counts only current orders dated on or before it.
+
+    When 'today' comes from the data it is a global maximum over the rollup.
+    Checkpointing the customer-grain rollup (small next to the order rows)
+    lets the maximum and the rows both read it, instead of deduplicating the
+    order fact table twice, and cuts the lineage back to the order scan.
+    """
+    current = current_orders(tables.orders)
+    if orders_until is not None:
+        current = current.filter(F.col("order_date") <= as_of_column(orders_until, None))
+    if as_of in (INDIVIDUALS, ALL_ORDERS):
+        work_dir(tables.spark)
+        every_customer = order_rollup(current).checkpoint()
+        rollup = every_customer.join(
+            tables.individual.select("customer_id"), "customer_id", "left_semi"
+        )
+        scope = rollup if as_of == INDIVIDUALS else every_customer
+        return rollup.withColumn("as_of_date", scope.agg(F.max("date_last_order")).scalar())
+    rollup = customer_order_rollup(current, tables.individual)
+    if as_of == UNDATED:
+        return rollup.withColumn("as_of_date", F.lit(None).cast("timestamp_ntz"))
+    return rollup.withColumn("as_of_date", as_of_column(as_of, None))
+
+
 def customer_profile(
     tables: SalesTables,
     as_of=INDIVIDUALS,
@@ -92,34 +121,14 @@ def customer_profile(
     ``as_of`` picks 'today': ``"individuals"`` (latest order date of any
     individual, the default), ``"all_orders"`` (of any customer, stores
     included), a timestamp, or ``"undated"`` for reports that need no recency
-    (null ``as_of_date`` and ``days_diff``).  It is fixed before any address join or filter.
-    ``orders_until`` counts only current orders dated on or before it.
+    (null ``as_of_date`` and ``days_diff``).  It is fixed before any address
+    join or filter.  ``orders_until`` counts only current orders dated on or before it.
     ``keep_incomplete`` keeps every individual, with null geography where the
     address does not resolve and zero orders (``INACTIVE``) where there are
     none.  ``total_unrounded`` is the exact spend, ``total_amount`` the spend
     rounded half away from zero to 3 places.
     """
-    current = current_orders(tables.orders)
-    if orders_until is not None:
-        current = current.filter(F.col("order_date") <= as_of_column(orders_until, None))
-
-    if as_of in (INDIVIDUALS, ALL_ORDERS):
-        # 'Today' is a global maximum over the rollup.  Checkpointing the
-        # customer-grain rollup (small next to the order rows) lets the maximum
-        # and the rows both read it, instead of deduplicating the order fact
-        # table twice; it also cuts the lineage back to the order scan.
-        work_dir(tables.spark)
-        every_customer = order_rollup(current).checkpoint()
-        rollup = every_customer.join(
-            tables.individual.select("customer_id"), "customer_id", "left_semi"
-        )
-        scope = rollup if as_of == INDIVIDUALS else every_customer
-        today = as_of_column(None, scope.agg(F.max("date_last_order")).scalar())
-    else:
-        rollup = customer_order_rollup(current, tables.individual)
-        today = (
-            F.lit(None).cast("timestamp_ntz") if as_of == UNDATED else as_of_column(as_of, None)
-        )
+    rollup = dated_rollup(tables, as_of, orders_until)
 
     identity = customer_identity(
         tables.individual, tables.contact, tables.account, normalize_title=normalize_title
@@ -133,20 +142,20 @@ def customer_profile(
         how,
     )
     if keep_incomplete:
-        base = identity.join(located, "customer_id", "left").join(rollup, "customer_id", "left")
+        base = identity.join(located, "customer_id", "left").join(
+            rollup.drop("as_of_date"), "customer_id", "left"
+        )
         base = base.withColumns(
             {
                 "number_of_orders": F.coalesce("number_of_orders", F.lit(0).cast("bigint")),
                 "total_amount": F.coalesce("total_amount", money(F.lit(0))),
+                "as_of_date": rollup.agg(F.max("as_of_date")).scalar(),
             }
         )
     else:
         base = rollup.join(identity, "customer_id").join(located, "customer_id")
 
-    profiled = recency_status(
-        base.withColumnRenamed("total_amount", "total_unrounded").withColumn("as_of_date", today),
-        inactive_days,
-    )
+    profiled = recency_status(base.withColumnRenamed("total_amount", "total_unrounded"), inactive_days)
     if keep_incomplete:
         profiled = profiled.withColumn(
             "activity_status",
