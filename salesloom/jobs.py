@@ -17,8 +17,10 @@ from salesloom.operators import tax as _tax
 from salesloom.plans import audits as _au
 from salesloom.plans import behaviour as _bh
 from salesloom.plans import customer_reports as _cr
+from salesloom.plans import loading as _ld
 from salesloom.plans import monthly_reports as _mr
 from salesloom.sources.tables import SalesTables
+from salesloom.streaming import order_stream as _st
 
 
 def _tables(spark: SparkSession, base_dir: str) -> SalesTables:
@@ -235,3 +237,33 @@ def order_revision_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_sales_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
     return _au.monthly_sales_restatement(_tables(spark, base_dir))
+
+
+# Loading ---------------------------------------------------------------------
+
+
+def load_current_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _ld.load_current_orders(spark, base_dir)
+
+
+def customer_profile_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _ld.customer_profile_table(spark, base_dir)
+
+
+# Streams ---------------------------------------------------------------------
+
+
+def stream_monthly_region_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _st.stream_monthly_region_sales(spark, base_dir)
+
+
+def stream_customer_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _st.stream_customer_rollup(spark, base_dir)
+
+
+def stream_late_order_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _st.stream_late_order_alerts(spark, base_dir)
+
+
+def stream_daily_order_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _st.stream_daily_order_counts(spark, base_dir)

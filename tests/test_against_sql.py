@@ -11,6 +11,10 @@ from salesloom.plans import reference_sql, reference_sql_names
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duckdb_rows, frame_rows
 
+# Statements checked against streaming jobs in test_streaming.py instead.
+STREAM_ONLY = {"daily_order_counts", "late_order_alerts"}
+BATCH_REPORTS = [n for n in reference_sql_names() if n not in STREAM_ONLY]
+
 ORDERED = {
     "customer_overview",
     "customer_overview_by_country_code",
@@ -20,7 +24,7 @@ ORDERED = {
 }
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", BATCH_REPORTS)
 def test_report_matches_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     cols, expected = duckdb_rows(sf001, reference_sql(name))
@@ -28,7 +32,7 @@ def test_report_matches_sql(spark, sf001, name):
     assert_same_rows(frame_rows(df), expected, ordered=name in ORDERED, label=name)
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", BATCH_REPORTS)
 def test_report_matches_sql_on_odd_rows(spark, name):
     """The same comparison on tables with nulls, repeated rows and repeated keys."""
     odd = os.path.join(data_root(), "odd")
