@@ -14,6 +14,7 @@ from salesloom.operators import current_orders as _cur
 from salesloom.operators import customers as _cust
 from salesloom.operators import geography as _geo
 from salesloom.operators import tax as _tax
+from salesloom.plans import approximate as _ap
 from salesloom.plans import audits as _au
 from salesloom.plans import behaviour as _bh
 from salesloom.plans import customer_reports as _cr
@@ -267,3 +268,18 @@ def stream_late_order_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_daily_order_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _st.stream_daily_order_counts(spark, base_dir)
+
+
+# Approximate reports ----------------------------------------------------------
+
+
+def approx_monthly_region_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _ap.approx_monthly_region_customers(_tables(spark, base_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _ap.approx_order_value_quantiles(_tables(spark, base_dir))
+
+
+def approx_heavy_hitter_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _ap.approx_heavy_hitter_customers(_tables(spark, base_dir))
