@@ -16,6 +16,7 @@ from salesloom.operators import geography as _geo
 from salesloom.operators import tax as _tax
 from salesloom.plans import approximate as _ap
 from salesloom.plans import audits as _au
+from salesloom.plans import contacts as _ct
 from salesloom.plans import behaviour as _bh
 from salesloom.plans import customer_reports as _cr
 from salesloom.plans import loading as _ld
@@ -283,3 +284,10 @@ def approx_order_value_quantiles(spark: SparkSession, base_dir: str) -> DataFram
 
 def approx_heavy_hitter_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return _ap.approx_heavy_hitter_customers(_tables(spark, base_dir))
+
+
+# Contacts --------------------------------------------------------------------
+
+
+def contact_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _ct.contact_duplicate_groups(_tables(spark, base_dir))
