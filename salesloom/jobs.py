@@ -20,6 +20,7 @@ from salesloom.plans import contacts as _ct
 from salesloom.plans import behaviour as _bh
 from salesloom.plans import customer_reports as _cr
 from salesloom.plans import loading as _ld
+from salesloom.plans import models as _md
 from salesloom.plans import monthly_reports as _mr
 from salesloom.sources.tables import SalesTables
 from salesloom.streaming import order_stream as _st
@@ -291,3 +292,14 @@ def approx_heavy_hitter_customers(spark: SparkSession, base_dir: str) -> DataFra
 
 def contact_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return _ct.contact_duplicate_groups(_tables(spark, base_dir))
+
+
+# Models ------------------------------------------------------------------------
+
+
+def churn_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _md.churn_risk_scores(_tables(spark, base_dir))
+
+
+def next_order_value_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _md.next_order_value_model(_tables(spark, base_dir))
