@@ -20,6 +20,7 @@ from salesloom.plans import contacts as _ct
 from salesloom.plans import behaviour as _bh
 from salesloom.plans import customer_reports as _cr
 from salesloom.plans import loading as _ld
+from salesloom.plans import merging as _mg
 from salesloom.plans import models as _md
 from salesloom.plans import monthly_reports as _mr
 from salesloom.sources.tables import SalesTables
@@ -303,3 +304,7 @@ def churn_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def next_order_value_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return _md.next_order_value_model(_tables(spark, base_dir))
+
+
+def merge_order_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _mg.merge_order_updates(spark, base_dir)
