@@ -19,6 +19,7 @@ from salesloom.plans import audits as _au
 from salesloom.plans import contacts as _ct
 from salesloom.plans import behaviour as _bh
 from salesloom.plans import customer_reports as _cr
+from salesloom.plans import forecasting as _fc
 from salesloom.plans import loading as _ld
 from salesloom.plans import merging as _mg
 from salesloom.plans import models as _md
@@ -308,3 +309,15 @@ def next_order_value_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_order_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     return _mg.merge_order_updates(spark, base_dir)
+
+
+def customer_kmeans_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _md.customer_kmeans_segments(_tables(spark, base_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _fc.monthly_revenue_forecast(_tables(spark, base_dir))
+
+
+def region_sales_share_convergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _fc.region_sales_share_convergence(_tables(spark, base_dir))

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from salesloom.functions import month_start, round_half_up
 from salesloom.operators.current_orders import current_orders
 from salesloom.plans.monthly_reports import orders_by_territory
+from salesloom.session import ship_with_tasks
 from salesloom.sources.tables import SalesTables
 
+ship_with_tasks(__name__)
+
 
 def approx_monthly_region_customers(tables: SalesTables, lg_k: int = 14) -> DataFrame:
     """Monthly region sales with distinct customers and salespeople from HLL sketches.

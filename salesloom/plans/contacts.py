@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesloom.operators.components import connected_components
+from salesloom.session import ship_with_tasks
 from salesloom.sources.tables import SalesTables
 
 MIN_PHONE_DIGITS = 7
 
+ship_with_tasks(__name__)
+
 
 @F.pandas_udf(T.StringType())
 def nfc(text: pd.Series) -> pd.Series:

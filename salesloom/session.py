@@ -42,3 +42,16 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send the functions of ``module_name`` to Python workers by value.
+
+    Pandas UDFs and ``applyInPandas`` functions defined in this package then
+    run on executors where the package itself is not installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
