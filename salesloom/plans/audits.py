@@ -73,25 +73,23 @@ def _link_counts(tables: SalesTables, child, column, parent, parent_column) -> t
     """(one-row summary, orphan keys) of one link.
 
     The child is first reduced to one row per key value with its row count
-    (partial aggregation collapses hot keys), and only those distinct keys meet
-    the parent's keys.
+    (partial aggregation collapses hot keys); only those distinct keys meet the
+    parent's distinct keys, and one aggregate over the result gives every count.
     """
     keys = tables[child].groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("n"))
     parents = tables[parent].select(F.col(parent_column).alias("key")).distinct()
-    orphan_keys = keys.filter(F.col("key").isNotNull()).join(parents, "key", "left_anti")
-    summary = keys.agg(
+    matched = keys.join(parents.withColumn("_found", F.lit(True)), "key", "left")
+    orphan = F.col("key").isNotNull() & F.col("_found").isNull()
+    summary = matched.agg(
+        F.lit(link_name(child, column, parent, parent_column)).alias("link"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0))
         .cast("bigint")
         .alias("null_keys"),
-    ).select(
-        F.lit(link_name(child, column, parent, parent_column)).alias("link"),
-        "rows",
-        "null_keys",
-        orphan_keys.agg(F.coalesce(F.sum("n"), F.lit(0))).scalar().cast("bigint").alias("orphans"),
-        orphan_keys.agg(F.count(F.lit(1))).scalar().cast("bigint").alias("orphan_keys"),
+        F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphans"),
+        F.count(F.when(orphan, F.lit(1))).cast("bigint").alias("orphan_keys"),
     )
-    return summary, orphan_keys.select("key")
+    return summary, matched.filter(orphan).select("key")
 
 
 def reference_integrity_report(tables: SalesTables, quarantine_dir: str | None = None) -> DataFrame:

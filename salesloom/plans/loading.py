@@ -86,8 +86,13 @@ def load_current_orders(
     # table and the counts both read them, and cuts the lineage to the raw scan.
     marked = mark_current(good).checkpoint()
     current = marked.filter("_current").select(*ORDER_COLUMNS)
+    # Range-partitioning by (month, order) before the partitioned write keeps
+    # about one file per task and spreads a large month over several tasks.
+    by_month = current.withColumn("order_month", month_start("order_date")).repartitionByRange(
+        "order_month", "order_id"
+    )
     published = publish_table(
-        current.withColumn("order_month", month_start("order_date")),
+        by_month,
         "current_orders",
         root,
         partition_by=["order_month"],
