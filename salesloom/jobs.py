@@ -15,6 +15,7 @@ from salesloom.operators import customers as _cust
 from salesloom.operators import geography as _geo
 from salesloom.operators import tax as _tax
 from salesloom.plans import approximate as _ap
+from salesloom.plans import building_blocks as _bb
 from salesloom.plans import audits as _au
 from salesloom.plans import contacts as _ct
 from salesloom.plans import behaviour as _bh
@@ -321,3 +322,194 @@ def monthly_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def region_sales_share_convergence(spark: SparkSession, base_dir: str) -> DataFrame:
     return _fc.region_sales_share_convergence(_tables(spark, base_dir))
+
+
+# Single-construct queries ------------------------------------------------------
+
+
+def scan_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.scan_table(_tables(spark, base_dir))
+
+
+def compose_cte(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.compose_cte(_tables(spark, base_dir))
+
+
+def compose_derived_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.compose_derived_table(_tables(spark, base_dir))
+
+
+def project_alias(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.project_alias(_tables(spark, base_dir))
+
+
+def project_star(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.project_star(_tables(spark, base_dir))
+
+
+def case_when(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.case_when(_tables(spark, base_dir))
+
+
+def is_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.is_null(_tables(spark, base_dir))
+
+
+def filter_compare(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.filter_compare(_tables(spark, base_dir))
+
+
+def filter_boolean(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.filter_boolean(_tables(spark, base_dir))
+
+
+def filter_like_prefix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.filter_like_prefix(_tables(spark, base_dir))
+
+
+def filter_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.filter_country(_tables(spark, base_dir))
+
+
+def join_inner(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.join_inner(_tables(spark, base_dir))
+
+
+def join_left(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.join_left(_tables(spark, base_dir))
+
+
+def join_right(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.join_right(_tables(spark, base_dir))
+
+
+def join_multiway(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.join_multiway(_tables(spark, base_dir))
+
+
+def join_membership(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.join_membership(_tables(spark, base_dir))
+
+
+def join_greatest_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.join_greatest_per_key(_tables(spark, base_dir))
+
+
+def join_aggregates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.join_aggregates(_tables(spark, base_dir))
+
+
+def group_single_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.group_single_key(_tables(spark, base_dir))
+
+
+def group_multi_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.group_multi_key(_tables(spark, base_dir))
+
+
+def agg_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.agg_count(_tables(spark, base_dir))
+
+
+def agg_count_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.agg_count_distinct(_tables(spark, base_dir))
+
+
+def agg_sum(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.agg_sum(_tables(spark, base_dir))
+
+
+def agg_max(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.agg_max(_tables(spark, base_dir))
+
+
+def agg_avg(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.agg_avg(_tables(spark, base_dir))
+
+
+def agg_coverage_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.agg_coverage_ratio(_tables(spark, base_dir))
+
+
+def select_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.select_distinct(_tables(spark, base_dir))
+
+
+def window_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.window_count(_tables(spark, base_dir))
+
+
+def window_sum(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.window_sum(_tables(spark, base_dir))
+
+
+def window_max(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.window_max(_tables(spark, base_dir))
+
+
+def window_global_max(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.window_global_max(_tables(spark, base_dir))
+
+
+def window_running_sum(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.window_running_sum(_tables(spark, base_dir))
+
+
+def window_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.window_rank(_tables(spark, base_dir))
+
+
+def topk_by_measure(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.topk_by_measure(_tables(spark, base_dir))
+
+
+def topk_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.topk_by_key(_tables(spark, base_dir))
+
+
+def sort_multi_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.sort_multi_key(_tables(spark, base_dir))
+
+
+def sort_by_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.sort_by_rank(_tables(spark, base_dir))
+
+
+def fn_concat(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.fn_concat(_tables(spark, base_dir))
+
+
+def fn_strpos(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.fn_strpos(_tables(spark, base_dir))
+
+
+def fn_left(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.fn_left(_tables(spark, base_dir))
+
+
+def fn_substr(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.fn_substr(_tables(spark, base_dir))
+
+
+def fn_day_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.fn_day_diff(_tables(spark, base_dir))
+
+
+def fn_month_trunc(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.fn_month_trunc(_tables(spark, base_dir))
+
+
+def fn_to_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.fn_to_date(_tables(spark, base_dir))
+
+
+def fn_round(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.fn_round(_tables(spark, base_dir))
+
+
+def fn_add_subtract(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.fn_add_subtract(_tables(spark, base_dir))
+
+
+def fn_divide(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bb.fn_divide(_tables(spark, base_dir))

@@ -21,6 +21,9 @@ ORDERED = {
     "lapsed_top_customers",
     "lapsed_customers_all_orders_as_of",
     "customer_activity",
+    "topk_by_measure",
+    "topk_by_key",
+    "sort_multi_key",
 }
 
 
