@@ -129,3 +129,32 @@ def test_no_orders_gives_empty_reports_with_full_schema(spark):
     assert len(incomplete) == 7
     assert {r.activity_status for r in incomplete} == {"INACTIVE"}
     assert {r.total_amount for r in incomplete} == {D("0.000")}
+
+
+def test_country_code_option_shows_the_address_country(spark):
+    rows = cr.customer_overview(boundary_tables(spark), country_from="country_code").collect()
+    assert {r.customer_id: r.country for r in rows} == {2: "US", 5: "CA", 1: "US", 3: "US", 4: "US"}
+
+
+def test_rank_within_region_gives_each_region_a_best_month(spark):
+    rows = mr.monthly_ranked_sales(boundary_tables(spark), rank_by=("country_code", "region")).collect()
+    best = {(r.country_code, r.region) for r in rows if r.sales_rank == 1}
+    assert best == {("US", "Northwest"), ("US", "Southwest"), ("CA", "Canada"), ("FR", "Southwest")}
+    one_country = mr.monthly_ranked_sales(boundary_tables(spark), country="FR").collect()
+    assert [(r.region, r.sales_rank) for r in one_country] == [("Southwest", 1)]
+
+
+def test_incomplete_profiles_keep_every_individual(spark):
+    rows = {r.customer_id: r for r in cr.customer_profiles_incomplete(boundary_tables(spark)).collect()}
+    assert sorted(rows) == [1, 2, 3, 4, 5, 6, 7]
+    assert rows[6].city is None and rows[6].number_of_orders == 1
+    assert rows[7].number_of_orders == 0 and rows[7].activity_status == "INACTIVE"
+    assert rows[7].days_diff is None and rows[7].total_amount == D("0.000")
+    assert rows[4].first_name is None and rows[4].city == "City 4"
+
+
+def test_normalized_salutations(spark):
+    rows = {r.customer_id: r for r in cr.customer_salutation_normalized(boundary_tables(spark)).collect()}
+    assert rows[1].addressing_title == "Mr. One"
+    assert (rows[3].title, rows[3].clean_title, rows[3].addressing_title) == ("Ms.", "Ms", "Ms. Three")
+    assert rows[2].addressing_title == "Dear Two" and rows[4].addressing_title is None
