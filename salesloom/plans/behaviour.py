@@ -319,28 +319,45 @@ def customer_rfm_scores(tables: SalesTables, levels: int = 5) -> DataFrame:
 
     For each measure, rank = 1 + the customers strictly worse on it (longer
     since the last order, fewer orders, lower exact spend) and score = 1 +
-    floor(5 (rank - 1) / n).  ``rfm_code`` joins the three digits.
+    floor(5 (rank - 1) / n).  ``rfm_code`` joins the three digits.  The three
+    measures are stacked into one long table and ranked in a single pass, with
+    the measure as the group (see :func:`value_rank`).
     """
     rows = recency_status(dated_rollup(tables)).select(
         "customer_id", "days_diff", "number_of_orders", "total_amount"
     )
-    rows = value_rank(rows, "days_diff", descending=True, name="r_rank", size_name="n")
-    rows = value_rank(rows, "number_of_orders", name="f_rank")
-    rows = value_rank(rows, "total_amount", name="m_rank")
-    scored = rows.select(
+    key = "decimal(38,4)"
+    stacked = rows.select(
+        "customer_id",
+        F.explode(
+            F.array(
+                F.struct(F.lit("r").alias("measure"), (-F.col("days_diff")).cast(key).alias("key")),
+                F.struct(F.lit("f").alias("measure"), F.col("number_of_orders").cast(key).alias("key")),
+                F.struct(F.lit("m").alias("measure"), F.col("total_amount").cast(key).alias("key")),
+            )
+        ).alias("m"),
+    ).select("customer_id", "m.measure", "m.key")
+    ranked = value_rank(stacked, "key", by=["measure"], size_name="n").withColumn(
+        "score", quantile_score("rank", "n", levels)
+    )
+    scores = ranked.groupBy("customer_id").agg(
+        *[
+            F.max(F.when(F.col("measure") == m, F.col("score"))).alias(f"{m}_score")
+            for m in ("r", "f", "m")
+        ]
+    )
+    scored = rows.join(scores, "customer_id")
+    return scored.select(
         "customer_id",
         "days_diff",
         "number_of_orders",
         "total_amount",
-        quantile_score("r_rank", "n", levels).alias("r_score"),
-        quantile_score("f_rank", "n", levels).alias("f_score"),
-        quantile_score("m_rank", "n", levels).alias("m_score"),
-    )
-    return scored.withColumn(
-        "rfm_code",
+        "r_score",
+        "f_score",
+        "m_score",
         F.concat(
             F.col("r_score").cast("string"),
             F.col("f_score").cast("string"),
             F.col("m_score").cast("string"),
-        ),
+        ).alias("rfm_code"),
     )
