@@ -7,7 +7,7 @@ an exact repeat, changes nothing.  That rule is a maximum over
 commutative and idempotent, and the table can be kept as a compacted snapshot
 plus committed batch files that are merged on read:
 
-``<root>/deltas/run=<run>/batch=<n>/``   rows of each batch, one write per run
+``<root>/deltas/run=<run>/``             rows of this run's batches, with their batch number
 ``<root>/commits/run=<run>/``            per batch: last applied modified_date (the commit)
 ``<root>/snapshots/<run>/``              compacted current rows
 ``<root>/snapshot_log/upto=<n>/``        which snapshot covers batches up to n
@@ -113,7 +113,7 @@ def merge_order_updates(
         rows = rows.filter(F.col("batch") <= last) if last is not None else rows.limit(0)
 
     delta_path = f"{root}/deltas/run={run}"
-    rows.write.mode("errorifexists").partitionBy("batch").parquet(delta_path)
+    rows.sortWithinPartitions("batch").write.mode("errorifexists").parquet(delta_path)
     written = _read_or_none(spark, delta_path)
     if written is not None:
         written.groupBy("batch").agg(
