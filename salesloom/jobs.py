@@ -513,3 +513,11 @@ def fn_add_subtract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fn_divide(spark: SparkSession, base_dir: str) -> DataFrame:
     return _bb.fn_divide(_tables(spark, base_dir))
+
+
+def customer_address_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bh.customer_address_history(_tables(spark, base_dir))
+
+
+def monthly_credit_note_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bh.monthly_credit_note_share(_tables(spark, base_dir))

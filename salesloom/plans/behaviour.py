@@ -361,3 +361,57 @@ def customer_rfm_scores(tables: SalesTables, levels: int = 5) -> DataFrame:
             F.col("m_score").cast("string"),
         ).alias("rfm_code"),
     )
+
+
+def customer_address_history(tables: SalesTables) -> DataFrame:
+    """Every address linked to a customer, with its territory and whether it is the latest.
+
+    Repeated link rows count once.  ``is_latest`` marks the customer's highest
+    address id (the address the customer reports use); ``territory_id`` and
+    ``country_code`` are null when the address does not resolve.  The latest id
+    comes from a partially aggregated maximum joined back, not a per-customer
+    window.
+    """
+    from salesloom.operators.geography import address_geography
+
+    links = tables.customer_address.select("customer_id", "address_id").distinct()
+    latest = links.groupBy("customer_id").agg(F.max("address_id").alias("_latest"))
+    geography = address_geography(
+        tables.address, tables.province, tables.territory, keep_unresolved=True
+    ).select("address_id", "city", "territory_id", "country_code")
+    return (
+        links.join(latest, "customer_id")
+        .join(geography, "address_id", "left")
+        .select(
+            "customer_id",
+            "address_id",
+            "city",
+            "territory_id",
+            "country_code",
+            (F.col("address_id") == F.col("_latest")).alias("is_latest"),
+        )
+    )
+
+
+def monthly_credit_note_share(tables: SalesTables) -> DataFrame:
+    """Per month and region: gross revenue, credit notes, and credit notes as a share of gross.
+
+    Gross revenue sums the positive ``total_due`` of current orders; credit
+    notes sum the negative ones (as a positive amount).  The share is null when
+    a region-month has no positive revenue.
+    """
+    rows = orders_by_territory(current_orders(tables.orders), tables.territory)
+    positive = F.when(F.col("total_due") > 0, F.col("total_due"))
+    negative = F.when(F.col("total_due") < 0, -F.col("total_due"))
+    out = rows.groupBy(month_start("order_date").alias("order_month"), "country_code", "region").agg(
+        money(F.coalesce(F.sum(positive), F.lit(0))).alias("gross_revenue"),
+        money(F.coalesce(F.sum(negative), F.lit(0))).alias("credit_notes"),
+        F.count(negative).alias("credit_note_count"),
+    )
+    return out.withColumn(
+        "credit_share",
+        F.when(
+            F.col("gross_revenue") > 0,
+            F.col("credit_notes").cast("double") / F.col("gross_revenue").cast("double"),
+        ),
+    )
