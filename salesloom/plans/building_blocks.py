@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from salesloom.functions import calendar_day_diff, full_name, month_start, round_half_up, split_first_space
 from salesloom.operators.current_orders import current_orders
-from salesloom.operators.customers import as_of_column
 from salesloom.operators.tax import province_max_tax
 from salesloom.sources.tables import SalesTables
 

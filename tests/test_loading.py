@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from salesloom.plans.audits import reference_integrity_report
 from salesloom.plans.loading import customer_profile_table, load_current_orders
 from salesloom.sources import schemas as S
-from salesloom.sources.tables import SchemaMismatchError, SalesTables, read_table
+from salesloom.sources.tables import SchemaMismatchError, read_table
 from tests.fixtures import _order, boundary_tables
 
 

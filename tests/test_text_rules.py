@@ -6,7 +6,6 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from salesloom.functions import addressing_title, clean_title, full_name, split_first_space
 
