@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from salesloom.functions import calendar_day_diff, day_start, money, month_start, round_half_up
 from salesloom.operators.current_orders import current_orders
-from salesloom.operators.customers import ACTIVE
+from salesloom.operators.customers import ACTIVE, recency_status
 from salesloom.operators.ranking import quantile_score, value_rank
 from salesloom.plans.customer_reports import customer_profile, dated_rollup
 from salesloom.plans.monthly_reports import monthly_region_sales, orders_by_territory
-from salesloom.operators.customers import recency_status
 from salesloom.sources.tables import SalesTables
 
 CUSTOMER_TYPES = ("I", "S")

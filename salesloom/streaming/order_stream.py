@@ -6,29 +6,34 @@ row is ever dropped as late.  Exactness without watermarks is reached in two
 layers:
 
 * A streaming aggregation keyed by ``order_id`` keeps the current revision of
-  every order and the set of report partitions (for example order months) the
-  order has ever touched.  Its state lives in Spark's checkpointed state
-  store and spreads over the executors by ``order_id``.
-* For each micro-batch, ``foreachBatch`` rebuilds only the touched
-  partitions: the partition's previous current rows minus the changed orders,
-  plus the changed orders' new current rows, then the report over them.  The
-  rebuilt partitions are written under the batch id and a new manifest (which
-  partition lives where) is written last.  Rebuilding is idempotent, so a
-  batch retried after a failure gives the same result; the stream's own
-  checkpoint makes sure each batch's offsets are processed exactly once.
+  every order and, per maintained view, the set of slices the order has ever
+  touched.  Its state lives in Spark's checkpointed state store and spreads
+  over the executors by ``order_id``.
+* For each micro-batch, ``foreachBatch`` rebuilds only the touched slices of
+  each view: the slice's previous current rows minus the changed orders, plus
+  the changed orders' new current rows, then the view's partial report over
+  them.  Slices are (order month, hash bucket of customer or salesperson), so
+  a late row rebuilds a small fraction of one month, not the month.  Partial
+  reports are additive across buckets: orders and revenue add up, and
+  customers (or salespeople) in different buckets are different people, so
+  their distinct counts add up too.  Rebuilt slices are written under the
+  batch id and a new manifest (which slice lives where) is written last, so a
+  batch retried after a failure gives the same result.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from salesloom.functions import day_start, money, month_start
+from salesloom.functions import day_start, money, month_start, round_half_up
 from salesloom.operators.customers import customer_order_rollup
-from salesloom.plans.monthly_reports import monthly_region_sales_from, orders_by_territory
+from salesloom.plans.monthly_reports import orders_by_territory
 from salesloom.session import work_dir
 from salesloom.sources import schemas as S
 from salesloom.sources.tables import SalesTables, table_path
@@ -36,6 +41,7 @@ from salesloom.sources.tables import SalesTables, table_path
 PART = "part_key"
 ORDER_SCHEMA = S.SCHEMAS[S.ORDERS]
 ORDER_COLUMNS = [f.name for f in ORDER_SCHEMA.fields]
+WITH_PART = T.StructType(ORDER_SCHEMA.fields + [T.StructField(PART, T.StringType())])
 
 
 def order_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -51,81 +57,121 @@ def order_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int
         .option("latestFirst", "false")
     )
     files = spark.read.schema(ORDER_SCHEMA).parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1]):
-        return reader.option("pathGlobFilter", path.rstrip("/").split("/")[-1]).parquet(
-            base_dir.rstrip("/")
-        )
+    name = path.rstrip("/").split("/")[-1]
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        return reader.option("pathGlobFilter", name).parquet(base_dir.rstrip("/"))
     return reader.parquet(path)
 
 
-def current_order_changes(stream: DataFrame, part_of: Callable[[], Column]) -> DataFrame:
-    """Per changed order: its current row and every report partition it has touched."""
+def bucket_of(col: str, buckets: int) -> Column:
+    """Hash bucket of ``col`` (nulls share one bucket)."""
+    return F.pmod(F.xxhash64(col), F.lit(buckets))
+
+
+def month_slice(col: str, buckets: int) -> Callable[[], Column]:
+    """Slice key ``<yyyy-MM>_<bucket of col>`` of an order row."""
+    return lambda: F.concat_ws(
+        "_", F.date_format("order_date", "yyyy-MM"), bucket_of(col, buckets).cast("string")
+    )
+
+
+def bucket_slice(col: str, buckets: int) -> Callable[[], Column]:
+    """Slice key ``<bucket of col>`` of an order row."""
+    return lambda: bucket_of(col, buckets).cast("string")
+
+
+@dataclass
+class View:
+    """One maintained partial report: how rows are sliced and what each slice reports."""
+
+    name: str
+    slice_of: Callable[[], Column]
+    report: Callable[[DataFrame], DataFrame]
+
+
+def current_order_changes(stream: DataFrame, views: list[View]) -> DataFrame:
+    """Per changed order: its current row and, per view, every slice it has touched."""
     return stream.groupBy("order_id").agg(
         F.max_by(F.struct(*ORDER_COLUMNS), F.struct("revision_number", "modified_date")).alias(
             "row"
         ),
-        F.collect_set(part_of()).alias("touched"),
+        *[F.collect_set(v.slice_of()).alias(f"touched_{v.name}") for v in views],
     )
 
 
-class PartitionedRecompute:
-    """``foreachBatch`` handler that rebuilds the touched partitions of a report.
+class SliceRebuild:
+    """Rebuilds the touched slices of one view for one micro-batch.
 
-    ``part_of()`` gives an order row's partition (a column over order
-    columns); ``report(current)`` computes the report rows of the given current
-    orders and must carry the same partition in column ``part_key``.
-    Everything is kept under ``root``: ``current/`` and ``result/`` hold one
-    folder per batch with the partitions it rebuilt, ``manifest/`` one small
-    table per batch naming the live folder of every partition.
+    Kept under ``root``: ``current/batch=<n>/`` and ``result/batch=<n>/`` hold
+    the slices batch ``n`` rebuilt, as rows sorted by slice key and tagged
+    with the batch number, so a batch writes a handful of files however many
+    slices it touches.  ``manifest/batch=<n>/`` names, for every slice, the
+    batch whose rows are live; reads keep only those (slice, batch) pairs.
     """
 
-    def __init__(self, root: str, part_of: Callable[[], Column], report: Callable[[DataFrame], DataFrame]):
+    def __init__(self, root: str, view: View):
         self.root = root.rstrip("/")
-        self.part_of = part_of
-        self.report = report
-
-    def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        changes = changes.persist()
-        try:
-            self._apply(spark, changes, batch_id)
-        finally:
-            changes.unpersist()
+        self.view = view
 
-    def _apply(self, spark: SparkSession, changes: DataFrame, batch_id: int) -> None:
-        touched = {r[0] for r in changes.select(F.explode("touched")).distinct().collect()}
+    def apply(self, spark: SparkSession, changes: DataFrame, batch_id: int) -> None:
+        touched_col = f"touched_{self.view.name}"
+        touched = {r[0] for r in changes.select(F.explode(touched_col)).distinct().collect()}
         if not touched:
             return
         live = live_manifest(spark, self.root)
-        old_paths = [live[k][0] for k in sorted(touched, key=str) if k in live]
-        if old_paths:
-            previous = spark.read.schema(ORDER_SCHEMA).parquet(*old_paths)
-        else:
+        previous = read_live(spark, f"{self.root}/current", {k: live[k] for k in touched if k in live}, WITH_PART)
+        if previous is None:
             previous = spark.createDataFrame([], ORDER_SCHEMA)
-        kept = previous.join(changes.select("order_id"), "order_id", "left_anti")
-        current = kept.unionByName(changes.select("row.*")).withColumn(PART, self.part_of())
-        tag = f"batch={batch_id:012d}"
-        current_dir = f"{self.root}/current/{tag}"
-        result_dir = f"{self.root}/result/{tag}"
-        current.write.mode("overwrite").partitionBy(PART).parquet(current_dir)
-        rebuilt = spark.read.parquet(current_dir)
-        self.report(rebuilt.drop(PART)).write.mode("overwrite").partitionBy(PART).parquet(result_dir)
+        kept = previous.select(*ORDER_COLUMNS).join(changes.select("order_id"), "order_id", "left_anti")
+        current = kept.unionByName(changes.select("row.*")).withColumn(PART, self.view.slice_of())
+        current_dir = f"{self.root}/current/batch={batch_id}"
+        result_dir = f"{self.root}/result/batch={batch_id}"
+        current.sortWithinPartitions(PART).write.mode("overwrite").parquet(current_dir)
+        rebuilt = spark.read.schema(WITH_PART).parquet(current_dir)
+        partial = self.view.report(rebuilt)
+        partial.sortWithinPartitions(PART).write.mode("overwrite").parquet(result_dir)
         present = {r[0] for r in rebuilt.select(PART).distinct().collect()}
-        with_results = {r[0] for r in spark.read.parquet(result_dir).select(PART).distinct().collect()}
         entries = {k: v for k, v in live.items() if k not in touched}
-        for k in present:
-            entries[k] = (
-                f"{current_dir}/{PART}={k}",
-                f"{result_dir}/{PART}={k}" if k in with_results else None,
-            )
-        rows = [(str(k), c, r) for k, (c, r) in entries.items()]
-        spark.createDataFrame(rows, "part string, current_path string, result_path string").coalesce(
-            1
-        ).write.mode("overwrite").parquet(f"{self.root}/manifest/{tag}")
+        entries.update({k: batch_id for k in present})
+        spark.createDataFrame(
+            sorted(entries.items()), "part string, live_batch bigint"
+        ).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/manifest/batch={batch_id}")
+
+
+def read_live(spark: SparkSession, folder: str, slices: dict[str, int], schema) -> DataFrame | None:
+    """Rows of ``slices`` (slice -> live batch) from ``<folder>/batch=<n>/``, or None if there are none."""
+    if not slices:
+        return None
+    batches = sorted(set(slices.values()))
+    rows = spark.read.schema(schema).parquet(*[f"{folder}/batch={b}" for b in batches])
+    if len(batches) == 1:
+        return rows.filter(F.col(PART).isin(sorted(slices)))
+    wanted = spark.createDataFrame(sorted(slices.items()), f"{PART} string, _live_batch bigint")
+    located = rows.withColumn(
+        "_live_batch",
+        F.regexp_extract(F.col("_metadata.file_path"), r"/batch=([0-9]+)/", 1).cast("bigint"),
+    )
+    return located.join(wanted, [PART, "_live_batch"], "left_semi").drop("_live_batch")
+
 
+class RebuildViews:
+    """``foreachBatch`` handler applying every view's slice rebuild to a micro-batch."""
 
-def live_manifest(spark: SparkSession, root: str) -> dict:
-    """Partition -> (current folder, result folder) of the latest committed batch."""
+    def __init__(self, root: str, views: list[View]):
+        self.rebuilds = [SliceRebuild(f"{root.rstrip('/')}/{v.name}", v) for v in views]
+
+    def __call__(self, changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
+        changes = changes.persist()
+        try:
+            for rebuild in self.rebuilds:
+                rebuild.apply(spark, changes, batch_id)
+        finally:
+            changes.unpersist()
+
+
+def live_manifest(spark: SparkSession, root: str) -> dict[str, int]:
+    """Slice -> batch holding its live rows, as of the latest committed batch."""
     try:
         manifests = spark.read.parquet(f"{root.rstrip('/')}/manifest")
     except Exception as err:
@@ -135,25 +181,17 @@ def live_manifest(spark: SparkSession, root: str) -> dict:
     latest = manifests.agg(F.max("batch")).first()[0]
     if latest is None:
         return {}
-    rows = manifests.filter(F.col("batch") == latest).collect()
-    return {_part_value(r["part"]): (r["current_path"], r["result_path"]) for r in rows}
-
+    rows = manifests.filter(F.col("batch") == latest).select("part", "live_batch").collect()
+    return {r["part"]: r["live_batch"] for r in rows}
 
-def _part_value(text: str):
-    import datetime as dt
 
-    try:
-        return dt.date.fromisoformat(text)
-    except ValueError:
-        return int(text)
-
-
-def read_result(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The report as of the latest committed batch."""
-    paths = [r for _, r in live_manifest(spark, root).values() if r]
-    if not paths:
+def read_partials(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """A view's partial report rows as of the latest committed batch."""
+    live = live_manifest(spark, root)
+    rows = read_live(spark, f"{root}/result", live, f"{schema}, {PART} string")
+    if rows is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*sorted(paths))
+    return rows.drop(PART)
 
 
 def run_to_end(stream_writer) -> None:
@@ -166,32 +204,33 @@ def _state_root(spark: SparkSession, name: str, state_dir: str | None) -> str:
     return (state_dir or f"{work_dir(spark)}/streams/{name}/{uuid.uuid4().hex}").rstrip("/")
 
 
-def _keyed_stream_job(
+def _maintain(
     spark: SparkSession,
     base_dir: str,
     name: str,
-    part_of: Callable[[], Column],
-    report: Callable[[DataFrame], DataFrame],
-    schema,
+    views: list[View],
     state_dir: str | None,
     max_files_per_trigger: int,
-) -> DataFrame:
+) -> str:
+    """Run the stream to its end, maintaining ``views``; returns the tables folder."""
     root = _state_root(spark, name, state_dir)
-    changes = current_order_changes(order_stream(spark, base_dir, max_files_per_trigger), part_of)
+    changes = current_order_changes(order_stream(spark, base_dir, max_files_per_trigger), views)
     run_to_end(
         changes.writeStream.outputMode("update")
-        .foreachBatch(PartitionedRecompute(f"{root}/tables", part_of, report))
+        .foreachBatch(RebuildViews(f"{root}/tables", views))
         .option("checkpointLocation", f"{root}/checkpoint")
         .queryName(f"{name}_{uuid.uuid4().hex[:8]}")
     )
-    return read_result(spark, f"{root}/tables", schema)
+    return f"{root}/tables"
 
 
-MONTHLY_SCHEMA = (
+KEY = ["order_month", "country_code", "region"]
+CUSTOMER_PARTIAL = (
     "order_month date, country_code string, region string, number_of_orders bigint, "
-    "number_customers bigint, number_sales_people bigint, total_w_tax decimal(38,2)"
+    "number_customers bigint, total_due_sum decimal(38,4)"
 )
-DAILY_SCHEMA = (
+SELLER_PARTIAL = "order_month date, country_code string, region string, number_sales_people bigint"
+DAILY_PARTIAL = (
     "order_day date, country_code string, region string, number_of_orders bigint, "
     "total_due_sum decimal(38,4)"
 )
@@ -202,65 +241,105 @@ ROLLUP_SCHEMA = (
 
 
 def stream_monthly_region_sales(
-    spark: SparkSession, base_dir: str, state_dir: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession,
+    base_dir: str,
+    state_dir: str | None = None,
+    max_files_per_trigger: int = 1,
+    buckets: int = 16,
 ) -> DataFrame:
-    """Monthly region sales kept current from the order stream, partitioned by order month.
-
-    ``state_dir`` holds the stream checkpoint and the maintained tables; pass
-    the same folder again to resume after a stop.  By default a new folder
-    under the session's shared work folder is used.
+    """Monthly region sales kept current from the order stream.
+
+    Two views are maintained: per (month, customer bucket) the orders, distinct
+    customers and exact revenue, and per (month, salesperson bucket) the
+    distinct salespeople.  The result sums the partials per month and region
+    and rounds revenue at the end.  ``state_dir`` holds the stream checkpoint
+    and the maintained tables; pass the same folder again to resume after a
+    stop.  By default a new folder under the session's shared work folder is
+    used.
     """
     territory = SalesTables(spark, base_dir).territory
 
-    def report(current: DataFrame) -> DataFrame:
-        return monthly_region_sales_from(current, territory).withColumn(PART, F.col("order_month"))
-
-    return _keyed_stream_job(
-        spark,
-        base_dir,
-        "monthly_region_sales",
-        lambda: month_start("order_date"),
-        report,
-        MONTHLY_SCHEMA,
-        state_dir,
-        max_files_per_trigger,
+    def by_customer(current: DataFrame) -> DataFrame:
+        return (
+            orders_by_territory(current, territory)
+            .groupBy(month_start("order_date").alias("order_month"), "country_code", "region", PART)
+            .agg(
+                F.count("order_id").alias("number_of_orders"),
+                F.countDistinct("customer_id").alias("number_customers"),
+                money(F.sum("total_due")).alias("total_due_sum"),
+            )
+        )
+
+    def by_seller(current: DataFrame) -> DataFrame:
+        return (
+            orders_by_territory(current, territory)
+            .groupBy(month_start("order_date").alias("order_month"), "country_code", "region", PART)
+            .agg(F.countDistinct("sales_person_id").alias("number_sales_people"))
+        )
+
+    views = [
+        View("customers", month_slice("customer_id", buckets), by_customer),
+        View("sales_people", month_slice("sales_person_id", buckets), by_seller),
+    ]
+    tables = _maintain(spark, base_dir, "monthly_region_sales", views, state_dir, max_files_per_trigger)
+    customers = (
+        read_partials(spark, f"{tables}/customers", CUSTOMER_PARTIAL)
+        .groupBy(*KEY)
+        .agg(
+            F.sum("number_of_orders").cast("bigint").alias("number_of_orders"),
+            F.sum("number_customers").cast("bigint").alias("number_customers"),
+            F.sum("total_due_sum").alias("total_due_sum"),
+        )
+    )
+    sellers = (
+        read_partials(spark, f"{tables}/sales_people", SELLER_PARTIAL)
+        .groupBy(*KEY)
+        .agg(F.sum("number_sales_people").cast("bigint").alias("number_sales_people"))
+    )
+    return customers.join(sellers, KEY, "left").select(
+        *KEY,
+        "number_of_orders",
+        "number_customers",
+        F.coalesce("number_sales_people", F.lit(0).cast("bigint")).alias("number_sales_people"),
+        round_half_up("total_due_sum", 2).alias("total_w_tax"),
     )
 
 
 def stream_daily_order_counts(
-    spark: SparkSession, base_dir: str, state_dir: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession,
+    base_dir: str,
+    state_dir: str | None = None,
+    max_files_per_trigger: int = 1,
+    buckets: int = 16,
 ) -> DataFrame:
-    """Daily orders and exact revenue per region from the order stream, by order date."""
+    """Daily orders and exact revenue per region from the order stream, by order date.
+
+    Maintained per (month, customer bucket) and summed per day and region.
+    """
     territory = SalesTables(spark, base_dir).territory
 
     def report(current: DataFrame) -> DataFrame:
         return (
             orders_by_territory(current, territory)
-            .groupBy(day_start("order_date").alias("order_day"), "country_code", "region")
+            .groupBy(day_start("order_date").alias("order_day"), "country_code", "region", PART)
             .agg(
                 F.count("order_id").alias("number_of_orders"),
                 money(F.sum("total_due")).alias("total_due_sum"),
             )
-            .withColumn(PART, F.trunc("order_day", "month"))
         )
 
-    return _keyed_stream_job(
-        spark,
-        base_dir,
-        "daily_order_counts",
-        lambda: month_start("order_date"),
-        report,
-        DAILY_SCHEMA,
-        state_dir,
-        max_files_per_trigger,
+    views = [View("orders", month_slice("customer_id", buckets), report)]
+    tables = _maintain(spark, base_dir, "daily_order_counts", views, state_dir, max_files_per_trigger)
+    return (
+        read_partials(spark, f"{tables}/orders", DAILY_PARTIAL)
+        .groupBy("order_day", "country_code", "region")
+        .agg(
+            F.sum("number_of_orders").cast("bigint").alias("number_of_orders"),
+            money(F.sum("total_due_sum")).alias("total_due_sum"),
+        )
     )
 
 
-def customer_bucket(buckets: int) -> Callable[[], Column]:
-    """Hash bucket of ``customer_id``: the partition of the customer rollup."""
-    return lambda: F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int")
-
-
 def stream_customer_rollup(
     spark: SparkSession,
     base_dir: str,
@@ -270,25 +349,20 @@ def stream_customer_rollup(
 ) -> DataFrame:
     """Per-individual order count, spend and last order date kept current from the stream.
 
-    The rollup is partitioned by a hash bucket of ``customer_id``; a batch
-    rebuilds only the buckets of the customers whose orders changed.
+    The rollup is sliced by a hash bucket of ``customer_id``; a batch rebuilds
+    only the buckets of the customers whose orders changed, and every
+    customer's rollup lies in exactly one bucket.
     """
     individual = SalesTables(spark, base_dir).individual
-    bucket = customer_bucket(buckets)
 
     def report(current: DataFrame) -> DataFrame:
-        return customer_order_rollup(current, individual).withColumn(PART, bucket())
-
-    return _keyed_stream_job(
-        spark,
-        base_dir,
-        "customer_rollup",
-        bucket,
-        report,
-        ROLLUP_SCHEMA,
-        state_dir,
-        max_files_per_trigger,
-    )
+        return customer_order_rollup(current, individual).withColumn(
+            PART, bucket_of("customer_id", buckets).cast("string")
+        )
+
+    views = [View("customers", bucket_slice("customer_id", buckets), report)]
+    tables = _maintain(spark, base_dir, "customer_rollup", views, state_dir, max_files_per_trigger)
+    return read_partials(spark, f"{tables}/customers", ROLLUP_SCHEMA)
 
 
 def late_order_alerts(stream: DataFrame, threshold_days: int = 30) -> DataFrame:
