@@ -89,6 +89,7 @@ def merge_order_updates(
     state_dir: str | None = None,
     batch_length: dt.timedelta = dt.timedelta(days=1),
     max_batches: int | None = None,
+    compact_after_runs: int = 8,
 ) -> DataFrame:
     """Apply the order rows of ``base_dir`` batch by batch to the table kept in ``state_dir``.
 
@@ -96,7 +97,10 @@ def merge_order_updates(
     batches after the last committed one are applied; ``max_batches`` stops
     after that many (as a scheduled run with a budget would).  Invalid rows
     (see :func:`salesloom.plans.loading.reject_reason`) are left out.
-    Returns the table after this run's batches.
+    Returns the table after this run's batches.  The snapshot is rewritten
+    only once ``compact_after_runs`` runs have committed batches since the last
+    one; until then the table is the snapshot merged with those runs on read,
+    so a daily run does not rewrite the whole table.
     """
     root = (state_dir or f"{work_dir(spark)}/order_merge/{new_version_id()}").rstrip("/")
     run = new_version_id()
@@ -122,18 +126,20 @@ def merge_order_updates(
         ).withColumn("delta_path", F.lit(delta_path)).coalesce(1).write.mode(
             "errorifexists"
         ).parquet(f"{root}/commits/run={run}")
-    return compact(spark, root)
+    return compact(spark, root, min_runs=compact_after_runs)
 
 
-def compact(spark: SparkSession, root: str) -> DataFrame:
-    """Fold committed batches into a new snapshot and return the table."""
+def compact(spark: SparkSession, root: str, min_runs: int = 1) -> DataFrame:
+    """Fold committed batches into a new snapshot once ``min_runs`` runs wait; return the table."""
     commits = committed_batches(spark, root)
     upto, _ = _latest_snapshot(spark, root)
     if commits is None:
         return read_merged(spark, root)
-    newest = commits.agg(F.max("batch")).first()[0]
-    if upto is not None and newest <= upto:
+    pending = commits if upto is None else commits.filter(F.col("batch") > upto)
+    waiting = pending.select("delta_path").distinct().count()
+    if waiting == 0 or waiting < min_runs:
         return read_merged(spark, root)
+    newest = pending.agg(F.max("batch")).first()[0]
     path = f"{root}/snapshots/{new_version_id()}"
     read_merged(spark, root).write.mode("errorifexists").parquet(path)
     spark.createDataFrame([(path,)], "path string").write.mode("errorifexists").parquet(

@@ -1,11 +1,13 @@
 """Writing result tables so that readers switch from one version to the next atomically.
 
 Each publish writes a new, never-overwritten folder under ``<root>/<name>/``
-and then points the catalog table ``name`` at it (``CREATE TABLE ... LOCATION``
-the first time, ``ALTER TABLE ... SET LOCATION`` afterwards).  The pointer
-change is a single catalog operation, so a reader sees either the old or the
-new version, never a half-written one; a failed write leaves the old version
-in place.  Older version folders are kept for the operator's retention policy.
+and then points the catalog view ``name`` at it with ``CREATE OR REPLACE
+VIEW name AS SELECT * FROM parquet.`<folder>```.  The pointer change is a
+single catalog operation, so a reader sees either the old or the new version,
+never a half-written one, and a failed write leaves the old version in place.
+Partitions are discovered from the folder itself, so no partition metadata can
+go stale between versions.  Older version folders are kept for the operator's
+retention policy.
 """
 
 from __future__ import annotations
@@ -37,12 +39,6 @@ def publish_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    quoted = path.replace("'", "\\'")
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=path, source="parquet")
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
+    quoted = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{quoted}`")
     return spark.table(name)

@@ -40,11 +40,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str, strict: bool = Fal
     return spark.read.schema(declared).parquet(path)
 
 
+def catalog_table(spark: SparkSession, qualified: str, name: str) -> DataFrame:
+    """A table of the session catalog (``database.table`` or ``catalog.database.table``).
+
+    Only the declared columns are kept, cast to their declared types, so a
+    catalog table with extra columns or wider types feeds the reports alike.
+    """
+    declared = S.schema_of(name)
+    df = spark.table(qualified)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
 class SalesTables:
     """The nine raw tables, by logical name, read lazily.
 
-    Either reads ``<base_dir>/<name>.parquet`` with the declared schema, or wraps
-    DataFrames passed in ``frames`` (for example rows built in a test).  Reading
+    Reads ``<base_dir>/<name>.parquet`` with the declared schema, or the
+    catalog tables ``<catalog>.<name>``, or wraps DataFrames passed in
+    ``frames`` (for example rows built in a test).  Reading
     is lazy: a report that never touches a table never scans it.
     """
 
@@ -54,24 +66,29 @@ class SalesTables:
         base_dir: str | None = None,
         frames: Mapping[str, DataFrame] | None = None,
         strict: bool = False,
+        catalog: str | None = None,
     ):
-        if base_dir is None and frames is None:
-            raise ValueError("give base_dir or frames")
+        if base_dir is None and frames is None and catalog is None:
+            raise ValueError("give base_dir, catalog or frames")
         self.spark = spark
         self.base_dir = base_dir
+        self.catalog = catalog
         self.strict = strict
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.base_dir is None:
+            if self.catalog is not None:
+                self._frames[name] = catalog_table(self.spark, f"{self.catalog}.{name}", name)
+            elif self.base_dir is not None:
+                self._frames[name] = read_table(self.spark, self.base_dir, name, self.strict)
+            else:
                 raise KeyError(f"table {name!r} was not given")
-            self._frames[name] = read_table(self.spark, self.base_dir, name, self.strict)
         return self._frames[name]
 
     def with_frame(self, name: str, df: DataFrame) -> "SalesTables":
         """A copy in which one table is replaced by ``df``."""
-        copy = SalesTables(self.spark, self.base_dir, self._frames, self.strict)
+        copy = SalesTables(self.spark, self.base_dir, self._frames, self.strict, self.catalog)
         copy._frames[name] = df
         return copy
 

@@ -7,7 +7,6 @@ import tempfile
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesloom.plans.audits import reference_integrity_report
 from salesloom.plans.loading import customer_profile_table, load_current_orders
@@ -61,11 +60,11 @@ def test_strict_read_rejects_a_different_schema(spark):
 def test_profile_table_rerun_switches_version_with_same_rows(spark, sf001):
     root = tempfile.mkdtemp(prefix="salesloom-profile-")
     first = sorted(customer_profile_table(spark, sf001, root=root, name="profile_rerun").collect())
-    where_first = spark.sql("DESCRIBE TABLE EXTENDED profile_rerun").filter(F.col("col_name") == "Location").first()[1]
+    where_first = set(spark.table("profile_rerun").inputFiles())
     second = sorted(customer_profile_table(spark, sf001, root=root, name="profile_rerun").collect())
-    where_second = spark.sql("DESCRIBE TABLE EXTENDED profile_rerun").filter(F.col("col_name") == "Location").first()[1]
+    where_second = set(spark.table("profile_rerun").inputFiles())
     assert first == second and len(first) > 0
-    assert where_first != where_second
+    assert where_first and where_second and not (where_first & where_second)
 
 
 def test_integrity_report_writes_orphans(spark):
@@ -82,3 +81,17 @@ def test_integrity_report_writes_orphans(spark):
     assert (by_territory.orphans, by_territory.orphan_keys) == (1, 1)
     written = spark.read.parquet(f"{root}/*/{S.ORDERS}__customer_id").collect()
     assert [r.order_id for r in written] == [9001]
+
+
+def test_reports_read_catalog_tables(spark, sf001):
+    from salesloom.plans.monthly_reports import monthly_region_sales
+    from salesloom.sources.tables import SalesTables
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS sales_raw")
+    for name in (S.ORDERS, S.TERRITORY):
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS sales_raw.{name} USING parquet LOCATION '{sf001}/{name}.parquet'"
+        )
+    from_catalog = monthly_region_sales(SalesTables(spark, catalog="sales_raw"))
+    from_files = monthly_region_sales(SalesTables(spark, sf001))
+    assert sorted(map(tuple, from_catalog.collect())) == sorted(map(tuple, from_files.collect()))

@@ -20,3 +20,13 @@ def test_merge_resumes_and_matches_load(spark, sf001):
     again = merge_order_updates(spark, sf001, state_dir=state)
     assert_same_rows(frame_rows(again), expected, label="merge rerun")
     assert_same_rows(frame_rows(read_merged(spark, state)), expected, label="merged read")
+
+
+def test_compacting_every_run_gives_the_same_table(spark, sf001):
+    state = tempfile.mkdtemp(prefix="salesloom-merge-compact-")
+    merge_order_updates(spark, sf001, state_dir=state, max_batches=500, compact_after_runs=1)
+    final = merge_order_updates(spark, sf001, state_dir=state, compact_after_runs=1)
+    _, expected = duckdb_rows(sf001, reference_sql("load_current_orders"))
+    assert_same_rows(frame_rows(final), expected, label="compacted merge")
+    snapshots = spark.read.parquet(f"{state}/snapshot_log").count()
+    assert snapshots == 2
