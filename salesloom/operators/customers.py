@@ -102,11 +102,6 @@ def customer_order_rollup(current: DataFrame, individual: DataFrame) -> DataFram
     return order_rollup(current).join(individual.select("customer_id"), "customer_id", "left_semi")
 
 
-def latest_order_date(current: DataFrame) -> Column:
-    """The latest ``order_date`` of ``current``, as a scalar subquery column."""
-    return current.agg(F.max("order_date")).scalar()
-
-
 def as_of_column(as_of, latest: Column) -> Column:
     """The business's 'today': ``latest`` when ``as_of`` is None, else the given time."""
     if as_of is None:
@@ -124,7 +119,10 @@ def customer_rollup_as_of(rollup: DataFrame, as_of=None) -> DataFrame:
     """The rollup plus ``as_of_date``, by default the latest ``date_last_order`` in it.
 
     The latest date is a one-row global aggregate evaluated once as a scalar
-    subquery, never an unpartitioned window over all order rows.
+    subquery, never an unpartitioned window over all order rows.  When the
+    rollup comes straight from the order rows, checkpoint it first (as
+    :func:`salesloom.plans.customer_reports.dated_rollup` does) so the
+    subquery does not deduplicate the orders a second time.
     """
     latest = rollup.agg(F.max("date_last_order")).scalar() if as_of is None else None
     return rollup.withColumn("as_of_date", as_of_column(as_of, latest))
