@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesloom.functions import day_start, money, month_start, round_half_up
-from salesloom.operators.customers import customer_order_rollup
 from salesloom.plans.monthly_reports import orders_by_territory
 from salesloom.session import work_dir
 from salesloom.sources import schemas as S
@@ -75,11 +74,6 @@ def month_slice(col: str, buckets: int) -> Callable[[], Column]:
     )
 
 
-def bucket_slice(col: str, buckets: int) -> Callable[[], Column]:
-    """Slice key ``<bucket of col>`` of an order row."""
-    return lambda: bucket_of(col, buckets).cast("string")
-
-
 @dataclass
 class View:
     """One maintained partial report: how rows are sliced and what each slice reports."""
@@ -345,24 +339,36 @@ def stream_customer_rollup(
     base_dir: str,
     state_dir: str | None = None,
     max_files_per_trigger: int = 1,
-    buckets: int = 64,
+    buckets: int = 16,
 ) -> DataFrame:
     """Per-individual order count, spend and last order date kept current from the stream.
 
-    The rollup is sliced by a hash bucket of ``customer_id``; a batch rebuilds
-    only the buckets of the customers whose orders changed, and every
-    customer's rollup lies in exactly one bucket.
+    Count, sum and maximum all combine over disjoint parts of a customer's
+    orders, so the rollup is kept per (month, customer bucket) slice as
+    per-customer partials and combined per customer at the end (at most one
+    partial per customer and month).  A late row rebuilds one slice.
     """
     individual = SalesTables(spark, base_dir).individual
 
     def report(current: DataFrame) -> DataFrame:
-        return customer_order_rollup(current, individual).withColumn(
-            PART, bucket_of("customer_id", buckets).cast("string")
+        return current.groupBy("customer_id", PART).agg(
+            F.count("order_id").alias("number_of_orders"),
+            money(F.sum("total_due")).alias("total_amount"),
+            F.max("order_date").alias("date_last_order"),
         )
 
-    views = [View("customers", bucket_slice("customer_id", buckets), report)]
+    views = [View("customers", month_slice("customer_id", buckets), report)]
     tables = _maintain(spark, base_dir, "customer_rollup", views, state_dir, max_files_per_trigger)
-    return read_partials(spark, f"{tables}/customers", ROLLUP_SCHEMA)
+    return (
+        read_partials(spark, f"{tables}/customers", ROLLUP_SCHEMA)
+        .groupBy("customer_id")
+        .agg(
+            F.sum("number_of_orders").cast("bigint").alias("number_of_orders"),
+            money(F.sum("total_amount")).alias("total_amount"),
+            F.max("date_last_order").alias("date_last_order"),
+        )
+        .join(individual.select("customer_id"), "customer_id", "left_semi")
+    )
 
 
 def late_order_alerts(stream: DataFrame, threshold_days: int = 30) -> DataFrame:
