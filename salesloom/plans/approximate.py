@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salesloom.functions import month_start, round_half_up
 from salesloom.operators.current_orders import current_orders
 from salesloom.plans.monthly_reports import orders_by_territory
-from salesloom.session import ship_with_tasks
+from salesloom.session import ship_with_tasks, work_dir
 from salesloom.sources.tables import SalesTables
 
 ship_with_tasks(__name__)
@@ -68,20 +68,25 @@ def misra_gries(counters: int):
 
     Keeps at most ``counters`` customers per partition; every kept count is at
     most ``rows / (counters + 1)`` below the true count in that partition, and
-    customers left out had at most that many rows.
+    customers left out had at most that many rows.  One extra row with a null
+    ``customer_id`` carries the partition's row count.
     """
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
+        rows = 0
         for batch in batches:
+            rows += len(batch)
             counts = batch["customer_id"].value_counts()
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        yield pd.DataFrame(
+        kept = pd.DataFrame(
             {"customer_id": summary.index.astype("int64"), "partial": summary.values.astype("int64")}
         )
+        total = pd.DataFrame({"customer_id": pd.array([None], dtype="Int64"), "partial": [rows]})
+        yield pd.concat([kept.astype({"customer_id": "Int64"}), total], ignore_index=True)
 
     return summarise
 
@@ -92,16 +97,25 @@ def approx_heavy_hitter_customers(
     """Customers holding at least ``share`` of all current orders, within ``error``.
 
     Each partition keeps a Misra-Gries summary with enough counters that the
-    summed estimates undercount by at most ``error / 2`` of all orders; only
-    those summaries are shuffled.  Customers whose estimate reaches
+    summed estimates undercount by at most ``error / 2`` of all orders, plus its
+    row count.  Only those summaries (a bounded number of rows per task) leave
+    the tasks; they are checkpointed, so the order total and the estimates
+    come from one pass over the orders.  Customers whose estimate reaches
     ``share - error / 2`` are reported, which includes every customer at or
     above ``share`` and no customer below ``share - error``.
     """
+    work_dir(tables.spark)
     counters = int(2 / error) + 1
     current = current_orders(tables.orders).select("customer_id")
-    total = current.agg(F.count(F.lit(1))).scalar()
-    summaries = current.mapInPandas(misra_gries(counters), "customer_id bigint, partial bigint")
-    estimates = summaries.groupBy("customer_id").agg(F.sum("partial").alias("estimated_orders"))
+    summaries = current.mapInPandas(
+        misra_gries(counters), "customer_id bigint, partial bigint"
+    ).checkpoint()
+    total = summaries.filter(F.col("customer_id").isNull()).agg(F.sum("partial")).scalar()
+    estimates = (
+        summaries.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.sum("partial").alias("estimated_orders"))
+    )
     return estimates.filter(F.col("estimated_orders") >= (share - error / 2) * total).select(
         "customer_id",
         F.col("estimated_orders").cast("bigint").alias("estimated_orders"),
