@@ -123,17 +123,20 @@ def new_vs_returning_customers(tables: SalesTables) -> DataFrame:
     """Per month and region: ordering customers, and how many ordered for the first time.
 
     A customer's first month is taken over all their current orders, whatever
-    the territory on them.
+    the territory on them.  Both the first months and the active customers
+    come from one distinct (customer, month, territory) set, so the orders are
+    deduplicated once.
     """
-    current = current_orders(tables.orders)
-    first = current.groupBy("customer_id").agg(
-        F.min(month_start("order_date")).alias("first_month")
-    )
-    active = (
-        orders_by_territory(current, tables.territory)
-        .select(month_start("order_date").alias("order_month"), "country_code", "region", "customer_id")
+    seen = (
+        current_orders(tables.orders)
+        .select("customer_id", month_start("order_date").alias("order_month"), "territory_id")
         .distinct()
     )
+    first = seen.groupBy("customer_id").agg(F.min("order_month").alias("first_month"))
+    regions = tables.territory.select("territory_id", "country_code", F.col("name").alias("region"))
+    active = seen.join(regions, "territory_id").select(
+        "order_month", "country_code", "region", "customer_id"
+    ).distinct()
     counted = (
         active.join(first, "customer_id")
         .groupBy("order_month", "country_code", "region")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesloom.functions import month_start
 from salesloom.operators.current_orders import current_orders
 from salesloom.plans.monthly_reports import monthly_region_sales, orders_by_territory
-from salesloom.session import ship_with_tasks
+from salesloom.session import ship_with_tasks, work_dir
 from salesloom.sources.tables import SalesTables
 
 ship_with_tasks(__name__)
@@ -23,8 +23,13 @@ def monthly_region_history(tables: SalesTables) -> DataFrame:
     month of any region.  The calendar is generated per region, so it is
     bounded by months x regions, not by orders.
     """
-    monthly = monthly_region_sales(tables).select(
-        "country_code", "region", "order_month", "total_w_tax"
+    # The monthly aggregate (months x regions rows) is read three times;
+    # checkpointing it keeps the order table to a single pass.
+    work_dir(tables.spark)
+    monthly = (
+        monthly_region_sales(tables)
+        .select("country_code", "region", "order_month", "total_w_tax")
+        .checkpoint()
     )
     last = monthly.agg(F.max("order_month")).scalar()
     calendar = monthly.groupBy("country_code", "region").agg(
@@ -129,7 +134,8 @@ def region_sales_share_convergence(tables: SalesTables) -> DataFrame:
     ``observed_share`` is each territory's share of customer-months, for
     comparison.
     """
-    monthly = customer_month_regions(tables)
+    work_dir(tables.spark)
+    monthly = customer_month_regions(tables).checkpoint()
     next_month = Window.partitionBy("customer_id").orderBy("order_month")
     moves = (
         monthly.withColumn("to_id", F.lead("territory_id").over(next_month))
