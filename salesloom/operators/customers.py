@@ -112,7 +112,8 @@ def as_of_column(as_of, latest: Column) -> Column:
         as_of = dt.datetime.fromisoformat(as_of)
     if isinstance(as_of, dt.date) and not isinstance(as_of, dt.datetime):
         as_of = dt.datetime.combine(as_of, dt.time())
-    return F.lit(as_of).cast("timestamp_ntz")
+    # From text, so the wall-clock value does not pass through any time zone.
+    return F.lit(as_of.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def customer_rollup_as_of(rollup: DataFrame, as_of=None) -> DataFrame:

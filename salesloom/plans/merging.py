@@ -36,7 +36,8 @@ EPOCH = dt.datetime(1970, 1, 1)
 
 def batch_index(length: dt.timedelta) -> F.Column:
     """Number of the ``length``-long batch, counted from 1970-01-01, that holds ``modified_date``."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("modified_date"))
+    epoch = F.lit(EPOCH.isoformat(sep=" ")).cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("modified_date"))
     return F.floor(micros / int(length.total_seconds() * 1_000_000)).cast("bigint")
 
 
