@@ -110,9 +110,10 @@ class SliceRebuild:
     def apply(self, spark: SparkSession, changes: DataFrame, batch_id: int) -> None:
         touched_col = f"touched_{self.view.name}"
         touched = {r[0] for r in changes.select(F.explode(touched_col)).distinct().collect()}
+        live = live_manifest(spark, self.root, batch_id - 1)
         if not touched:
+            self._write_manifest(spark, live, batch_id)
             return
-        live = live_manifest(spark, self.root)
         previous = read_live(spark, f"{self.root}/current", {k: live[k] for k in touched if k in live}, WITH_PART)
         if previous is None:
             previous = spark.createDataFrame([], ORDER_SCHEMA)
@@ -127,6 +128,10 @@ class SliceRebuild:
         present = {r[0] for r in rebuilt.select(PART).distinct().collect()}
         entries = {k: v for k, v in live.items() if k not in touched}
         entries.update({k: batch_id for k in present})
+        self._write_manifest(spark, entries, batch_id)
+
+    def _write_manifest(self, spark: SparkSession, entries: dict[str, int], batch_id: int) -> None:
+        # Written every batch, so the next batch reads exactly this one.
         spark.createDataFrame(
             sorted(entries.items()), "part string, live_batch bigint"
         ).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/manifest/batch={batch_id}")
@@ -164,10 +169,24 @@ class RebuildViews:
             changes.unpersist()
 
 
-def live_manifest(spark: SparkSession, root: str) -> dict[str, int]:
-    """Slice -> batch holding its live rows, as of the latest committed batch."""
+def live_manifest(spark: SparkSession, root: str, batch_id: int | None = None) -> dict[str, int]:
+    """Slice -> batch holding its live rows, as of batch ``batch_id`` (default: the latest).
+
+    A known batch id reads that batch's manifest only; without one (or when it
+    is missing) every manifest is listed and the latest is taken.
+    """
+    root = root.rstrip("/")
+    if batch_id is not None and batch_id < 0:
+        return {}
+    if batch_id is not None:
+        try:
+            rows = spark.read.parquet(f"{root}/manifest/batch={batch_id}").collect()
+            return {r["part"]: r["live_batch"] for r in rows}
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err).lower():
+                raise
     try:
-        manifests = spark.read.parquet(f"{root.rstrip('/')}/manifest")
+        manifests = spark.read.parquet(f"{root}/manifest")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
             return {}
@@ -179,9 +198,9 @@ def live_manifest(spark: SparkSession, root: str) -> dict[str, int]:
     return {r["part"]: r["live_batch"] for r in rows}
 
 
-def read_partials(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """A view's partial report rows as of the latest committed batch."""
-    live = live_manifest(spark, root)
+def read_partials(spark: SparkSession, root: str, schema: str, batch_id: int | None = None) -> DataFrame:
+    """A view's partial report rows as of ``batch_id`` (default: the latest committed batch)."""
+    live = live_manifest(spark, root, batch_id)
     rows = read_live(spark, f"{root}/result", live, f"{schema}, {PART} string")
     if rows is None:
         return spark.createDataFrame([], schema)
