@@ -521,3 +521,7 @@ def customer_address_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_credit_note_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return _bh.monthly_credit_note_share(_tables(spark, base_dir))
+
+
+def salesperson_territory_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bh.salesperson_territory_coverage(_tables(spark, base_dir))

@@ -417,3 +417,42 @@ def monthly_credit_note_share(tables: SalesTables) -> DataFrame:
             F.col("credit_notes").cast("double") / F.col("gross_revenue").cast("double"),
         ),
     )
+
+
+def salesperson_territory_coverage(tables: SalesTables) -> DataFrame:
+    """Per salesperson and month: territories served and revenue booked outside the main one.
+
+    Only orders with a salesperson and a known territory count.  The main
+    territory has the highest exact revenue (ties to the lower id);
+    ``outside_share`` is the revenue of the other territories over all revenue,
+    null when the month's revenue is not positive.  Orders are first reduced to
+    one row per month, salesperson and territory.
+    """
+    rows = orders_by_territory(current_orders(tables.orders), tables.territory).filter(
+        F.col("sales_person_id").isNotNull()
+    )
+    per_territory = rows.groupBy(
+        month_start("order_date").alias("order_month"), "sales_person_id", "territory_id"
+    ).agg(F.count("order_id").alias("orders"), F.sum("total_due").alias("revenue"))
+    per_person = per_territory.groupBy("order_month", "sales_person_id").agg(
+        F.sum("orders").cast("bigint").alias("number_of_orders"),
+        F.count(F.lit(1)).alias("territories"),
+        F.max_by("territory_id", F.struct("revenue", -F.col("territory_id"))).alias(
+            "main_territory_id"
+        ),
+        F.max("revenue").alias("_main_revenue"),
+        F.sum("revenue").alias("_revenue"),
+    )
+    outside = F.when(
+        F.col("_revenue") > 0,
+        (F.col("_revenue") - F.col("_main_revenue")).cast("double") / F.col("_revenue").cast("double"),
+    )
+    return per_person.select(
+        "order_month",
+        "sales_person_id",
+        "number_of_orders",
+        "territories",
+        "main_territory_id",
+        round_half_up("_revenue", 2).alias("revenue"),
+        outside.alias("outside_share"),
+    )
