@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salesloom.functions import calendar_day_diff, full_name, month_start, round_half_up, split_first_space
 from salesloom.operators.current_orders import current_orders
 from salesloom.operators.tax import province_max_tax
+from salesloom.session import work_dir
 from salesloom.sources.tables import SalesTables
 
 
@@ -250,8 +251,13 @@ def window_max(t: SalesTables) -> DataFrame:
 
 
 def window_global_max(t: SalesTables) -> DataFrame:
-    """The overall latest order date on each order, from a one-row scalar subquery."""
-    current = current_orders(t.orders).select("order_id", "order_date")
+    """The overall latest order date on each order, from a one-row scalar subquery.
+
+    The two-column current rows are checkpointed so the rows and their maximum
+    share one pass over the orders instead of an unpartitioned window.
+    """
+    work_dir(t.spark)
+    current = current_orders(t.orders).select("order_id", "order_date").checkpoint()
     return current.withColumn("latest_order_date", current.agg(F.max("order_date")).scalar())
 
 
