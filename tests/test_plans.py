@@ -45,3 +45,32 @@ def test_order_scan_reads_only_needed_columns(spark, sf001):
 def test_dedupe_sorts_only_after_the_shuffle(spark, sf001):
     plan = physical_plan(jobs.monthly_region_sales(spark, sf001))
     assert "WindowGroupLimit" not in plan
+
+
+WRITES_OR_STREAMS = {
+    "load_current_orders",
+    "customer_profile_table",
+    "merge_order_updates",
+    "reference_integrity_report",
+    "stream_monthly_region_sales",
+    "stream_customer_rollup",
+    "stream_late_order_alerts",
+    "stream_daily_order_counts",
+}
+BATCH_JOBS = sorted(
+    name
+    for name, fn in vars(jobs).items()
+    if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == jobs.__name__
+    and name not in WRITES_OR_STREAMS
+)
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_no_pairs_row_python_or_unreduced_single_task(spark, sf0001, name):
+    lines = physical_plan(getattr(jobs, name)(spark, sf0001)).splitlines()
+    text = "\n".join(lines)
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+    assert "BatchEvalPython" not in text
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            assert "partial_" in lines[i + 1], f"{name}: rows reach one task unreduced"
