@@ -1,13 +1,11 @@
-"""Connected components of a bipartite item-key graph, by minimum-label propagation.
-
-Items sharing a key belong together, transitively.  Instead of emitting every
-pair of items behind a key (quadratic in the key's size), each item is linked
-to the key itself; labels then flow item -> key -> item as minimums.  Every
-round is two partially aggregated shuffles over the (item, key) edges, so a
-key held by very many items costs one row per item, and the labels are
-checkpointed each round to keep the plan and the recovery lineage short.  The
-number of rounds grows with the longest chain of links, which is short for
-the duplicate groups this is used for.
+"""Connected components of large graphs by alternating star contractions.
+
+Every round joins each node's neighbours to the smallest id they know, first
+over the larger neighbours, then over the smaller ones.  The edge count never
+grows, and the number of rounds grows with the logarithm of the longest chain,
+so neither hubs nor long chains need a limit.  Minimums are aggregated before
+the shuffle, edges meet them in ordinary joins (which Spark splits when a hub
+is hot), and each round is checkpointed to keep the recovery lineage short.
 """
 
 from __future__ import annotations
@@ -18,21 +16,69 @@ from pyspark.sql import functions as F
 from salesloom.session import work_dir
 
 
-def connected_components(edges: DataFrame, item: str = "item", key: str = "key", max_rounds: int = 100) -> DataFrame:
-    """``(item, component)`` for every item in ``edges``.
+def _towards_smallest(edges: DataFrame) -> DataFrame:
+    """One round: edges ``(node, low)`` with ``low < node``, pulled towards each component's minimum."""
+    both = edges.unionByName(edges.select(F.col("low").alias("node"), F.col("node").alias("low")))
+    smallest = both.groupBy("node").agg(F.min("low").alias("seen")).select(
+        "node", F.least("seen", "node").alias("root")
+    )
+    larger = (
+        both.join(smallest, "node")
+        .filter(F.col("low") > F.col("node"))
+        .select(F.col("low").alias("node"), F.col("root").alias("low"))
+        .distinct()
+    )
+    smallest = larger.groupBy("node").agg(F.min("low").alias("root"))
+    siblings = larger.join(smallest, "node").filter(F.col("low") > F.col("root"))
+    return (
+        siblings.select(F.col("low").alias("node"), F.col("root").alias("low"))
+        .unionByName(smallest.select("node", F.col("root").alias("low")))
+        .distinct()
+    )
+
+
+def _state(edges: DataFrame) -> tuple:
+    """Count and order-free checksum of the edges."""
+    digest = F.xxhash64("node", "low").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(digest)).first())
+
+
+def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """``(node, component)`` for every node that a link joins to another node.
+
+    ``component`` is the smallest node id reachable.  Links to a null or to the
+    node itself are ignored, repeated links count once.
+    """
+    work_dir(links.sparkSession)
+    edges = (
+        links.filter(F.col(left).isNotNull() & F.col(right).isNotNull())
+        .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("low"))
+        .filter(F.col("low") < F.col("node"))
+        .distinct()
+        .checkpoint()
+    )
+    before = _state(edges)
+    while before[0]:
+        edges = _towards_smallest(edges).checkpoint()
+        after = _state(edges)
+        if after == before:
+            break
+        before = after
+    roots = edges.select(F.col("low").alias("node")).distinct().withColumn("component", F.col("node"))
+    return edges.select("node", F.col("low").alias("component")).unionByName(roots)
+
+
+def connected_components(edges: DataFrame, item: str = "item", key: str = "key") -> DataFrame:
+    """``(item, component)`` for every item in ``edges``, where a shared key links items.
 
     ``component`` is the smallest item id of the item's connected component.
-    Raises if the labels have not settled after ``max_rounds`` rounds.
+    Each item links to its key's smallest item, never to every other item of it.
     """
     work_dir(edges.sparkSession)
-    links = edges.select(F.col(item).alias("item"), F.col(key).alias("key")).distinct().checkpoint()
-    labels = links.select("item").distinct().withColumn("label", F.col("item"))
-    for _ in range(max_rounds):
-        per_key = links.join(labels, "item").groupBy("key").agg(F.min("label").alias("key_label"))
-        spread = links.join(per_key, "key").groupBy("item").agg(F.min("key_label").alias("label"))
-        settled = spread.join(labels.withColumnRenamed("label", "before"), "item")
-        changed = settled.filter(F.col("label") < F.col("before")).limit(1).count()
-        labels = spread.checkpoint()
-        if changed == 0:
-            return labels.select(F.col("item").alias(item), F.col("label").alias("component"))
-    raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
+    held = edges.select(F.col(item).alias("item"), F.col(key).alias("key")).distinct().checkpoint()
+    first = held.groupBy("key").agg(F.min("item").alias("first"))
+    found = linked_components(held.join(first, "key"), "item", "first")
+    items = held.select("item").distinct()
+    return items.join(found, items.item == found.node, "left").select(
+        F.col("item").alias(item), F.coalesce("component", "item").alias("component")
+    )
