@@ -55,10 +55,12 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return whole[ends[0] : ends[-1]], ends - ends[0]
 
 
-def word_blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def word_blocks(texts: pa.Array | pa.ChunkedArray, stem: int = 0) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``(first, hashes, bounds)`` for block after block of a column's texts.
 
-    The words of text ``first + i`` are ``hashes[bounds[i]:bounds[i + 1]]``.
+    The words of text ``first + i`` are ``hashes[bounds[i]:bounds[i + 1]]``.  With
+    ``stem``, ``hashes`` has a second row with the hash of each word's first
+    ``stem`` bytes, and the words are along its columns.
     """
     data, ends = text_bytes(texts)
     first = 0
@@ -67,13 +69,13 @@ def word_blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nda
         last = min(max(last, first + 1), len(ends) - 1)
         block = data[ends[first] : ends[last]]
         cuts = ends[first : last + 1] - ends[first]
-        yield (first, *_hash_words(block, cuts))
+        yield (first, *_hash_words(block, cuts, stem))
         first = last
 
 
-def _hash_words(block: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_words(block: np.ndarray, cuts: np.ndarray, stem: int) -> tuple[np.ndarray, np.ndarray]:
     if not len(block):
-        return np.zeros(0, np.uint64), np.zeros(len(cuts), np.int64)
+        return np.zeros((2, 0) if stem else 0, np.uint64), np.zeros(len(cuts), np.int64)
     inside = ~((block == 32) | ((block >= 9) & (block <= 13)))
     edge = np.zeros(len(block) + 1, bool)
     edge[cuts] = True
@@ -87,8 +89,11 @@ def _hash_words(block: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.nda
     lower = block + (((block >= 65) & (block <= 90)).astype(np.uint8) << 5)
     sums = np.cumsum((lower.astype(np.uint64) + np.uint64(1)) * powers[: len(block)])
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
-    hashes = (sums[stops] - before) * inverse[starts]
-    hashes = mix(hashes + (stops - starts + 1).astype(np.uint64) * np.uint64(_BASE))
+
+    def span(last: np.ndarray) -> np.ndarray:
+        return mix((sums[last] - before) * inverse[starts] + (last - starts + 1).astype(np.uint64) * np.uint64(_BASE))
+
+    hashes = np.stack((span(stops), span(np.minimum(stops, starts + stem - 1)))) if stem else span(stops)
     return hashes, np.searchsorted(starts, cuts)
 
 
