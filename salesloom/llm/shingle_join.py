@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.llm.blocks import GROUP, meeting_blocks
 from salesloom.llm.words import mix, runs, word_blocks
 from salesloom.operators.components import linked_components
 from salesloom.session import work_dir
@@ -285,25 +286,12 @@ def shingle_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
     sets = text_sets(docs, width).checkpoint()
     clusters = _clusters(docs, width, percent).checkpoint()
 
-    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"))
-    bundles = clusters.count() // BLOCK_SETS + 1
-    blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
-    own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), blocks - 1),
-        lambda other: F.struct(F.least(own, other).alias("a"), F.greatest(own, other).alias("b")),
-    )
-    placed = clusters.join(sizes, "cluster").select(
-        "set_id",
-        "cluster",
-        F.when(blocks == 1, F.pmod(F.xxhash64("cluster"), F.lit(bundles))).otherwise(F.col("cluster")).alias("bundle"),
-        F.explode(pairs).alias("pair"),
-    )
+    placed = meeting_blocks(clusters, "cluster", "set_id", BLOCK_SETS)
     one_each = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(clusters, "set_id", "left_semi")
     packed = _packed_sets(docs.join(one_each, "doc_id", "left_semi"), width)
     links = (
         placed.join(packed, "set_id")
-        .groupBy("bundle", "pair", F.col("pair.b") > 0)
+        .groupBy(*GROUP)
         .applyInArrow(_links(percent), "set_id long, root long")
     )
     found = linked_components(links, "set_id", "root").select(F.col("node").alias("set_id"), "component")
