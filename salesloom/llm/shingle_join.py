@@ -35,7 +35,7 @@ from salesloom.session import work_dir
 SHARD_TEXT_BYTES = 32 << 20
 
 #: Sets compared with each other at once.
-BLOCK_SETS = 512
+BLOCK_SETS = 2048
 
 _STEP = 0x9FB21C651E98DF25
 
@@ -225,7 +225,7 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
         held = np.zeros((len(sets), b - a), np.float32)
         held[row[at[a] : at[b]], np.repeat(np.arange(b - a), np.diff(at[a : b + 1]))] = 1
         common += held @ held.T
-    return common.astype(np.int64)
+    return common.astype(np.int32)
 
 
 def _links(percent: int):
@@ -242,7 +242,7 @@ def _links(percent: int):
         cuts = runs(clusters[order])
         for a, b in zip(cuts, cuts[1:], strict=False):
             sets = [np.frombuffer(shingles[i].as_py(), np.uint64) for i in order[a:b].tolist()]
-            sizes = np.array([len(s) for s in sets])
+            sizes = np.array([len(s) for s in sets], np.int32)
             common = _common(sets)
             linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
             np.fill_diagonal(linked, True)
