@@ -165,7 +165,7 @@ class Encoder:
         kept = found >= 0
         per_word = np.bincount(np.repeat(owner, lengths)[kept], minlength=len(words)) if len(ends) else np.zeros(len(words), np.int64)
         self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(per_word)))
-        self.ids = np.concatenate((self.ids, found[kept]))
+        self.ids = np.concatenate((self.ids, found[kept].astype(np.int32)))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's bounds in them; a null is an empty text."""

@@ -132,7 +132,8 @@ class Page:
                 mark, holder.number = f"{holder.number}. ", holder.number + 1
             if text:
                 indent = "  " if self.lists <= DEEPEST_INDENT else ""
-                into.parts += [1, (mark + text.replace("\n", "\n" + indent),), 1]
+                lines = [indent + line if line else line for line in text.split("\n")]
+                into.parts += [1, (mark + "\n".join(lines)[len(indent) :],), 1]
         elif tag in ("td", "th"):
             row = next((e for e in reversed(self.stack) if e.tag in ("tr", "table")), into)
             row.cells += [" ".join(laid_out(done.parts).split()), *[""] * (done.span - 1)]
