@@ -9,7 +9,7 @@ publishes enumerated subsets (of one part each) as signatures.
 1. Each text becomes a set id, so exact copies are one set from here on.
 2. Signatures are dealt out by hash into shards of bounded size.  Sets that share
    fewer signatures than linked sets must share are dropped.
-3. Sets that share signatures, directly or through others, form clusters.  Each
+3. Sets of a band that share signatures, directly or through others, form clusters.  Each
    set is tied to its signature's smallest holder only, never to all holders.
 4. Within a cluster the full shingle sets are compared exactly, in blocks, and
    each block returns one link per set.
@@ -78,8 +78,8 @@ def size_bands(percent: int, largest: int) -> list[int]:
     return [*edges, edges[-1] * 3 // 2 + 1]
 
 
-def signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """Signatures of one set, and how many of them any linked set shares.
+def signatures(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray, int]]:
+    """For each size band of one set: its signatures there, and how many of them any linked set shares.
 
     With at most ``differ`` shingles in only one of two linked sets, at most
     ``differ`` of their parts are unequal.  If both publish their
@@ -93,7 +93,6 @@ def signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     edges = size_bands(percent, size)
     bands = {int(np.searchsorted(edges, n, "right")) - 1 for n in (size, most)}
     must_share = 1 + (size + least) * (100 - percent) // (100 + percent) // 4
-    made = []
     for band in bands:
         top = edges[band + 1] - 1
         differ = (size + min(most, top)) * (100 - percent) // (100 + percent)
@@ -107,14 +106,13 @@ def signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
         at = part[order[cuts[:-1]]]
         content = mix(np.add.reduceat(mix(shingles[order]), cuts[:-1]) + at.astype(np.uint64))
         published = differ + 1 + differ // 4
-        if len(held) >= published:
+        enough = len(held) >= published
+        if enough:
             content = content[np.lexsort((content, -held))[:published]]
         else:
-            must_share = 1
             empty = np.setdiff1d(np.arange(parts), at).astype(np.uint64)
             content = np.concatenate((content, mix(empty)))
-        made.append(mix(content + np.uint64(band)))
-    return (np.concatenate(made) if made else shingles[:0]), must_share
+        yield band, mix(content + np.uint64(band)), must_share if enough else 1
 
 
 def text_sets(docs: DataFrame, width: int = 5) -> DataFrame:
@@ -135,7 +133,10 @@ def text_sets(docs: DataFrame, width: int = 5) -> DataFrame:
 
 
 def _dealt_signatures(docs: DataFrame, width: int, percent: int, shards: int) -> DataFrame:
-    """``(shard, keys, owners, needs)``: packed signatures, their sets' ids, and how many these must share."""
+    """``(shard, keys, owners, needs)``: packed signatures, their sets' ids, and what these must share by band.
+
+    ``needs`` holds the number of signatures to share times 256, plus the band.
+    """
 
     def publish(batches):
         seen = set()
@@ -145,10 +146,10 @@ def _dealt_signatures(docs: DataFrame, width: int, percent: int, shards: int) ->
                 owner = set_id(s)
                 if len(s) and owner not in seen:
                     seen.add(owner)
-                    own, need = signatures(s, percent)
-                    keys.append(own)
-                    owners.append(np.full(len(own), owner, np.int64))
-                    needs.append(np.full(len(own), need, np.int32))
+                    for band, own, need in signatures(s, percent):
+                        keys.append(own)
+                        owners.append(np.full(len(own), owner, np.int64))
+                        needs.append(np.full(len(own), need * 256 + band, np.int32))
             if not keys:
                 continue
             columns = [np.concatenate(c) for c in (keys, owners, needs)]
@@ -191,7 +192,10 @@ def _shared(table: pa.Table) -> pa.Table:
 
 
 def _clusters(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``(set_id, cluster)`` of sets that may be linked; sets of different clusters never are."""
+    """``(set_id, cluster)`` of sets that may be linked; linked sets have a cluster in common.
+
+    Clusters are formed within size bands, so that they do not chain sets of all sizes.
+    """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = text_bytes // SHARD_TEXT_BYTES + 1
     shared = (
@@ -200,11 +204,15 @@ def _clusters(docs: DataFrame, width: int, percent: int) -> DataFrame:
         .applyInArrow(_shared, "key long, owner long, need int")
         .checkpoint()
     )
-    enough = shared.groupBy("owner").agg(F.count(F.lit(1)).alias("n"), F.max("need").alias("need"))
-    kept = shared.select("key", "owner").join(enough.filter("n >= need").select("owner"), "owner")
-    first = kept.groupBy("key").agg(F.min("owner").alias("first"))
-    ties = kept.join(first, "key").filter(F.col("owner") != F.col("first"))
-    return linked_components(ties, "owner", "first").select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
+    shared = shared.withColumn("node", F.xxhash64("owner", F.col("need") % 256))
+    enough = shared.groupBy("node").agg(
+        F.count(F.lit(1)).alias("n"), F.floor(F.max("need") / 256).alias("need"), F.min("owner").alias("set_id")
+    )
+    enough = enough.filter("n >= need").select("node", "set_id")
+    kept = shared.select("key", "node").join(enough, "node").select("key", "node")
+    first = kept.groupBy("key").agg(F.min("node").alias("first"))
+    ties = kept.join(first, "key").filter(F.col("node") != F.col("first"))
+    return linked_components(ties, "node", "first").join(enough, "node").select("set_id", F.col("component").alias("cluster"))
 
 
 def _common(sets: list[np.ndarray]) -> np.ndarray:
