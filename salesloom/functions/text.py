@@ -35,13 +35,11 @@ def addressing_title(title: Column | str, last: Column | str) -> Column:
 
 
 def clean_title(title: Column | str) -> Column:
-    """Title with surrounding white space and all trailing dots removed.
+    """Title with surrounding white space and all trailing dots removed, also where they alternate.
 
     Null, or empty after cleaning, gives null.  Case is kept as stored.
     """
-    cleaned = F.regexp_replace(_c(title), r"^\s+|\s+$", "")
-    cleaned = F.regexp_replace(cleaned, r"\.+$", "")
-    cleaned = F.regexp_replace(cleaned, r"\s+$", "")
+    cleaned = F.regexp_replace(_c(title), r"^\s+|[\s.]+$", "")
     return F.when(cleaned == "", F.lit(None).cast("string")).otherwise(cleaned)
 
 

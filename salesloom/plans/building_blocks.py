@@ -350,7 +350,7 @@ def fn_day_diff(t: SalesTables) -> DataFrame:
 def fn_month_trunc(t: SalesTables) -> DataFrame:
     """Start of the month of each order date, as a timestamp."""
     return t.orders.select(
-        "order_id", "revision_number", F.date_trunc("month", "order_date").cast("timestamp_ntz").alias("month_ts")
+        "order_id", "revision_number", F.trunc("order_date", "month").cast("timestamp_ntz").alias("month_ts")
     ).distinct()
 
 

@@ -71,7 +71,7 @@ def read_merged(spark: SparkSession, root: str) -> DataFrame:
         parts.append(spark.read.schema(S.SCHEMAS[S.ORDERS]).parquet(snapshot))
     commits = committed_batches(spark, root)
     if commits is not None:
-        newer = commits if upto is None else commits.filter(F.col("batch") > upto)
+        newer = commits if upto is None else commits.filter(F.col("batch") >= upto)
         for row in newer.select("delta_path").distinct().collect():
             delta = spark.read.parquet(row["delta_path"])
             batches = newer.select("batch")
@@ -94,8 +94,9 @@ def merge_order_updates(
 ) -> DataFrame:
     """Apply the order rows of ``base_dir`` batch by batch to the table kept in ``state_dir``.
 
-    Rows are batched by ``modified_date`` into ``batch_length`` slices.  Only
-    batches after the last committed one are applied; ``max_batches`` stops
+    Rows are batched by ``modified_date`` into ``batch_length`` slices.  The last
+    committed batch is applied again, since rows of its period may have arrived after
+    it, and then the later ones; merging a row twice changes nothing.  ``max_batches`` stops
     after that many (as a scheduled run with a budget would).  Invalid rows
     (see :func:`salesloom.plans.loading.reject_reason`) are left out.
     Returns the table after this run's batches.  The snapshot is rewritten
@@ -110,7 +111,7 @@ def merge_order_updates(
     commits = committed_batches(spark, root)
     if commits is not None:
         done = commits.agg(F.max("batch")).first()[0]
-        rows = rows.filter(F.col("batch") > done)
+        rows = rows.filter(F.col("batch") >= done)
     if max_batches is not None:
         last = (
             rows.select("batch").distinct().orderBy("batch").limit(max_batches).agg(F.max("batch")).first()[0]

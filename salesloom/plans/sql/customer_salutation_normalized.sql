@@ -1,7 +1,6 @@
 WITH cleaned AS (
     SELECT i.customer_id, p.title,
-           nullif(regexp_replace(regexp_replace(regexp_replace(p.title, '^\s+|\s+$', '', 'g'),
-                  '\.+$', ''), '\s+$', ''), '') AS clean_title,
+           nullif(regexp_replace(p.title, '^\s+|[\s.]+$', '', 'g'), '') AS clean_title,
            p.first_name, p.last_name, p.email, p.phone, a.account_number, a.customer_type
     FROM individual_customer i
     LEFT JOIN person_contact p ON i.contact_id = p.contact_id

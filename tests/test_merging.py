@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from salesloom.plans import reference_sql
 from salesloom.plans.merging import committed_batches, merge_order_updates, read_merged
 from tests.oracle import assert_same_rows, duckdb_rows, frame_rows
@@ -30,3 +32,23 @@ def test_compacting_every_run_gives_the_same_table(spark, sf001):
     assert_same_rows(frame_rows(final), expected, label="compacted merge")
     snapshots = spark.read.parquet(f"{state}/snapshot_log").count()
     assert snapshots == 2
+
+
+def test_rows_of_a_committed_day_that_arrive_later_are_merged(spark, sf0001):
+    orders = spark.read.parquet(f"{sf0001}/sales_order_header.parquet")
+    day = orders.agg(F.max(F.to_date("modified_date"))).first()[0]
+    rows = orders.filter(F.to_date("modified_date") == day).limit(1)
+    hours = {"early": 9, "late": 15}
+    stamped = {
+        name: rows.withColumn("modified_date", F.lit(f"{day} {hour:02d}:00:00").cast("timestamp_ntz"))
+        .withColumn("order_id", F.lit(hour).cast(orders.schema["order_id"].dataType))
+        for name, hour in hours.items()
+    }
+    source = tempfile.mkdtemp(prefix="salesloom-source-")
+    state = tempfile.mkdtemp(prefix="salesloom-merge-late-")
+    stamped["early"].write.parquet(f"{source}/sales_order_header.parquet")
+    assert [r.order_id for r in merge_order_updates(spark, source, state_dir=state).collect()] == [9]
+    stamped["late"].write.mode("append").parquet(f"{source}/sales_order_header.parquet")
+    for _ in range(2):
+        merged = merge_order_updates(spark, source, state_dir=state)
+        assert sorted(r.order_id for r in merged.collect()) == [9, 15]

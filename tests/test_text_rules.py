@@ -25,9 +25,9 @@ def split_expected(line):
 def clean_expected(title):
     if title is None:
         return None
-    t = re.sub(r"^\s+|\s+$", "", title)
-    t = re.sub(r"\.+$", "", t)
-    t = re.sub(r"\s+$", "", t)
+    t = re.sub(r"^\s+", "", title)
+    while t and (t[-1] == "." or re.match(r"\s", t[-1])):
+        t = t[:-1]
     return t or None
 
 
