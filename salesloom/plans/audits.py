@@ -69,8 +69,8 @@ def link_name(child: str, column: str, parent: str, parent_column: str) -> str:
     return f"{child}.{column} -> {parent}.{parent_column}"
 
 
-def _link_counts(tables: SalesTables, child, column, parent, parent_column) -> tuple[DataFrame, DataFrame]:
-    """(one-row summary, orphan keys) of one link.
+def _link_counts(tables: SalesTables, child, column, parent, parent_column) -> DataFrame:
+    """One-row summary of one link.
 
     The child is first reduced to one row per key value with its row count
     (partial aggregation collapses hot keys); only those distinct keys meet the
@@ -80,7 +80,7 @@ def _link_counts(tables: SalesTables, child, column, parent, parent_column) -> t
     parents = tables[parent].select(F.col(parent_column).alias("key")).distinct()
     matched = keys.join(parents.withColumn("_found", F.lit(True)), "key", "left")
     orphan = F.col("key").isNotNull() & F.col("_found").isNull()
-    summary = matched.agg(
+    return matched.agg(
         F.lit(link_name(child, column, parent, parent_column)).alias("link"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0))
@@ -89,7 +89,6 @@ def _link_counts(tables: SalesTables, child, column, parent, parent_column) -> t
         F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphans"),
         F.count(F.when(orphan, F.lit(1))).cast("bigint").alias("orphan_keys"),
     )
-    return summary, matched.filter(orphan).select("key")
 
 
 def reference_integrity_report(tables: SalesTables, quarantine_dir: str | None = None) -> DataFrame:
@@ -97,17 +96,16 @@ def reference_integrity_report(tables: SalesTables, quarantine_dir: str | None =
 
     The orphan rows of each link (child rows whose non-null key finds no
     parent) are written to ``<quarantine_dir>/<run id>/<child>__<column>``,
-    by default under the session's shared work folder.  Orphans are fetched
-    with a semi join against the orphan keys, which are few in a healthy table.
+    by default under the session's shared work folder.  They are found by an
+    anti join to the parent's keys alone, which Spark broadcasts where they are few.
     """
     root = quarantine_dir or f"{work_dir(tables.spark)}/integrity_quarantine"
     run = f"{root}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     summaries = []
     for child, column, parent, parent_column in FOREIGN_KEYS:
-        summary, orphan_keys = _link_counts(tables, child, column, parent, parent_column)
-        orphans = tables[child].join(
-            orphan_keys.withColumnRenamed("key", column), column, "left_semi"
-        ).withColumn("link", F.lit(link_name(child, column, parent, parent_column)))
+        summary = _link_counts(tables, child, column, parent, parent_column)
+        parents = tables[parent].select(F.col(parent_column).alias(column))
+        orphans = tables[child].filter(F.col(column).isNotNull()).join(parents, column, "left_anti").withColumn("link", F.lit(link_name(child, column, parent, parent_column)))
         orphans.write.mode("errorifexists").parquet(f"{run}/{child}__{column}")
         summaries.append(summary)
     report = summaries[0]

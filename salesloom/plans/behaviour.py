@@ -123,23 +123,21 @@ def new_vs_returning_customers(tables: SalesTables) -> DataFrame:
     """Per month and region: ordering customers, and how many ordered for the first time.
 
     A customer's first month is taken over all their current orders, whatever
-    the territory on them.  Both the first months and the active customers
-    come from one distinct (customer, month, territory) set, so the orders are
-    deduplicated once.
+    the territory on them.  It is a window over the distinct (customer, month,
+    territory) rows, so the orders are read and deduplicated once.
     """
     seen = (
         current_orders(tables.orders)
         .select("customer_id", month_start("order_date").alias("order_month"), "territory_id")
         .distinct()
+        .withColumn("first_month", F.min("order_month").over(Window.partitionBy("customer_id")))
     )
-    first = seen.groupBy("customer_id").agg(F.min("order_month").alias("first_month"))
     regions = tables.territory.select("territory_id", "country_code", F.col("name").alias("region"))
     active = seen.join(regions, "territory_id").select(
-        "order_month", "country_code", "region", "customer_id"
+        "order_month", "country_code", "region", "customer_id", "first_month"
     ).distinct()
     counted = (
-        active.join(first, "customer_id")
-        .groupBy("order_month", "country_code", "region")
+        active.groupBy("order_month", "country_code", "region")
         .agg(
             F.count(F.lit(1)).alias("number_customers"),
             F.count(F.when(F.col("first_month") == F.col("order_month"), F.lit(1))).alias(
@@ -244,27 +242,30 @@ def rolling_weekly_active_customers(tables: SalesTables, days: int = 7) -> DataF
 
     One row per country and day with an order.  Each customer-day is spread to
     the ``days`` days whose window contains it, then counted; the input is
-    first reduced to one row per country, day and customer.
+    first reduced to one row per country, day and customer.  Days that only
+    earlier orders were spread to are dropped.
     """
     daily = (
         orders_by_territory(current_orders(tables.orders), tables.territory)
         .groupBy("country_code", day_start("order_date").alias("day"), "customer_id")
         .agg(F.count("order_id").alias("orders"))
     )
-    order_days = daily.select("country_code", F.col("day").alias("order_day")).distinct()
     spread = daily.select(
         "country_code",
         "customer_id",
         "orders",
+        "day",
         F.explode(F.sequence("day", F.date_add("day", days - 1))).alias("order_day"),
     )
     return (
-        spread.join(order_days, ["country_code", "order_day"], "left_semi")
-        .groupBy("order_day", "country_code")
+        spread.groupBy("order_day", "country_code")
         .agg(
             F.countDistinct("customer_id").alias("active_customers"),
             F.sum("orders").cast("bigint").alias("orders_7d"),
+            F.max("day").alias("last_day"),
         )
+        .filter(F.col("last_day") == F.col("order_day"))
+        .drop("last_day")
     )
 
 

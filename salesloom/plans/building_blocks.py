@@ -194,7 +194,7 @@ def agg_sum(t: SalesTables) -> DataFrame:
 
 
 def agg_max(t: SalesTables) -> DataFrame:
-    """Maximum of an id, a timestamp and a rate."""
+    """Maximum of an id and of a timestamp."""
     return current_orders(t.orders).groupBy("territory_id").agg(
         F.max("order_id").alias("last_order_id"), F.max("order_date").alias("last_order_date")
     )
@@ -228,9 +228,10 @@ def _per_customer(t: SalesTables, aggregate, name: str) -> DataFrame:
     Equal to ``aggregate OVER (PARTITION BY customer_id)``, but the aggregate is
     partially combined before its shuffle, and a customer holding a large share
     of all orders is split across tasks by adaptive skew-join handling instead
-    of landing in one window partition.
+    of landing in one window partition.  Both sides read one narrow checkpoint.
     """
-    current = current_orders(t.orders).select("order_id", "customer_id", "order_date", "total_due")
+    work_dir(t.spark)
+    current = current_orders(t.orders).select("order_id", "customer_id", "order_date", "total_due").checkpoint()
     per_customer = current.groupBy("customer_id").agg(aggregate.alias(name))
     return current.join(per_customer, "customer_id").select("order_id", "customer_id", name)
 

@@ -205,13 +205,14 @@ def lapsed_top_customers(
     limit: int = 200,
     as_of=INDIVIDUALS,
     country_from: str = "name",
+    **profile_options,
 ) -> DataFrame:
     """Top ``limit`` by exact spend among customers lapsed at least ``inactive_days``.
 
     The filter precedes the limit, and both use the unrounded total; the shown
     ``total_amount`` is rounded to 3 places afterwards.
     """
-    profile = customer_profile(tables, as_of=as_of, inactive_days=inactive_days)
+    profile = customer_profile(tables, as_of=as_of, inactive_days=inactive_days, **profile_options)
     top = (
         profile.filter(F.col("days_diff") >= inactive_days)
         .orderBy(F.col("total_unrounded").desc(), F.col("customer_id").asc())
@@ -221,12 +222,17 @@ def lapsed_top_customers(
 
 
 def customer_activity(
-    tables: SalesTables, inactive_days: int = 365, limit: int = 500, as_of=INDIVIDUALS
+    tables: SalesTables,
+    inactive_days: int = 365,
+    limit: int = 500,
+    as_of=INDIVIDUALS,
+    country_from: str = "name",
+    **profile_options,
 ) -> DataFrame:
     """Activity label for each profiled individual; the ``limit`` highest ids, descending."""
-    profile = customer_profile(tables, as_of=as_of, inactive_days=inactive_days)
+    profile = customer_profile(tables, as_of=as_of, inactive_days=inactive_days, **profile_options)
     return (
-        _report(profile, ACTIVITY_COLUMNS).orderBy(F.col("customer_id").desc()).limit(limit)
+        _report(profile, ACTIVITY_COLUMNS, country_from).orderBy(F.col("customer_id").desc()).limit(limit)
     )
 
 
@@ -246,6 +252,8 @@ def active_customer_segment(
     territory_filter: Column | None = None,
     min_amount: float = 2500,
     min_orders: int = 6,
+    country_from: str = "name",
+    **profile_options,
 ) -> DataFrame:
     """Active individuals in the chosen territories with high spend or many orders.
 
@@ -254,10 +262,10 @@ def active_customer_segment(
     whose order count is at least ``min_orders`` (default 6, i.e. more than
     five).  The street line is split at its first space, spend is rounded to 2
     places, and rows are sorted by country, state and last order date, nulls
-    first.
+    first.  Further options, such as ``as_of``, go to :func:`customer_profile`.
     """
     where = territory_filter if territory_filter is not None else north_named_territory()
-    profile = customer_profile(tables, inactive_days=inactive_days)
+    profile = customer_profile(tables, inactive_days=inactive_days, **profile_options)
     segment = profile.filter(
         (F.col("activity_status") == "ACTIVE")
         & where
@@ -267,7 +275,7 @@ def active_customer_segment(
         "total_amount", round_half_up("total_unrounded", 2)
     )
     return (
-        _report(segment, SEGMENT_COLUMNS)
+        _report(segment, SEGMENT_COLUMNS, country_from)
         .orderBy(
             F.col("country").asc_nulls_first(),
             F.col("state").asc_nulls_first(),

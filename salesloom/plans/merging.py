@@ -1,27 +1,22 @@
-"""Upserting order rows that arrive in batches into a current-order table.
+"""Upserting order rows that arrive in batches into a table with one row per order.
 
 A row replaces the stored row of its order only when its revision is higher,
 or equal with a later modification time; a lower revision arriving later, or
 an exact repeat, changes nothing.  That rule is a maximum over
-``(revision_number, modified_date)`` per ``order_id``, so merging batches is
-commutative and idempotent, and the table can be kept as a compacted snapshot
-plus committed batch files that are merged on read:
-
-``<root>/deltas/run=<run>/``             rows of this run's batches, with their batch number
-``<root>/commits/run=<run>/``            per batch: last applied modified_date (the commit)
-``<root>/snapshots/<run>/``              compacted current rows
-``<root>/snapshot_log/upto=<n>/``        which snapshot covers batches up to n
-
-A batch counts only once its commit rows exist (Spark writes ``_SUCCESS``
-last), so a run stopped at any point resumes from the last committed batch
-without losing or double-applying rows.
+``(revision_number, modified_date)`` per ``order_id``, so rows may be merged
+together or again without changing the outcome.
+
+Each run writes the merged table to a new folder and then appends one row to
+``<root>/commits``.  A run that stops earlier leaves no commit, and the next one
+starts from the last commit.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.operators.current_orders import current_orders
@@ -29,59 +24,53 @@ from salesloom.plans.loading import ORDER_COLUMNS, split_valid
 from salesloom.session import work_dir
 from salesloom.sources import schemas as S
 from salesloom.sources.published import new_version_id
-from salesloom.sources.tables import read_table
+from salesloom.sources.tables import read_table, table_path
 
 EPOCH = dt.datetime(1970, 1, 1)
 
 
-def batch_index(length: dt.timedelta) -> F.Column:
+def _timestamp(value: dt.datetime) -> Column:
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def batch_index(length: dt.timedelta) -> Column:
     """Number of the ``length``-long batch, counted from 1970-01-01, that holds ``modified_date``."""
-    epoch = F.lit(EPOCH.isoformat(sep=" ")).cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("modified_date"))
+    micros = F.timestamp_diff("MICROSECOND", _timestamp(EPOCH), F.col("modified_date"))
     return F.floor(micros / int(length.total_seconds() * 1_000_000)).cast("bigint")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def last_commit(spark: SparkSession, root: str) -> Row | None:
+    """The latest run's ``last_modified_date``, and where its ``orders`` and the list of its input ``files`` are."""
     try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        commits = spark.read.parquet(f"{root}/commits")
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
-
-
-def committed_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    """Commit rows of every committed batch: batch, last_modified_date, delta_path."""
-    return _read_or_none(spark, f"{root}/commits")
-
-
-def _latest_snapshot(spark: SparkSession, root: str) -> tuple[int | None, str | None]:
-    log = _read_or_none(spark, f"{root}/snapshot_log")
-    if log is None:
-        return None, None
-    row = log.orderBy(F.col("upto").desc()).select("upto", "path").first()
-    return (row["upto"], row["path"]) if row else (None, None)
+    return commits.orderBy(F.desc("run")).first()
 
 
 def read_merged(spark: SparkSession, root: str) -> DataFrame:
-    """The current-order table: latest snapshot merged with later committed batches."""
-    upto, snapshot = _latest_snapshot(spark, root)
-    parts = []
-    if snapshot:
-        parts.append(spark.read.schema(S.SCHEMAS[S.ORDERS]).parquet(snapshot))
-    commits = committed_batches(spark, root)
-    if commits is not None:
-        newer = commits if upto is None else commits.filter(F.col("batch") >= upto)
-        for row in newer.select("delta_path").distinct().collect():
-            delta = spark.read.parquet(row["delta_path"])
-            batches = newer.select("batch")
-            parts.append(delta.join(batches, "batch", "left_semi").select(*ORDER_COLUMNS))
-    if not parts:
+    """The merged table as of the last commit."""
+    commit = last_commit(spark, root)
+    if commit is None:
         return spark.createDataFrame([], S.SCHEMAS[S.ORDERS])
-    merged = parts[0]
-    for more in parts[1:]:
-        merged = merged.unionByName(more)
-    return current_orders(merged).select(*ORDER_COLUMNS)
+    return spark.read.schema(S.SCHEMAS[S.ORDERS]).parquet(commit.orders)
+
+
+def _not_yet_merged(spark: SparkSession, base_dir: str, files: DataFrame, commit: Row | None) -> DataFrame:
+    """Rows modified after the last commit, and all rows of files that it had not seen."""
+    orders = read_table(spark, base_dir, S.ORDERS, strict=True)
+    if commit is None:
+        return orders
+    if commit.last_modified_date is not None:
+        modified = F.col("modified_date")
+        orders = orders.filter(modified.isNull() | (modified > _timestamp(commit.last_modified_date)))
+    unseen = files.join(spark.read.parquet(commit.files), files.columns, "left_anti")
+    paths = [row.path for row in unseen.select("path").collect()]
+    if paths:
+        orders = orders.unionByName(spark.read.schema(S.SCHEMAS[S.ORDERS]).parquet(*paths))
+    return orders
 
 
 def merge_order_updates(
@@ -90,61 +79,40 @@ def merge_order_updates(
     state_dir: str | None = None,
     batch_length: dt.timedelta = dt.timedelta(days=1),
     max_batches: int | None = None,
-    compact_after_runs: int = 8,
 ) -> DataFrame:
-    """Apply the order rows of ``base_dir`` batch by batch to the table kept in ``state_dir``.
-
-    Rows are batched by ``modified_date`` into ``batch_length`` slices.  The last
-    committed batch is applied again, since rows of its period may have arrived after
-    it, and then the later ones; merging a row twice changes nothing.  ``max_batches`` stops
-    after that many (as a scheduled run with a budget would).  Invalid rows
-    (see :func:`salesloom.plans.loading.reject_reason`) are left out.
-    Returns the table after this run's batches.  The snapshot is rewritten
-    only once ``compact_after_runs`` runs have committed batches since the last
-    one; until then the table is the snapshot merged with those runs on read,
-    so a daily run does not rewrite the whole table.
+    """Merge the order rows of ``base_dir`` into the table kept in ``state_dir`` and return it.
+
+    Rows are taken in order of ``modified_date``, in batches of ``batch_length``;
+    ``max_batches`` ends the run after that many, and the next run goes on from
+    there.  Files that arrive later are read whole, so rows of days that were merged
+    before are not missed.  Invalid rows (see
+    :func:`salesloom.plans.loading.reject_reason`) are left out.
     """
     root = (state_dir or f"{work_dir(spark)}/order_merge/{new_version_id()}").rstrip("/")
     run = new_version_id()
-    good, _ = split_valid(read_table(spark, base_dir, S.ORDERS, strict=True))
-    rows = good.withColumn("batch", batch_index(batch_length))
-    commits = committed_batches(spark, root)
-    if commits is not None:
-        done = commits.agg(F.max("batch")).first()[0]
-        rows = rows.filter(F.col("batch") >= done)
-    if max_batches is not None:
-        last = (
-            rows.select("batch").distinct().orderBy("batch").limit(max_batches).agg(F.max("batch")).first()[0]
-        )
-        rows = rows.filter(F.col("batch") <= last) if last is not None else rows.limit(0)
-
-    delta_path = f"{root}/deltas/run={run}"
-    rows.sortWithinPartitions("batch").write.mode("errorifexists").parquet(delta_path)
-    written = _read_or_none(spark, delta_path)
-    if written is not None:
-        written.groupBy("batch").agg(
-            F.max("modified_date").alias("last_modified_date"),
-            F.count(F.lit(1)).alias("rows"),
-        ).withColumn("delta_path", F.lit(delta_path)).coalesce(1).write.mode(
-            "errorifexists"
-        ).parquet(f"{root}/commits/run={run}")
-    return compact(spark, root, min_runs=compact_after_runs)
-
-
-def compact(spark: SparkSession, root: str, min_runs: int = 1) -> DataFrame:
-    """Fold committed batches into a new snapshot once ``min_runs`` runs wait; return the table."""
-    commits = committed_batches(spark, root)
-    upto, _ = _latest_snapshot(spark, root)
-    if commits is None:
-        return read_merged(spark, root)
-    pending = commits if upto is None else commits.filter(F.col("batch") > upto)
-    waiting = pending.select("delta_path").distinct().count()
-    if waiting == 0 or waiting < min_runs:
-        return read_merged(spark, root)
-    newest = pending.agg(F.max("batch")).first()[0]
-    path = f"{root}/snapshots/{new_version_id()}"
-    read_merged(spark, root).write.mode("errorifexists").parquet(path)
-    spark.createDataFrame([(path,)], "path string").write.mode("errorifexists").parquet(
-        f"{root}/snapshot_log/upto={newest}"
+    commit = last_commit(spark, root)
+    files = (
+        spark.read.format("binaryFile")
+        .load(table_path(base_dir, S.ORDERS))
+        .select("path", "modificationTime", "length")
     )
-    return spark.read.schema(S.SCHEMAS[S.ORDERS]).parquet(path)
+    seen = f"{root}/files/{run}"
+    files.write.parquet(seen)
+    updates, _ = split_valid(_not_yet_merged(spark, base_dir, spark.read.parquet(seen), commit))
+    if max_batches is not None:
+        batch = batch_index(batch_length)
+        taken = updates.select(batch.alias("batch")).distinct().orderBy("batch").limit(max_batches)
+        last = taken.agg(F.max("batch")).first()[0]
+        if last is not None:
+            updates = updates.filter(F.coalesce(batch <= last, F.lit(True)))
+
+    reached = updates.agg(F.max("modified_date")).first()[0]
+    if commit is not None and commit.last_modified_date is not None and (max_batches is None or reached is None):
+        reached = max(reached or commit.last_modified_date, commit.last_modified_date)
+    orders = f"{root}/orders/{run}"
+    merged = read_merged(spark, root).unionByName(updates.select(*ORDER_COLUMNS))
+    current_orders(merged).select(*ORDER_COLUMNS).write.parquet(orders)
+    spark.createDataFrame(
+        [(run, reached, orders, seen)], "run string, last_modified_date timestamp_ntz, orders string, files string"
+    ).coalesce(1).write.mode("append").parquet(f"{root}/commits")
+    return read_merged(spark, root)

@@ -158,3 +158,16 @@ def test_normalized_salutations(spark):
     assert rows[1].addressing_title == "Mr. One"
     assert (rows[3].title, rows[3].clean_title, rows[3].addressing_title) == ("Ms.", "Ms", "Ms. Three")
     assert rows[2].addressing_title == "Dear Two" and rows[4].addressing_title is None
+
+
+def test_customer_reports_share_the_profile_options(spark):
+    tables = boundary_tables(spark)
+    a_year_less_a_day_on = dt.datetime(2024, 12, 29)
+    assert ids(cr.active_customer_segment(tables)) == [4, 1]
+    assert ids(cr.active_customer_segment(tables, as_of=a_year_less_a_day_on)) == [1]
+    for report in (cr.customer_activity, cr.active_customer_segment):
+        assert {r.country for r in report(tables, country_from="country_code").collect()} <= {"US", "CA"}
+    for report in (cr.customer_activity, cr.lapsed_top_customers):
+        titles = {r.customer_id: r.addressing_title for r in report(tables, as_of=dt.datetime(2026, 1, 1), normalize_title=True).collect()}
+        assert titles[3] == "Ms. Three"
+    assert 7 in ids(cr.customer_activity(tables, keep_incomplete=True))

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from salesloom import jobs
+from salesloom.plans.models import next_order_value_model
+from salesloom.sources import schemas as S
+from salesloom.sources.tables import SalesTables
 from tests.oracle import duckdb_rows
 
 INDIVIDUAL_ORDERS = """WITH cur AS (
@@ -64,3 +69,19 @@ def test_next_order_value_beats_earlier_mean(spark, sf001):
             model_error += abs(float(actual) - got[order].predicted)
             baseline_error += abs(float(actual) - earlier_mean)
     assert held > 0 and model_error <= 0.9 * baseline_error
+
+
+def test_later_orders_do_not_change_earlier_predictions(spark, sf0001):
+    tables = SalesTables(spark, sf0001)
+    later = F.col("order_date") >= F.lit("2023-01-01").cast("timestamp_ntz")
+    tenfold = F.when(later, F.col("total_due") * 10).otherwise(F.col("total_due")).cast("decimal(19,4)")
+    changed = tables.with_frame(S.ORDERS, tables.orders.withColumn("total_due", tenfold))
+    early = {r.order_id for r in tables.orders.filter(~later).select("order_id").distinct().collect()}
+
+    def predictions(given):
+        return {r.order_id: r.predicted for r in next_order_value_model(given).collect()}
+
+    before, after = predictions(tables), predictions(changed)
+    assert set(before) == set(after) and early & set(before)
+    assert all(abs(before[i] - after[i]) <= 1e-6 * abs(before[i]) + 1e-6 for i in early & set(before))
+    assert any(abs(before[i] - after[i]) > 1 for i in set(before) - early)

@@ -47,6 +47,13 @@ def test_dedupe_sorts_only_after_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" not in plan
 
 
+@pytest.mark.parametrize("name", ["new_vs_returning_customers", "rolling_weekly_active_customers"])
+def test_orders_are_read_and_shuffled_once(spark, sf0001, name):
+    plan = physical_plan(getattr(jobs, name)(spark, sf0001))
+    assert sum("FileScan" in line and "ship_date" not in line and "order_date" in line for line in plan.splitlines()) == 1
+    assert plan.count("hashpartitioning(order_id") == 1
+
+
 WRITES_OR_STREAMS = {
     "load_current_orders",
     "customer_profile_table",
