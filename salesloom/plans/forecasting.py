@@ -92,73 +92,82 @@ def monthly_revenue_forecast(tables: SalesTables, horizon: int = 3) -> DataFrame
 
 
 def customer_month_regions(tables: SalesTables) -> DataFrame:
-    """Each customer's main territory per month with orders: most orders, then lower id."""
+    """Each customer's orders and main territory per month: that of most orders, then of the lower id."""
     rows = orders_by_territory(current_orders(tables.orders), tables.territory)
     counts = rows.groupBy(
         "customer_id", month_start("order_date").alias("order_month"), "territory_id"
     ).agg(F.count(F.lit(1)).alias("orders"))
     return counts.groupBy("customer_id", "order_month").agg(
-        F.max_by("territory_id", F.struct("orders", -F.col("territory_id"))).alias("territory_id")
+        F.max_by("territory_id", F.struct("orders", -F.col("territory_id"))).alias("territory_id"),
+        F.sum("orders").alias("orders"),
     )
 
 
-def _stationary(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Stationary distribution of the transition counts in ``pdf`` (one small matrix)."""
-    states = sorted(set(pdf["from_id"]) | set(pdf["to_id"]))
-    index = {s: i for i, s in enumerate(states)}
+def long_run_shares(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Long-run share of orders per territory, from one small table of moves.
+
+    ``pdf`` has ``moves`` between two territories and, in a row from a territory to
+    itself, its customer-``months`` and their ``orders``.  Customers start as observed;
+    half of them stay put in each step, so that a chain that alternates settles too,
+    and squaring the matrix 64 times takes 2**64 steps.
+    """
+    states, ends = np.unique(pdf[["from_id", "to_id"]].to_numpy(), return_inverse=True)
+    start, end = ends.reshape(-1, 2).T
     counts = np.zeros((len(states), len(states)))
-    for a, b, n in zip(pdf["from_id"], pdf["to_id"], pdf["moves"]):
-        counts[index[a], index[b]] += n
+    np.add.at(counts, (start, end), pdf["moves"])
+    months = np.bincount(start, pdf["months"], len(states))
+    orders = np.bincount(start, pdf["orders"], len(states))
     totals = counts.sum(axis=1, keepdims=True)
-    # A state never left keeps its mass (absorbing), so every row sums to 1.
-    matrix = np.where(totals > 0, counts / np.where(totals > 0, totals, 1), np.eye(len(states)))
-    share = np.full(len(states), 1.0 / len(states))
-    for _ in range(10_000):
-        nxt = share @ matrix
-        if np.abs(nxt - share).sum() < 1e-12:
-            share = nxt
-            break
-        share = nxt
+    stay = np.eye(len(states))
+    matrix = (np.where(totals > 0, counts / np.where(totals > 0, totals, 1), stay) + stay) / 2
+    for _ in range(64):
+        matrix = matrix @ matrix
+        matrix /= matrix.sum(axis=1, keepdims=True)
+    share = months @ matrix * orders / months
     return pd.DataFrame({"territory_id": states, "long_run_share": share / share.sum()})
 
 
 def region_sales_share_convergence(tables: SalesTables) -> DataFrame:
-    """Long-run share of ordering customers per region, from month-to-month moves.
+    """Long-run share of orders per region, from month-to-month moves of customers.
 
     For every customer, consecutive months with orders give one move from the
     month's main territory to the next one's (staying counts as a move to the
-    same territory).  Moves are counted per territory pair, and the
-    stationary distribution of the resulting Markov chain is the long-run
-    share.  Only the territory x territory count matrix reaches the one task
-    that solves it, and its size is bounded by the fixed territory table.
-    ``observed_share`` is each territory's share of customer-months, for
-    comparison.
+    same territory).  The moves form a Markov chain; where it leads customers,
+    weighted by the orders that a customer places there in a month, is the
+    long-run share.  Only counts per pair of territories reach the one task
+    that solves it, and their number is bounded by the fixed territory table.
+    ``observed_share`` is each territory's share of all orders so far.
     """
     work_dir(tables.spark)
     monthly = customer_month_regions(tables).checkpoint()
     next_month = Window.partitionBy("customer_id").orderBy("order_month")
+    none = F.lit(0).cast("long")
     moves = (
         monthly.withColumn("to_id", F.lead("territory_id").over(next_month))
         .filter(F.col("to_id").isNotNull())
         .groupBy(F.col("territory_id").alias("from_id"), "to_id")
-        .agg(F.count(F.lit(1)).alias("moves"))
+        .agg(F.count(F.lit(1)).alias("moves"), none.alias("months"), none.alias("orders"))
+    )
+    held = monthly.groupBy("territory_id").agg(F.count(F.lit(1)).alias("months"), F.sum("orders").alias("orders"))
+    stays = held.select(
+        F.col("territory_id").alias("from_id"), F.col("territory_id").alias("to_id"), none.alias("moves"), "months", "orders"
     )
     long_run = (
-        moves.withColumn("_chain", F.lit(0))
+        moves.unionByName(stays)
+        .withColumn("_chain", F.lit(0))
         .groupBy("_chain")
-        .applyInPandas(_stationary, "territory_id int, long_run_share double")
+        .applyInPandas(long_run_shares, "territory_id int, long_run_share double")
     )
-    observed = monthly.groupBy("territory_id").agg(F.count(F.lit(1)).alias("customer_months"))
-    total = monthly.agg(F.count(F.lit(1))).scalar()
+    total = monthly.agg(F.sum("orders")).scalar()
     names = tables.territory.select("territory_id", "country_code", F.col("name").alias("region"))
     return (
-        names.join(observed, "territory_id")
-        .join(long_run, "territory_id", "left")
+        names.join(held, "territory_id")
+        .join(long_run, "territory_id")
         .select(
             "territory_id",
             "country_code",
             "region",
-            (F.col("customer_months") / total).alias("observed_share"),
-            F.coalesce("long_run_share", F.lit(0.0)).alias("long_run_share"),
+            (F.col("orders") / total).alias("observed_share"),
+            "long_run_share",
         )
     )

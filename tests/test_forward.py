@@ -6,9 +6,11 @@ import datetime as dt
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 
 from salesloom import jobs
 from salesloom.plans import reference_sql
+from salesloom.plans.forecasting import long_run_shares
 from tests.oracle import duckdb_rows
 
 
@@ -62,21 +64,24 @@ def test_forecast_matches_brute_force(spark, sf001):
 
 
 def test_long_run_shares_are_the_chain_stationary_distribution(spark, sf001):
-    _, moves = duckdb_rows(
-        sf001,
-        """WITH cur AS (
+    main_regions = """WITH cur AS (
             SELECT * FROM sales_order_header
             QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY revision_number DESC, modified_date DESC) = 1
         ), cm AS (
             SELECT c.customer_id, date_trunc('month', c.order_date) AS m, c.territory_id, count(*) AS n
             FROM cur c JOIN sales_territory t ON c.territory_id = t.territory_id GROUP BY 1, 2, 3
         ), main AS (
-            SELECT customer_id, m, arg_max(territory_id, n * 1000 - territory_id) AS tid FROM cm GROUP BY 1, 2
+            SELECT customer_id, m, arg_max(territory_id, n * 1000 - territory_id) AS tid, sum(n) AS orders
+            FROM cm GROUP BY 1, 2
         ), seq AS (
             SELECT tid, lead(tid) OVER (PARTITION BY customer_id ORDER BY m) AS nxt FROM main
         )
-        SELECT tid, nxt, count(*) FROM seq WHERE nxt IS NOT NULL GROUP BY 1, 2""",
+        """
+    _, moves = duckdb_rows(
+        sf001, main_regions + "SELECT tid, nxt, count(*) FROM seq WHERE nxt IS NOT NULL GROUP BY 1, 2"
     )
+    _, held = duckdb_rows(sf001, main_regions + "SELECT tid, sum(orders) / count(*) FROM main GROUP BY 1")
+    orders_a_month = {territory: float(orders) for territory, orders in held}
     states = sorted({a for a, _, _ in moves} | {b for _, b, _ in moves})
     idx = {s: i for i, s in enumerate(states)}
     p = np.zeros((len(states), len(states)))
@@ -84,6 +89,21 @@ def test_long_run_shares_are_the_chain_stationary_distribution(spark, sf001):
         p[idx[a], idx[b]] += n
     p = p / p.sum(axis=1, keepdims=True)
     got = {r.territory_id: r.long_run_share for r in jobs.region_sales_share_convergence(spark, sf001).collect()}
-    share = np.array([got[s] for s in states])
-    assert abs(share.sum() - 1.0) < 1e-9
+    assert abs(sum(got.values()) - 1.0) < 1e-9
+    share = np.array([got[s] / orders_a_month[s] for s in states])
+    share /= share.sum()
     assert np.abs(share @ p - share).max() < 1e-8
+
+
+def test_long_run_shares_of_alternating_and_closed_chains():
+    def shares(moves, held):
+        rows = [(a, b, 1, 0, 0) for a, b in moves] + [(t, t, 0, months, orders) for t, months, orders in held]
+        return long_run_shares(pd.DataFrame(rows, columns=["from_id", "to_id", "moves", "months", "orders"]))
+
+    alternating = [(1, 2), (2, 1), (2, 3), (3, 2)]
+    even = shares(alternating, [(1, 3, 3), (2, 1, 1), (3, 1, 1)])
+    assert np.allclose(even.long_run_share, [0.25, 0.5, 0.25])
+    busy = shares(alternating, [(1, 3, 9), (2, 1, 1), (3, 1, 1)])
+    assert np.allclose(busy.long_run_share, [0.5, 1 / 3, 1 / 6])
+    never_left = shares([(1, 2)], [(1, 2, 2), (2, 1, 1), (3, 1, 1)])
+    assert np.allclose(never_left.long_run_share, [0, 0.75, 0.25])
