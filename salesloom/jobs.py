@@ -2,8 +2,8 @@
 
 ``base_dir`` is a folder holding one Parquet file (or folder) per raw table,
 named ``<table>.parquet``.  Each function reads only the tables its report needs
-and returns a lazy DataFrame; the caller decides whether to show, count or
-write it.
+and returns a DataFrame; the caller decides whether to show, count or write it.
+Functions that checkpoint, train a model or write tables do that work when called.
 """
 
 from __future__ import annotations

@@ -116,19 +116,6 @@ def as_of_column(as_of, latest: Column) -> Column:
     return F.lit(as_of.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def customer_rollup_as_of(rollup: DataFrame, as_of=None) -> DataFrame:
-    """The rollup plus ``as_of_date``, by default the latest ``date_last_order`` in it.
-
-    The latest date is a one-row global aggregate evaluated once as a scalar
-    subquery, never an unpartitioned window over all order rows.  When the
-    rollup comes straight from the order rows, checkpoint it first (as
-    :func:`salesloom.plans.customer_reports.dated_rollup` does) so the
-    subquery does not deduplicate the orders a second time.
-    """
-    latest = rollup.agg(F.max("date_last_order")).scalar() if as_of is None else None
-    return rollup.withColumn("as_of_date", as_of_column(as_of, latest))
-
-
 def recency_status(df: DataFrame, inactive_days: int = 365) -> DataFrame:
     """Add ``days_diff`` (calendar days from last order to as-of) and ``activity_status``.
 
