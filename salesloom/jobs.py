@@ -21,6 +21,7 @@ from salesloom.plans import contacts as _ct
 from salesloom.plans import behaviour as _bh
 from salesloom.plans import customer_reports as _cr
 from salesloom.plans import forecasting as _fc
+from salesloom.plans import lifetime_value as _lv
 from salesloom.plans import loading as _ld
 from salesloom.plans import merging as _mg
 from salesloom.plans import models as _md
@@ -304,6 +305,10 @@ def churn_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return _md.churn_risk_scores(_tables(spark, base_dir))
 
 
+def customer_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lv.customer_lifetime_value(_tables(spark, base_dir))
+
+
 def next_order_value_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return _md.next_order_value_model(_tables(spark, base_dir))
 

@@ -46,48 +46,40 @@ def monthly_region_history(tables: SalesTables) -> DataFrame:
 
 
 def monthly_revenue_forecast(tables: SalesTables, horizon: int = 3) -> DataFrame:
-    """Next ``horizon`` months of revenue per region: seasonal naive with yearly growth.
+    """Next ``horizon`` months of revenue per region: recent level carried on at the yearly growth.
 
-    forecast(m) = revenue(m - 12 months) x growth, where growth is the last 12
-    months' revenue over the 12 before (1 when that is not positive or not
-    known).  Regions with under a year of history use their mean month.
+    The level is the region's mean month over its last six.  ``growth`` is the
+    last 12 months' revenue of all regions over the 12 before (1 when there are
+    no such 12 months); single regions are too uneven for a rate of their own.
+    A last month whose final day has no orders yet is unfinished, and forecast
+    as well.
     """
-    history = monthly_region_history(tables)
-    last = history.agg(F.max("order_month")).scalar()
-    age = F.months_between(F.lit(last), F.col("order_month")).cast("int")
-    summary = history.groupBy("country_code", "region").agg(
-        F.sum(F.when(age < 12, F.col("revenue"))).alias("last_12"),
-        F.sum(F.when((age >= 12) & (age < 24), F.col("revenue"))).alias("prior_12"),
-        F.count(F.when(age >= 12, 1)).alias("older_months"),
-        F.avg("revenue").alias("mean_month"),
+    reached = tables.orders.agg(F.max("order_date").cast("date")).scalar()
+    finished = F.when(reached == F.last_day(reached), reached).otherwise(F.add_months(reached, -1))
+    history = monthly_region_history(tables).filter(F.col("order_month") <= F.last_day(finished))
+    last = F.trunc(finished, "month")
+    age = F.months_between(last, F.col("order_month")).cast("int")
+    prior = F.sum(F.when((age >= 12) & (age < 24), F.col("revenue"))).cast("double")
+    whole = (F.max(age) >= 23) & (prior > 0)
+    growth = history.agg(
+        F.when(whole, F.sum(F.when(age < 12, F.col("revenue"))).cast("double") / prior).otherwise(F.lit(1.0))
+    ).scalar()
+    level = history.filter(age < 6).groupBy("country_code", "region").agg(
+        F.avg(F.col("revenue").cast("double")).alias("level")
     )
-    growth = F.when(
-        (F.col("prior_12") > 0) & (F.col("older_months") >= 12),
-        F.col("last_12").cast("double") / F.col("prior_12").cast("double"),
-    ).otherwise(F.lit(1.0))
-    steps = summary.withColumn("growth", growth).withColumn(
-        "horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon)))
-    )
-    steps = steps.withColumn("forecast_month", F.add_months(F.lit(last), F.col("horizon")))
-    same_month_last_year = history.select(
-        "country_code",
-        "region",
-        F.add_months("order_month", 12).alias("forecast_month"),
-        F.col("revenue").alias("year_ago"),
-    )
-    return steps.join(same_month_last_year, ["country_code", "region", "forecast_month"], "left").select(
-        "country_code",
-        "region",
-        "forecast_month",
-        F.col("horizon").cast("int").alias("horizon"),
-        F.round(
-            F.coalesce(
-                F.col("year_ago").cast("double") * F.col("growth"),
-                F.col("mean_month").cast("double"),
-            ),
-            2,
-        ).alias("forecast"),
-        "growth",
+    # The middle of the last six months lies two and a half months before the last one.
+    months_ahead = F.col("horizon") + 2.5
+    return (
+        level.withColumn("growth", growth)
+        .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        .select(
+            "country_code",
+            "region",
+            F.add_months(last, F.col("horizon")).alias("forecast_month"),
+            F.col("horizon").cast("int").alias("horizon"),
+            F.round(F.col("level") * F.pow("growth", months_ahead / 12), 2).alias("forecast"),
+            "growth",
+        )
     )
 
 

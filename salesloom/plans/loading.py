@@ -44,20 +44,24 @@ def split_valid(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def mark_current(good: DataFrame) -> DataFrame:
-    """Add ``_current`` (the row to keep for its order) and ``_repeat`` (an exact copy).
+def current_with_counts(good: DataFrame) -> DataFrame:
+    """The current row of each order, with its number of ``input_rows`` and of exact ``repeats`` among them.
 
     Within each order the rows are sorted by revision (highest first), then
     modification time (latest first), then every other column, so exact
     copies sit next to each other and the first row is the current one.
     """
     others = [c for c in ORDER_COLUMNS if c not in ("order_id", "revision_number", "modified_date")]
-    ordered = Window.partitionBy("order_id").orderBy(
-        F.col("revision_number").desc(), F.col("modified_date").desc(), *others
-    )
+    whole_order = Window.partitionBy("order_id")
+    ordered = whole_order.orderBy(F.col("revision_number").desc(), F.col("modified_date").desc(), *others)
     whole = F.struct(*ORDER_COLUMNS)
-    return good.withColumn("_current", F.row_number().over(ordered) == 1).withColumn(
-        "_repeat", F.coalesce(whole.eqNullSafe(F.lag(whole).over(ordered)), F.lit(False))
+    return (
+        good.withColumn("_place", F.row_number().over(ordered))
+        .withColumn("_repeat", whole.eqNullSafe(F.lag(whole).over(ordered)))
+        .withColumn("input_rows", F.count(F.lit(1)).over(whole_order))
+        .withColumn("repeats", F.count(F.when(F.col("_repeat"), 1)).over(whole_order))
+        .filter(F.col("_place") == 1)
+        .select(*ORDER_COLUMNS, "input_rows", "repeats")
     )
 
 
@@ -69,8 +73,8 @@ def load_current_orders(
     Reads ``sales_order_header`` with its declared schema (a stored schema that
     differs raises), writes bad rows with a reason to
     ``<root>/orders_quarantine/<run>``, publishes the current rows as table
-    ``current_orders`` partitioned by ``order_month``, and appends the run's
-    counts (read, repeated, superseded, quarantined, current) to
+    ``current_orders`` partitioned by ``order_month`` (with the number of input rows
+    and repeats behind each), and appends the run's counts (read, repeated, superseded, quarantined, current) to
     ``<root>/order_load_runs``.  ``root`` defaults to the session's shared
     work folder.  Returns the published current rows with the fifteen input
     columns.
@@ -82,32 +86,24 @@ def load_current_orders(
     bad.withColumn("run_id", F.lit(run)).write.mode("errorifexists").parquet(
         f"{root}/orders_quarantine/{run}"
     )
-    # One shuffle on order_id; the checkpoint keeps the marked rows so that the
-    # table and the counts both read them, and cuts the lineage to the raw scan.
-    marked = mark_current(good).checkpoint()
-    current = marked.filter("_current").select(*ORDER_COLUMNS)
-    # Range-partitioning by (month, order) before the partitioned write keeps
-    # about one file per task and spreads a large month over several tasks.
-    by_month = current.withColumn("order_month", month_start("order_date")).repartitionByRange(
-        "order_month", "order_id"
-    )
+    # Rebalancing by month keeps the files few and splits a large month over several tasks.
+    by_month = current_with_counts(good).withColumn("order_month", month_start("order_date"))
     published = publish_table(
-        by_month,
+        by_month.hint("rebalance", "order_month"),
         "current_orders",
         root,
         partition_by=["order_month"],
     )
-    counts = marked.agg(
-        F.count(F.lit(1)).alias("good"),
-        F.count(F.when(F.col("_repeat"), F.lit(1))).alias("repeated"),
-        F.count(F.when(F.col("_current"), F.lit(1))).alias("current"),
-    ).select(
+    quarantined = spark.read.parquet(f"{root}/orders_quarantine/{run}").count()
+    rows, repeats = F.coalesce(F.sum("input_rows"), F.lit(0)), F.coalesce(F.sum("repeats"), F.lit(0))
+    current = F.count(F.lit(1))
+    counts = published.agg(
         F.lit(run).alias("run_id"),
-        (F.col("good") + spark.read.parquet(f"{root}/orders_quarantine/{run}").count()).alias("read"),
-        "repeated",
-        (F.col("good") - F.col("repeated") - F.col("current")).alias("superseded"),
-        F.lit(spark.read.parquet(f"{root}/orders_quarantine/{run}").count()).alias("quarantined"),
-        "current",
+        (rows + quarantined).alias("read"),
+        repeats.alias("repeated"),
+        (rows - repeats - current).alias("superseded"),
+        F.lit(quarantined).cast("bigint").alias("quarantined"),
+        current.alias("current"),
     )
     counts.write.mode("append").parquet(f"{root}/order_load_runs")
     log.info("order load %s: %s", run, counts.first().asDict())

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from salesloom.session import ship_with_tasks
 from salesloom.sources import schemas as S
 
+ship_with_tasks(__name__)
+
 
 class SchemaMismatchError(ValueError):
     """A stored table does not carry the declared column names and types."""
@@ -22,21 +28,45 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def files_lacking_columns(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """The Parquet files under ``path`` that lack a column of ``names``, with the columns they lack.
+
+    Executors read one footer per file, so a file that would otherwise be filled
+    up with nulls is found however many files there are.
+    """
+
+    def lacking(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file in batch["path"]:
+                store, inner = FileSystem.from_uri(file.replace("file:/", "file:///", 1) if "://" not in file else file)
+                stored = {name.lower() for name in pq.read_schema(inner, filesystem=store).names}
+                lost = [name for name in names if name.lower() not in stored]
+                if lost:
+                    yield pd.DataFrame({"path": [file], "columns": [", ".join(lost)]})
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).select("path")
+    return files.mapInPandas(lacking, "path string, columns string")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, strict: bool = False) -> DataFrame:
     """Read one raw table with its declared schema.
 
-    With ``strict`` the stored schema (from the Parquet footers) is compared with
-    the declared one first, and any difference in column names or types raises
-    :class:`SchemaMismatchError` instead of being coerced.
+    With ``strict`` the schema of every stored file is compared with the declared
+    one first.  Any difference in column names or types raises
+    :class:`SchemaMismatchError` instead of being coerced; files whose types
+    contradict each other raise Spark's own error.
     """
     declared = S.schema_of(name)
     path = table_path(base_dir, name)
     if strict:
-        stored = spark.read.parquet(path).schema
+        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
         if _shape(stored) != _shape(declared):
             raise SchemaMismatchError(
                 f"{path}: stored columns {_shape(stored)} differ from declared {_shape(declared)}"
             )
+        odd = files_lacking_columns(spark, path, declared.names).first()
+        if odd:
+            raise SchemaMismatchError(f"{odd.path}: columns {odd['columns']} are missing")
     return spark.read.schema(declared).parquet(path)
 
 

@@ -19,6 +19,8 @@ layers:
   their distinct counts add up too.  Rebuilt slices are written under the
   batch id and a new manifest (which slice lives where) is written last, so a
   batch retried after a failure gives the same result.
+
+Each run ends by publishing the report as a table with one row per key.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from salesloom.functions import day_start, money, month_start, round_half_up
 from salesloom.plans.monthly_reports import orders_by_territory
 from salesloom.session import work_dir
 from salesloom.sources import schemas as S
+from salesloom.sources.published import publish_table
 from salesloom.sources.tables import SalesTables, table_path
 
 PART = "part_key"
@@ -309,13 +312,14 @@ def stream_monthly_region_sales(
         .groupBy(*KEY)
         .agg(F.sum("number_sales_people").cast("bigint").alias("number_sales_people"))
     )
-    return customers.join(sellers, KEY, "left").select(
+    report = customers.join(sellers, KEY, "left").select(
         *KEY,
         "number_of_orders",
         "number_customers",
         F.coalesce("number_sales_people", F.lit(0).cast("bigint")).alias("number_sales_people"),
         round_half_up("total_due_sum", 2).alias("total_w_tax"),
     )
+    return publish_table(report, "current_monthly_region_sales", tables)
 
 
 def stream_daily_order_counts(
@@ -343,7 +347,7 @@ def stream_daily_order_counts(
 
     views = [View("orders", month_slice("customer_id", buckets), report)]
     tables = _maintain(spark, base_dir, "daily_order_counts", views, state_dir, max_files_per_trigger)
-    return (
+    report = (
         read_partials(spark, f"{tables}/orders", DAILY_PARTIAL)
         .groupBy("order_day", "country_code", "region")
         .agg(
@@ -351,6 +355,7 @@ def stream_daily_order_counts(
             money(F.sum("total_due_sum")).alias("total_due_sum"),
         )
     )
+    return publish_table(report, "current_daily_order_counts", tables)
 
 
 def stream_customer_rollup(
@@ -378,7 +383,7 @@ def stream_customer_rollup(
 
     views = [View("customers", month_slice("customer_id", buckets), report)]
     tables = _maintain(spark, base_dir, "customer_rollup", views, state_dir, max_files_per_trigger)
-    return (
+    rollup = (
         read_partials(spark, f"{tables}/customers", ROLLUP_SCHEMA)
         .groupBy("customer_id")
         .agg(
@@ -388,6 +393,7 @@ def stream_customer_rollup(
         )
         .join(individual.select("customer_id"), "customer_id", "left_semi")
     )
+    return publish_table(rollup, "current_customer_rollup", tables)
 
 
 def late_order_alerts(stream: DataFrame, threshold_days: int = 30) -> DataFrame:

@@ -7,10 +7,14 @@ from collections import defaultdict
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from salesloom import jobs
 from salesloom.plans import reference_sql
-from salesloom.plans.forecasting import long_run_shares
+from salesloom.plans.forecasting import long_run_shares, monthly_revenue_forecast
+from salesloom.plans.monthly_reports import monthly_region_sales
+from salesloom.sources import schemas as S
+from salesloom.sources.tables import SalesTables
 from tests.oracle import duckdb_rows
 
 
@@ -39,30 +43,35 @@ def test_forecast_matches_brute_force(spark, sf001):
     for month, country, region, _o, _c, _s, total in monthly:
         revenue[(country, region)][month] = float(total)
     last = max(m for months in revenue.values() for m in months)
+    total = defaultdict(float)
+    for months in revenue.values():
+        for month, value in months.items():
+            total[month] += value
+    growth = sum(total[_add_months(last, -i)] for i in range(12)) / sum(total[_add_months(last, -i)] for i in range(12, 24))
     expected = {}
     for key, months in revenue.items():
-        first = min(months)
-        calendar = []
-        m = first
-        while m <= last:
-            calendar.append(m)
-            m = _add_months(m, 1)
-        values = {m: months.get(m, 0.0) for m in calendar}
-        recent = [values[m] for m in calendar if _add_months(m, 12) > last]
-        prior = [values[m] for m in calendar if _add_months(m, 12) <= last < _add_months(m, 24)]
-        older = [m for m in calendar if _add_months(m, 12) <= last]
-        growth = sum(recent) / sum(prior) if len(older) >= 12 and sum(prior) > 0 else 1.0
-        mean = sum(values.values()) / len(values)
+        recent = [m for m in (_add_months(last, -i) for i in range(6)) if m >= min(months)]
+        level = sum(months.get(m, 0.0) for m in recent) / len(recent)
         for h in (1, 2, 3):
-            target = _add_months(last, h)
-            base = values.get(_add_months(target, -12))
-            expected[(*key, target)] = round(base * growth if base is not None else mean, 2)
+            expected[(*key, _add_months(last, h))] = round(level * growth ** ((h + 2.5) / 12), 2)
     got = {(r.country_code, r.region, r.forecast_month): r.forecast for r in jobs.monthly_revenue_forecast(spark, sf001).collect()}
     assert set(got) == set(expected)
     for key, value in expected.items():
         assert abs(got[key] - value) <= 0.011 + 1e-9 * abs(value), key
 
 
+def test_forecast_of_held_out_months_beats_the_last_month(spark, sf01):
+    tables = SalesTables(spark, sf01)
+    end = F.lit("2024-10-10").cast("timestamp_ntz")  # October is unfinished, so it is forecast too.
+    known = tables.with_frame(S.ORDERS, tables.orders.filter(F.col("order_date") < end))
+    forecast = {(r.country_code, r.region, r.forecast_month): r.forecast for r in monthly_revenue_forecast(known).collect()}
+    assert {month for *_, month in forecast} == {dt.date(2024, m, 1) for m in (10, 11, 12)}
+    actual = {(r.country_code, r.region, r.order_month): float(r.total_w_tax) for r in monthly_region_sales(tables).collect()}
+    error = sum(abs(value - actual.get(key, 0.0)) for key, value in forecast.items())
+    last = sum(abs(actual.get((c, r, dt.date(2024, 9, 1)), 0.0) - actual.get((c, r, m), 0.0)) for c, r, m in forecast)
+    assert error < last, (error, last)
+
+
 def test_long_run_shares_are_the_chain_stationary_distribution(spark, sf001):
     main_regions = """WITH cur AS (
             SELECT * FROM sales_order_header

@@ -7,6 +7,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesloom.plans.audits import reference_integrity_report
 from salesloom.plans.loading import customer_profile_table, load_current_orders
@@ -57,6 +58,21 @@ def test_strict_read_rejects_a_different_schema(spark):
         read_table(spark, folder, S.ORDERS, strict=True)
 
 
+@pytest.mark.parametrize("change", ["lacks a column", "has another type"])
+def test_strict_read_checks_every_file(spark, change):
+    row = [_order(1, 10, "50", dt.datetime(2024, 3, 1), 1)]
+    folder = _folder_with_orders(spark, row)
+    assert read_table(spark, folder, S.ORDERS, strict=True).count() == 1
+    other = spark.createDataFrame(row, S.SCHEMAS[S.ORDERS])
+    if change == "lacks a column":
+        other = other.drop("sales_person_id")
+    else:
+        other = other.withColumn("sales_person_id", F.col("sales_person_id").cast("string"))
+    other.write.mode("append").parquet(f"{folder}/{S.ORDERS}.parquet")
+    with pytest.raises(Exception, match="CANNOT_MERGE_SCHEMA|sales_person_id are missing"):
+        read_table(spark, folder, S.ORDERS, strict=True)
+
+
 def test_profile_table_rerun_switches_version_with_same_rows(spark, sf001):
     root = tempfile.mkdtemp(prefix="salesloom-profile-")
     first = sorted(customer_profile_table(spark, sf001, root=root, name="profile_rerun").collect())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from salesloom import jobs
+from salesloom.plans.lifetime_value import customer_lifetime_value
 from salesloom.plans.models import next_order_value_model
 from salesloom.sources import schemas as S
 from salesloom.sources.tables import SalesTables
@@ -85,3 +86,41 @@ def test_later_orders_do_not_change_earlier_predictions(spark, sf0001):
     assert set(before) == set(after) and early & set(before)
     assert all(abs(before[i] - after[i]) <= 1e-6 * abs(before[i]) + 1e-6 for i in early & set(before))
     assert any(abs(before[i] - after[i]) > 1 for i in set(before) - early)
+
+
+def test_lifetime_value_beats_the_mean_and_ranks_the_best(spark, sf001):
+    rows = jobs.customer_lifetime_value(spark, sf001).collect()
+    values = sorted((r.expected_revenue for r in rows), reverse=True)
+    assert all(values[r.value_rank - 1] == r.expected_revenue for r in rows)
+    assert all(r.value_rank == 1 or values[r.value_rank - 2] > r.expected_revenue for r in rows)
+
+    _, earlier = duckdb_rows(
+        sf001,
+        INDIVIDUAL_ORDERS
+        + """, cut AS (SELECT max(order_date) - INTERVAL 365 DAY AS c FROM o)
+        SELECT customer_id,
+            coalesce(sum(total_due) FILTER (order_date > c - INTERVAL 365 DAY AND order_date <= c), 0),
+            coalesce(sum(total_due) FILTER (order_date > c), 0)
+        FROM o, cut GROUP BY customer_id HAVING min(order_date) <= any_value(c)""",
+    )
+    tested = {r.customer_id: r for r in rows if r.backtest_expected is not None}
+    assert {c: actual for c, _, actual in earlier} == {c: r.backtest_actual for c, r in tested.items()}
+    mean = float(sum(before for _, before, _ in earlier)) / len(earlier)
+    pairs = sorted(((r.backtest_expected, float(r.backtest_actual)) for r in tested.values()), reverse=True)
+    error = sum(abs(e - a) for e, a in pairs)
+    assert error <= 0.85 * sum(abs(mean - a) for _, a in pairs)
+    total = sum(a for _, a in pairs)
+    assert sum(a for _, a in pairs[: len(pairs) // 10]) >= 0.3 * total
+    assert 0.5 <= sum(e for e, _ in pairs) / total <= 2
+
+
+def test_lifetime_value_backtest_ignores_later_orders(spark, sf0001):
+    tables = SalesTables(spark, sf0001)
+    as_of = F.lit("2024-12-31").cast("timestamp_ntz")
+    late = F.col("order_date") > F.lit("2024-01-01").cast("timestamp_ntz")
+    changed = tables.orders.withColumn("total_due", F.when(late, F.lit(1).cast("decimal(19,4)")).otherwise(F.col("total_due")))
+
+    def backtest(source: SalesTables) -> dict:
+        return {r.customer_id: r.backtest_expected for r in customer_lifetime_value(source, as_of).collect()}
+
+    assert backtest(tables) == backtest(tables.with_frame(S.ORDERS, changed))
