@@ -85,10 +85,13 @@ def _stored(logs: np.ndarray) -> np.ndarray:
 
 
 class Trie:
-    """Training words of one shard, the words seen before each, and their smoothed terms."""
+    """Training words of one shard, the words seen before each, and their smoothed terms.
+
+    Every frequent word is held with its count in all shards, also where none of its occurrences is.
+    """
 
     def __init__(self, words: np.ndarray, before: np.ndarray, frequent: dict[int, int], total: int, strength: float) -> None:
-        kinds, counts = np.unique(words, return_counts=True)
+        kinds, counts = np.unique(np.concatenate((words, np.array(list(frequent), np.uint64))), return_counts=True)
         self.counts = np.array([frequent.get(w, c) for w, c in zip(kinds.tolist(), counts.tolist(), strict=True)], np.int64)
         self.words = EliasFano(kinds)
         self.unseen = np.log10(strength / total)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from salesloom.llm import language_model
 from salesloom.llm.language_model import EliasFano, bigram_scores
 from salesloom.llm.nearest import top_inner_products
 from salesloom.llm.toxicity import document_toxicity, maximal_segments, score_toxicity
@@ -44,6 +45,23 @@ def test_scores_match_counts(spark):
         assert row.score == pytest.approx(score, abs=0.001 * len(tokens))
 
 
+def test_scores_do_not_depend_on_the_number_of_shards(spark, monkeypatch):
+    rng = random.Random(8)
+    copied = [f"w{i}" for i in range(30)]
+    texts = [" ".join(copied)] * 60
+    for i in range(30):
+        texts.append(" ".join([*copied[:i], f"edit{rng.randrange(9)}", *copied[i:]]))
+    rows = [(i, t, i >= 60) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    whole = {r.doc_id: r for r in bigram_scores(docs).collect()}
+    monkeypatch.setattr(language_model, "SHARD_TEXT_BYTES", 1000)
+    for row in bigram_scores(docs).collect():
+        one = whole[row.doc_id]
+        assert (row.n_tokens, row.n_known) == (one.n_tokens, one.n_known)
+        assert row.n_known == 31
+        assert (row.base_score, row.score) == pytest.approx((one.base_score, one.score))
+
+
 def test_scores_without_texts_or_training(spark):
     schema = "doc_id long, text string, held_out boolean"
     assert bigram_scores(spark.createDataFrame([], schema)).count() == 0
