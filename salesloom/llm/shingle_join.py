@@ -243,7 +243,7 @@ def _links(percent: int):
         clusters, ids = table["cluster"].to_numpy(), table["set_id"].to_numpy()
         order = np.lexsort((ids, clusters))
         fresh = np.ones(len(ids), bool)
-        fresh[1:] = np.diff(ids[order]) != 0
+        fresh[1:] = (np.diff(ids[order]) != 0) | (np.diff(clusters[order]) != 0)
         order = order[fresh]
         shingles = table["shingles"]
         found, roots = [], []

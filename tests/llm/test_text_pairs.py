@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from salesloom.llm import shingle_join
 from salesloom.llm.embedding_groups import embedding_groups
@@ -81,3 +82,17 @@ def test_vectors_match_brute_force(spark):
     assert sum(found) >= 0.9 * sum(expected) > 0
     assert [got[i].n_links for i in (151, 900, 901, 902, 903, 904, 905)] == [0, 0, 0, 0, 0, 1, 1]
     assert got[905].component_id == 904 and not got[905].kept and got[904].kept
+
+
+def test_a_set_in_two_neighbouring_clusters_links_in_both():
+    sets = {1: np.arange(72), 5: np.arange(88), 9: np.arange(104)}
+    rows = [(1, 1), (1, 5), (1, 5), (2, 5), (2, 9)]
+    table = pa.table(
+        {
+            "cluster": [c for c, _ in rows],
+            "set_id": [s for _, s in rows],
+            "shingles": [sets[s].astype(np.uint64).tobytes() for _, s in rows],
+        }
+    )
+    found = shingle_join._links(80)(table).to_pylist()
+    assert found == [{"set_id": 5, "root": 1}, {"set_id": 9, "root": 5}]
