@@ -80,13 +80,18 @@ def _permuted(number: Column, size: Column, key: str, use: str) -> Column:
 
 
 def _digits_replaced(value: Column, key: str) -> Column:
-    """Permute the digits of a card or phone number as one number; a phone's country digit stays."""
+    """Permute the digits of a card or phone number as one number, or as two if over 19; a phone's country digit stays."""
     kept = F.when(value.startswith("+"), 1).otherwise(0)
     digits = F.regexp_replace(value, r"\D", "")
     tail = F.substr(digits, kept + 1)
-    size = F.rpad(F.lit("1"), F.length(tail) + 1, F.lit("0")).cast("decimal(20,0)")
-    moved = _permuted(tail.cast("decimal(19,0)"), size, key, "number").cast("decimal(19,0)").cast("string")
-    drawn = F.concat(F.substr(digits, F.lit(1), kept), F.lpad(moved, F.length(tail), F.lit("0")))
+
+    def moved(piece: Column) -> Column:
+        size = F.rpad(F.lit("1"), F.length(piece) + 1, F.lit("0")).cast("decimal(20,0)")
+        number = _permuted(piece.cast("decimal(19,0)"), size, key, "number").cast("decimal(19,0)").cast("string")
+        return F.lpad(number, F.length(piece), F.lit("0"))
+
+    pieces = F.regexp_extract_all(tail, F.lit(r"^\d{1,19}$|^\d{10}|\d+"), F.lit(0))
+    drawn = F.concat(F.substr(digits, F.lit(1), kept), F.array_join(F.transform(pieces, moved), ""))
     return F.aggregate(
         F.split(value, ""),
         F.struct(F.lit("").alias("out"), F.lit(1).alias("next")),
