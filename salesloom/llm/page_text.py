@@ -109,7 +109,10 @@ def _hidden(attributes: str) -> bool:
 
 
 class Page:
-    """Reads one page into its text."""
+    """Reads one page into its text.
+
+    As in browsers, text that is not white space ends an open head, and cell tags outside a table count for nothing.
+    """
 
     def __init__(self) -> None:
         self.stack = [Element("", [], False)]
@@ -167,6 +170,8 @@ class Page:
     def start(self, tag: str, attributes: str) -> None:
         if self.stack[-1].tag == "head" and tag not in IN_HEAD:
             self.close_last()
+        if tag in ("td", "th") and not self.open.get("table") and not self.open.get("tr"):
+            return
         if tag in ENDS:
             self.close(*ENDS[tag])
         if tag in ENDS_PARAGRAPH:
@@ -213,9 +218,12 @@ def visible_text(page: str | None) -> str | None:
         elif ended:
             tag = ended.lower()
             reader.close(frozenset((tag,)), frozenset() if tag in ("table", "body", "html") else frozenset(("table",)) - {tag})
-        elif not token[0].startswith(("<!", "<?")) and not reader.stack[-1].unseen:
+        elif not token[0].startswith(("<!", "<?")):
             text = token[0]
-            reader.stack[-1].parts.append(html.unescape(text) if "&" in text else text)
+            if reader.stack[-1].tag == "head" and text.strip():
+                reader.close_last()
+            if not reader.stack[-1].unseen:
+                reader.stack[-1].parts.append(html.unescape(text) if "&" in text else text)
     while len(reader.stack) > 1:
         reader.close_last()
     return laid_out(reader.stack[0].parts)
