@@ -29,8 +29,18 @@ from salesloom.session import work_dir
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
-PHONE = r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\d)"
-CARD = r"(?<![\p{L}\d])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{L}\d])"
+#: Phone numbers of three, three and four digits, and with a leading zero or 00.  They count only
+#: if grouped, since a run of digits without ``+`` may be any number.
+THREES = r"(?:1[ .-])?(?:\([2-9]\d\d\)[ -]?\d{3}[ .-]\d{4}|[2-9]\d\d(?:-\d{3}-|\.\d{3}\.| \d{3}[ -])\d{4})"
+ZERO = (
+    r"(?:\(0[1-9]\d{0,3}\)[ -]?|0[1-9]\d{1,3}[ /-]|0[1-9] )(?:\d{3,4}[ -]\d{3,4}|\d{3}[ -]\d\d[ -]\d\d|\d{6,8})"
+    r"|0[1-9]-\d{3,4}-\d{4}|0[1-9](?:[ .-]\d\d){4}|00[1-9]\d{0,2}[ -]\d{2,4}(?:[ -]?\d{2,4}){1,4}"
+)
+PHONE = (
+    r"(?:\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\d)"
+    rf"|(?<![\p{{L}}\d])(?<!\d[.,/-])(?:{THREES}|{ZERO})(?![\p{{L}}\d]|[.,/-]\d))"
+)
+CARD = r"(?<![\p{L}\d])(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\p{L}\d])"
 CREDENTIAL = r"(?<![\p{L}\d])(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z\d]{16,}(?![\p{L}\d])"
 #: Forms of address before a man's and before a woman's name.
 MALE = "Mr|Herr|Monsieur|Señor|Signor|Господин"
@@ -80,9 +90,13 @@ def _permuted(number: Column, size: Column, key: str, use: str) -> Column:
 
 
 def _digits_replaced(value: Column, key: str) -> Column:
-    """Permute the digits of a card or phone number as one number, or as two if over 19; a phone's country digit stays."""
-    kept = F.when(value.startswith("+"), 1).otherwise(0)
+    """Permute the digits of a card or phone number as one number, or as two if over 19.
+
+    A phone's country digit stays, or its leading zeros or 1 and the digit after them, which tell its format.
+    """
     digits = F.regexp_replace(value, r"\D", "")
+    national = F.length(F.regexp_extract(digits, r"^(?:00\d|0[1-9]|1[2-9]|\d)", 0))
+    kept = F.when(value.startswith("+"), 1).when(value.rlike(f"^(?:{CARD})$"), 0).otherwise(national)
     tail = F.substr(digits, kept + 1)
 
     def moved(piece: Column) -> Column:
