@@ -23,10 +23,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = shingle_components(docs)
-    copies = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group: that with the smallest id, or one without an id if none has any.
+
+    Rows are told apart by a hash of all their columns, not by id, so of several texts with
+    one id, or without, each is judged by itself.  Of rows equal in all columns one stays.
+    Rows without words are in no group and all stay.
+    """
+    work_dir(spark)
+    keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    groups = (
+        shingle_components(keyed.select(F.col("_row").alias("doc_id"), "text"))
+        .groupBy(F.col("doc_id").alias("_row"))
+        .agg(F.min("component_id").alias("component"), F.count_if(F.col("n_shingles") > 0).alias("copies"))
+    )
+    ids = keyed.groupBy("_row").agg(F.min("doc_id").alias("id"))
+    rows = groups.join(ids, "_row").checkpoint()
+    first = rows.groupBy("component").agg(F.min_by("_row", F.struct(F.col("id").isNull(), "id", "_row")).alias("first"))
+    others = rows.join(first, "component").filter(F.col("_row") != F.col("first")).select("_row")
+    repeated = rows.filter("copies > 1").join(others, "_row", "left_anti").select("_row")
+    once = keyed.join(others.unionByName(repeated), "_row", "left_anti")
+    return once.unionByName(keyed.join(repeated, "_row", "left_semi").distinct()).select(docs.columns)
 
 
 def replace_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -43,5 +43,18 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(texts)
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rng = random.Random(12)
+    a, b, c, d, e = (" ".join(rng.choices([f"word{i}" for i in range(400)], k=80)) for _ in range(5))
+    rows = [(1, a), (1, a), (2, a + " end"), (2, b), (None, c), (None, c), (None, c + " end"), (None, d), (None, e), (7, e)]
+    rows += [(3, ""), (3, ""), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", None, 0) for i, t in rows], DOCUMENTS)
+    left = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    kept_c = [row for row in left if row[1] in (c, c + " end")]
+    assert len(kept_c) == 1
+    left.remove(kept_c[0])
+    assert sorted(left, key=str) == sorted([(1, a), (2, b), (None, d), (7, e), (3, ""), (3, ""), (None, None)], key=str)
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_of(spark, tmp_path, [], [])).count() == 0
