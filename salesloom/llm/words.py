@@ -1,7 +1,7 @@
 """Words of whole Arrow columns of texts, as 64-bit hashes, without a Python loop over words.
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form
-feed and carriage return, with A-Z read as a-z.
+feed and carriage return; A-Z are read as a-z unless the caller wants words unchanged.
 """
 
 from __future__ import annotations
@@ -55,12 +55,25 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return whole[ends[0] : ends[-1]], ends - ends[0]
 
 
-def word_blocks(texts: pa.Array | pa.ChunkedArray, stem: int = 0) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(batch: pa.RecordBatch, rows: int, size: int = BLOCK_BYTES * 4) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of up to ``rows`` rows and ``size`` bytes of ``text``; a longer text is a slice of its own."""
+    _, ends = text_bytes(batch["text"])
+    first = 0
+    while first < batch.num_rows:
+        last = int(np.searchsorted(ends, ends[first] + size, "right")) - 1
+        last = min(max(last, first + 1), first + rows, batch.num_rows)
+        yield batch.slice(first, last - first)
+        first = last
+
+
+def word_blocks(
+    texts: pa.Array | pa.ChunkedArray, stem: int = 0, fold: bool = True
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``(first, hashes, bounds)`` for block after block of a column's texts.
 
     The words of text ``first + i`` are ``hashes[bounds[i]:bounds[i + 1]]``.  With
     ``stem``, ``hashes`` has a second row with the hash of each word's first
-    ``stem`` bytes, and the words are along its columns.
+    ``stem`` bytes, and the words are along its columns.  ``fold`` reads A-Z as a-z.
     """
     data, ends = text_bytes(texts)
     first = 0
@@ -69,11 +82,11 @@ def word_blocks(texts: pa.Array | pa.ChunkedArray, stem: int = 0) -> Iterator[tu
         last = min(max(last, first + 1), len(ends) - 1)
         block = data[ends[first] : ends[last]]
         cuts = ends[first : last + 1] - ends[first]
-        yield (first, *_hash_words(block, cuts, stem))
+        yield (first, *_hash_words(block, cuts, stem, fold))
         first = last
 
 
-def _hash_words(block: np.ndarray, cuts: np.ndarray, stem: int) -> tuple[np.ndarray, np.ndarray]:
+def _hash_words(block: np.ndarray, cuts: np.ndarray, stem: int, fold: bool) -> tuple[np.ndarray, np.ndarray]:
     if not len(block):
         return np.zeros((2, 0) if stem else 0, np.uint64), np.zeros(len(cuts), np.int64)
     inside = ~((block == 32) | ((block >= 9) & (block <= 13)))
@@ -86,7 +99,7 @@ def _hash_words(block: np.ndarray, cuts: np.ndarray, stem: int) -> tuple[np.ndar
     stops[:-1] |= ~inside[1:]
     stops = np.flatnonzero(inside & stops)
     powers, inverse = _powers(len(block))
-    lower = block + (((block >= 65) & (block <= 90)).astype(np.uint8) << 5)
+    lower = block + (((block >= 65) & (block <= 90)).astype(np.uint8) << 5) if fold else block
     sums = np.cumsum((lower.astype(np.uint64) + np.uint64(1)) * powers[: len(block)])
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
 
