@@ -27,7 +27,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(n: int) -> list[np.ndarray]:
+def powers(n: int) -> list[np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2**64."""
     if not _POWERS or len(_POWERS[0]) < n:
         size = max(n, BLOCK_BYTES * 5 // 4)
@@ -98,13 +98,13 @@ def _hash_words(block: np.ndarray, cuts: np.ndarray, stem: int, fold: bool) -> t
     stops = edge[1:].copy()
     stops[:-1] |= ~inside[1:]
     stops = np.flatnonzero(inside & stops)
-    powers, inverse = _powers(len(block))
+    up, down = powers(len(block))
     lower = block + (((block >= 65) & (block <= 90)).astype(np.uint8) << 5) if fold else block
-    sums = np.cumsum((lower.astype(np.uint64) + np.uint64(1)) * powers[: len(block)])
+    sums = np.cumsum((lower.astype(np.uint64) + np.uint64(1)) * up[: len(block)])
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
 
     def span(last: np.ndarray) -> np.ndarray:
-        return mix((sums[last] - before) * inverse[starts] + (last - starts + 1).astype(np.uint64) * np.uint64(_BASE))
+        return mix((sums[last] - before) * down[starts] + (last - starts + 1).astype(np.uint64) * np.uint64(_BASE))
 
     hashes = np.stack((span(stops), span(np.minimum(stops, starts + stem - 1)))) if stem else span(stops)
     return hashes, np.searchsorted(starts, cuts)
