@@ -5,8 +5,8 @@ groups of bounded size, and each group packs its own by best-fit decreasing.
 Dual-feasible functions give a lower bound on the sequences a group needs; a group
 that meets it is certified.  Groups with gaps then exchange: the pieces of their
 unfilled sequences, and of the emptiest sequence of a certified group, are dealt
-out anew into fewer groups and packed again, until one group is left or all
-sequences together meet the bound of the whole table.
+out anew and packed again, until all sequences together meet the bound of the whole
+table, one group held all that was left, or an exchange saves next to nothing.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.llm.bpe import BATCH_TEXTS, Encoder, read_tokenizer
+from salesloom.llm.words import text_slices
 from salesloom.session import work_dir
 
 SEQUENCE_TOKENS = 4096
@@ -26,6 +27,9 @@ END_OF_TEXT = 1
 #: Pieces that one group packs on average.
 GROUP_PIECES = 100_000
 
+#: An exchange that saves less than this share of its sequences is the last.
+LEAST_SAVED = 0.001
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = f"{PIECES}, sequence_id long, offset long, open boolean"
 
@@ -33,9 +37,11 @@ PLACED = f"{PIECES}, sequence_id long, offset long, open boolean"
 def lower_bound(counts: np.ndarray) -> int:
     """Fewest sequences for ``counts[n]`` pieces of each length ``n`` up to the capacity ``len(counts) - 1``.
 
-    For each threshold, pieces longer than the capacity less the threshold fill a
-    sequence, other pieces above half need one each, and what pieces down to the
-    threshold do not fit beside those needs more.
+    The highest of two families of bounds.  For each threshold, pieces longer than the
+    capacity less the threshold fill a sequence, other pieces above half need one each,
+    and what pieces down to the threshold do not fit beside those needs more.  For each
+    ``k``, a piece longer than ``j`` parts of ``k + 1`` takes at least ``j`` parts of ``k``,
+    so pieces from a third to half of a sequence count as half of one.
     """
     capacity = len(counts) - 1
     sizes = np.arange(capacity + 1)
@@ -48,7 +54,12 @@ def lower_bound(counts: np.ndarray) -> int:
     paired = number[capacity - small + 1] - number[half + 1]
     rest = tokens[half + 1] - tokens[small]
     extra = rest - (paired * capacity - beside)
-    return int(alone + max(0, (-(-extra // capacity)).max()))
+    best = int(alone + max(0, (-(-extra // capacity)).max()))
+    for k in range(1, 33):
+        parts, even = np.divmod((k + 1) * sizes, capacity)
+        weight = int((counts * np.where(even == 0, k * sizes, parts * capacity)).sum())
+        best = max(best, -(-weight // (k * capacity)))
+    return best
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,8 +95,7 @@ def text_pieces(docs: DataFrame, capacity: int, tokenizer: str | None) -> DataFr
     def cut(batches):
         encoder = Encoder(told.value)
         for whole in batches:
-            for at in range(0, whole.num_rows, 20 * BATCH_TEXTS):
-                batch = whole.slice(at, 20 * BATCH_TEXTS)
+            for batch in text_slices(whole, BATCH_TEXTS):
                 ids, bounds = encoder.encode(batch["text"].to_pylist())
                 rows = []
                 for doc_id, a, b in zip(batch["doc_id"].to_pylist(), bounds.tolist(), bounds[1:].tolist(), strict=False):
@@ -140,7 +150,7 @@ def pack_texts(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer: str
         counts[length] = count
     bound, left = lower_bound(counts), int(counts.sum())
     groups, round_number, settled = left // GROUP_PIECES + 1, 0, []
-    final = 0
+    final, exchanged = 0, None
     while True:
         placed = _pack(pieces, groups, round_number, capacity).checkpoint()
         if groups == 1:
@@ -149,13 +159,13 @@ def pack_texts(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer: str
         used, closed, left = placed.agg(
             F.count_if(F.col("offset") == 0), F.count_if((F.col("offset") == 0) & ~F.col("open")), F.count_if("open")
         ).first()
-        if final + used <= bound:
+        if final + used <= bound or (exchanged and used > exchanged * (1 - LEAST_SAVED)):
             settled.append(placed)
             break
-        final += closed
+        final, exchanged = final + closed, used - closed
         settled.append(placed.filter(~F.col("open")))
         pieces = placed.filter("open").drop("sequence_id", "offset", "open")
-        groups, round_number = min(groups // 2, left // GROUP_PIECES + 1), round_number + 1
+        groups, round_number = left // GROUP_PIECES + 1, round_number + 1
     packed = settled[0]
     for more in settled[1:]:
         packed = packed.unionByName(more)
