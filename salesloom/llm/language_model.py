@@ -5,38 +5,42 @@ The model is a hierarchical Dirichlet smoothing of counts:
     p(w)     = (c(w) + 1) / (N + V + 1)
     p(w | v) = (c(v w) + strength * p(w)) / (c(v) + strength)
 
-The numerator depends on counts that end in ``w`` and the denominator on the
-count of ``v`` alone, so the log-probability of a text is a sum of terms that can
-each be looked up where that one word's counts are.  Word occurrences are packed
-and dealt out by word; each shard builds its part of the n-gram trie, answers for
-its occurrences, and returns partial sums per document.  No task holds the whole
-vocabulary, and no count is pruned.
-
-In the trie, a level is one increasing sequence in Elias-Fano form.  Its entries
-are ``(position of the parent in the level above, code of the next word back)``,
-so a lookup is a successor search among the children of one parent.
+Texts are packed into rows of bounded size.  Each row asks the shards once for each
+distinct word it holds, then once for each distinct pair, and sends along how often
+it saw them in training texts.  So a word or pair that fills the corpus costs no more
+than one entry for each row.  A shard takes whole contexts; a context with more
+tokens than a shard should take is split by the word that follows.
+
+A shard keeps its pairs in an n-gram trie: one increasing sequence of contexts and one
+of ``(position of the context, code of the next word)``, both in Elias-Fano form, and
+the smoothed share ``c(v w) / (c(v) + strength)`` of each pair in 16 bits; what ``p(w)``
+adds to it is known where the text is.  A pair is found by a successor search among the
+children of its context, on the compact form.  No count is pruned.
 """
 
 from __future__ import annotations
 
 import mmap
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.llm.blocks import packed_texts, unpacked_texts
 from salesloom.llm.words import mix, runs, word_blocks
 from salesloom.session import work_dir
 
-#: Bytes of text whose words one shard takes on average.
-SHARD_TEXT_BYTES = 20 << 20
-#: Words with at least one in this many of all tokens are dealt out by word pair; so many exist at most.
-FREQUENT = 1000
+#: Text packed into one row, and text whose words one shard takes on average.
+ROW_BYTES, SHARD_BYTES = 8 << 20, 20 << 20
+#: A context with more tokens is split; so the list of these contexts has one entry for as many tokens at most.
+SHARD_TOKENS = 1 << 22
 
 END, START = np.uint64(1), np.uint64(2)
-#: Log-probabilities are stored as multiples of this step, in 16 bits.
+#: Shares are stored as logarithms, in multiples of this step and 16 bits; the highest value says that a pair is unknown.
 STEP = 1 / 2048
+UNKNOWN = 65535
 
 
 def _mapped(values: np.ndarray) -> np.ndarray:
@@ -48,8 +52,15 @@ def _mapped(values: np.ndarray) -> np.ndarray:
     return area.reshape(values.shape)
 
 
+def _stored(shares: np.ndarray) -> np.ndarray:
+    return np.clip(np.rint(-np.log10(shares) / STEP), 0, UNKNOWN - 1).astype(np.uint16)
+
+
 class EliasFano:
-    """An increasing sequence of 64-bit numbers: whole low bytes, and the rest as gaps in a bit vector."""
+    """An increasing sequence of 64-bit numbers: whole low bytes, and the rest as gaps in a bit vector.
+
+    In the bit vector each number is a one, after as many zeros as its high part says.
+    """
 
     def __init__(self, values: np.ndarray) -> None:
         self.size = len(values)
@@ -58,254 +69,287 @@ class EliasFano:
         low = np.ascontiguousarray(values.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, : self.low_bytes]
         self.low = _mapped(np.ascontiguousarray(low))
         high = (values >> np.uint64(8 * self.low_bytes)).astype(np.int64)
-        bits = np.zeros(int(high[-1]) + self.size if self.size else 0, np.uint8)
+        self.highest = int(high[-1]) if self.size else -1
+        bits = np.zeros(-(-(self.highest + self.size + 1) // 64) * 64, np.uint8)
         bits[high + np.arange(self.size)] = 1
-        self.gaps = _mapped(np.packbits(bits))
-
-    def values(self) -> np.ndarray:
-        full = np.zeros((self.size, 8), np.uint8)
-        full[:, : self.low_bytes] = self.low
-        high = np.flatnonzero(np.unpackbits(self.gaps))[: self.size] - np.arange(self.size)
-        return full.view("<u8").ravel() + (high.astype(np.uint64) << np.uint64(8 * self.low_bytes))
+        self.gaps = _mapped(np.packbits(bits, bitorder="little").view("<u8"))
+        ones = np.cumsum(np.bitwise_count(self.gaps), dtype=np.int64)
+        self.zeros = _mapped(64 * np.arange(1, len(ones) + 1) - ones)
+
+    def _below(self, high: np.ndarray) -> np.ndarray:
+        """How many numbers have a high part below each of ``high``: the ones before that many zeros."""
+        word = np.minimum(np.searchsorted(self.zeros, high), len(self.zeros) - 1)
+        left = high - np.where(word > 0, self.zeros[word - 1], 0)
+        free, at = ~self.gaps[word], np.zeros(len(high), np.int64)
+        for step in (32, 16, 8, 4, 2, 1):
+            part = (free >> at.astype(np.uint64)) & np.uint64((1 << step) - 1)
+            held = np.bitwise_count(part).astype(np.int64)
+            skip = held < left
+            left -= np.where(skip, held, 0)
+            at += np.where(skip, step, 0)
+        return np.where(high > 0, 64 * word + at + 1 - high, 0)
+
+    def _low(self, at: np.ndarray) -> np.ndarray:
+        full = np.zeros((len(at), 8), np.uint8)
+        full[:, : self.low_bytes] = self.low[at]
+        return full.view("<u8").ravel()
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
-        """Position of each wanted number, or -1; the successor of a number that is present is itself."""
+        """Position of each wanted number, or -1: a binary search for its successor among those with its high part."""
         if not self.size:
             return np.full(len(wanted), -1)
-        order = np.argsort(wanted)
-        held = self.values()
-        at = np.minimum(np.searchsorted(held, wanted[order]), self.size - 1)
-        found = np.empty(len(wanted), np.int64)
-        found[order] = np.where(held[at] == wanted[order], at, -1)
-        return found
-
-
-def _stored(logs: np.ndarray) -> np.ndarray:
-    return _mapped(np.clip(np.rint(logs / STEP), -32768, 32767).astype(np.int16))
+        high = (wanted >> np.uint64(8 * self.low_bytes)).astype(np.int64)
+        low = wanted & np.uint64((1 << 8 * self.low_bytes) - 1)
+        inside = high <= self.highest
+        high = np.where(inside, high, 0)
+        first = self._below(high)
+        last = np.where(high < self.highest, self._below(np.minimum(high + 1, self.highest)), self.size)
+        end = last
+        for _ in range(int((last - first).max(initial=0)).bit_length()):
+            middle = (first + last) // 2
+            less = (first < last) & (self._low(np.minimum(middle, self.size - 1)) < low)
+            first, last = np.where(less, middle + 1, first), np.where(less, last, middle)
+        found = inside & (first < end) & (self._low(np.minimum(first, self.size - 1)) == low)
+        return np.where(found, first, -1)
 
 
 class Trie:
-    """Training words of one shard, the words seen before each, and their smoothed terms.
+    """The training pairs of one shard, with their smoothed shares ``c(v w) / (c(v) + strength)``.
 
-    Every frequent word is held with its count in all shards, also where none of its occurrences is.
+    Pairs may be repeated; their counts are added up.  ``split`` has the count of each
+    context of which other shards hold a part.
     """
 
-    def __init__(self, words: np.ndarray, before: np.ndarray, frequent: dict[int, int], total: int, strength: float) -> None:
-        kinds, counts = np.unique(np.concatenate((words, np.array(list(frequent), np.uint64))), return_counts=True)
-        self.counts = np.array([frequent.get(w, c) for w, c in zip(kinds.tolist(), counts.tolist(), strict=True)], np.int64)
-        self.words = EliasFano(kinds)
-        self.unseen = np.log10(strength / total)
-        share = strength * (self.counts + 1) / total
-        self.alone = _stored(np.log10(share))
-        self.context = _stored(-np.log10(self.counts + strength))
-        at = self.words.find(words)
-        pairs, counts = np.unique(_child(at, before), return_counts=True)
+    def __init__(self, contexts, codes, counts, split: dict[int, int], strength: float) -> None:
+        known, parent = np.unique(contexts, return_inverse=True)
+        self.contexts = EliasFano(known)
+        sizes = np.bincount(parent, counts, len(known))
+        for at in np.flatnonzero(np.isin(known, np.array(list(split), np.uint64))).tolist():
+            sizes[at] = split[int(known[at])]
+        pairs, same = np.unique(_child(parent, codes), return_inverse=True)
         self.pairs = EliasFano(pairs)
-        self.joint = _stored(np.log10(counts + share[(pairs >> np.uint64(32)).astype(np.int64)]))
-
-    def look_up(self, words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per occurrence: its count, the numerator's logarithm, and that of one over its denominator as a context."""
-        at = self.words.find(words)
-        known = at >= 0
-        counts, numerator = np.zeros(len(words), np.int64), np.full(len(words), self.unseen)
-        context = np.full(len(words), np.nan)
-        pair = np.full(len(words), -1)
-        pair[known] = self.pairs.find(_child(at[known], before[known]))
-        counts[known] = self.counts[at[known]]
-        numerator[known] = self.alone[at[known]] * STEP
-        context[known] = self.context[at[known]] * STEP
-        numerator[pair >= 0] = self.joint[pair[pair >= 0]] * STEP
-        return counts, numerator, context
+        sizes = sizes[(pairs >> np.uint64(32)).astype(np.int64)]
+        self.shares = _mapped(_stored(np.bincount(same, counts, len(pairs)) / (sizes + strength)))
+
+    def look_up(self, contexts: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The stored share of each pair; ``contexts[i]`` has the next ``lengths[i]`` of ``codes``."""
+        parent = np.repeat(self.contexts.find(contexts), lengths)
+        known = np.flatnonzero(parent >= 0)
+        found = np.full(len(codes), UNKNOWN, np.uint16)
+        at = self.pairs.find(_child(parent[known], codes[known]))
+        found[known[at >= 0]] = self.shares[at[at >= 0]]
+        return found
 
 
 def _child(parent: np.ndarray, code: np.ndarray) -> np.ndarray:
     return (parent.astype(np.uint64) << np.uint64(32)) | code.astype(np.uint64)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens of a batch, the 32-bit code of the token before each, and the index of each one's text."""
-    words, before, owner = [], [], []
-    for first, hashes, bounds in word_blocks(texts):
-        ends = bounds[1:]
-        tokens = np.insert(np.maximum(hashes, np.uint64(3)), ends, END)
-        starts = bounds[:-1] + np.arange(len(ends))
-        previous = np.empty_like(tokens)
-        previous[1:] = tokens[:-1]
-        previous[starts] = START
-        words.append(tokens)
-        before.append((mix(previous) >> np.uint64(32)).astype(np.uint32))
-        owner.append(np.repeat(np.arange(first, first + len(ends)), np.diff(bounds) + 1))
-    if not words:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.int64)
-    return np.concatenate(words), np.concatenate(before), np.concatenate(owner)
-
-
-def _rows(shard: np.ndarray, pack) -> tuple[list[int], list[list]]:
-    """For each shard present, its number and what ``pack`` makes of its positions."""
-    order = np.argsort(shard, kind="stable")
-    cuts = runs(shard[order])
-    parts = [order[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
-    return [int(shard[p[0]]) for p in parts], [pack(p) for p in parts]
-
-
-def _totals(docs: DataFrame, shards: int) -> tuple[int, int, int, dict[int, int]]:
-    """Training tokens, distinct training tokens, training texts, and the count of each frequent token."""
-
-    def count(batches):
-        for batch in batches:
-            words, _, _ = _tokens(batch["text"])
-            words, counts = np.unique(words, return_counts=True)
-            shard, packed = _rows(
-                (words % np.uint64(shards)).astype(np.int64),
-                lambda p: (words[p].tobytes(), counts[p].astype(np.int32).tobytes()),
-            )
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(shard, pa.int32()), *(pa.array([r[i] for r in packed], pa.binary()) for i in (0, 1))],
-                ["shard", "words", "counts"],
+class Tokens:
+    """The tokens of a packed row: words and one end per text, as positions in the row's distinct words."""
+
+    def __init__(self, texts: bytes, shards: int) -> None:
+        self.table, self.shards = unpacked_texts(texts), shards
+        words, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for _, hashes, bounds in word_blocks(self.table["text"]):
+            words.append(np.insert(np.maximum(hashes, np.uint64(3)), bounds[1:], END))
+            sizes.append(np.diff(bounds) + 1)
+        self.sizes = np.concatenate(sizes)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.words, self.index = np.unique(np.concatenate(words), return_inverse=True)
+        self.learn = np.repeat(~self.table["held_out"].to_numpy(), self.sizes)
+        self.word_shard = (self.words % np.uint64(shards)).astype(np.int64)
+        self.word_order = np.argsort(self.word_shard, kind="stable")
+
+    def word_counts(self) -> np.ndarray:
+        """How often each distinct word occurs in training texts of the row."""
+        return np.bincount(self.index[self.learn], minlength=len(self.words))
+
+    def deal_pairs(self, split: dict[int, int], most: int) -> None:
+        """Make the distinct pairs and give each to a shard: that of its context, or one of several if the context is split."""
+        before = np.empty_like(self.index)
+        before[1:] = self.index[:-1]
+        before[self.starts] = len(self.words)
+        names = np.append(self.words, START)
+        pairs, self.pair = np.unique(before * len(names) + self.index, return_inverse=True)
+        self.context, self.word = pairs // len(names), pairs % len(names)
+        parts = np.ones(len(names), np.uint64)
+        for at in np.flatnonzero(np.isin(names, np.array(list(split), np.uint64))).tolist():
+            parts[at] = split[int(names[at])] // most + 1
+        part = mix(self.words[self.word]) % parts[self.context]
+        self.pair_shard = (mix(names[self.context] + part) % np.uint64(self.shards)).astype(np.int64)
+        self.pair_order = np.argsort(self.pair_shard, kind="stable")
+
+
+def _packed(values: np.ndarray, kind: type) -> bytes:
+    return pa.compress(np.ascontiguousarray(values, kind).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(values: bytes, kind: type, count: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(values, count * np.dtype(kind).itemsize, "zstd"), kind)
+
+
+def _per_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _answer(row: dict, name: str, kind: type) -> np.ndarray:
+    """What the shards answered to a packed row, in their order."""
+    lists = sorted(row[name] or [], key=lambda a: a["shard"])
+    return np.concatenate([np.zeros(0, kind), *(_unpacked(a["found"], kind, a["asked"]) for a in lists)])
+
+
+def _with_answers(rows: DataFrame, answers: DataFrame, name: str) -> DataFrame:
+    lists = answers.groupBy("part").agg(F.collect_list(F.struct("shard", "asked", "found")).alias(name))
+    return rows.join(lists, "part", "left")
+
+
+def _count_words(rows: DataFrame, shards: int, most: int) -> DataFrame:
+    """Per packed row and shard the training counts of the row's words.
+
+    ``tokens`` and ``kinds`` add up to those of all words, and ``often`` has the words with over ``most`` tokens.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _per_row(batches):
+            tokens = Tokens(row["texts"], shards)
+            order, counts = tokens.word_order, tokens.word_counts()
+            cuts = runs(tokens.word_shard[order])
+            lists = [order[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "part": [row["part"]] * len(lists),
+                    "shard": [int(tokens.word_shard[at[0]]) for at in lists],
+                    "asked": [len(at) for at in lists],
+                    "words": [tokens.words[at].tobytes() for at in lists],
+                    "counts": [_packed(counts[at], np.int64) for at in lists],
+                },
+                pa.schema([("part", pa.int64()), ("shard", pa.int64()), ("asked", pa.int64()), ("words", pa.binary()), ("counts", pa.binary())]),
             )
 
-    def merge(table: pa.Table) -> pa.Table:
-        words = np.frombuffer(b"".join(table["words"].to_pylist()), np.uint64)
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32).astype(np.int64)
-        order = np.argsort(words)
-        cuts = runs(words[order])[:-1]
-        kinds, sums = words[order][cuts], np.add.reduceat(counts[order], cuts)
-        shown = (sums * FREQUENT >= sums.sum()) | (kinds == END)
+    def answer(table: pa.Table) -> pa.Table:
+        asked = table["asked"].to_pylist()
+        words = np.concatenate([np.frombuffer(w, np.uint64) for w in table["words"].to_pylist()])
+        counts = [_unpacked(c, np.int64, n) for c, n in zip(table["counts"].to_pylist(), asked, strict=True)]
+        words, same = np.unique(words, return_inverse=True)
+        sums = np.bincount(same, np.concatenate(counts)).astype(np.int64)
+        ends = np.cumsum(asked)
+        once = [1, *[0] * (len(asked) - 1)]
+        often = [{"word": w, "count": c} for w, c in zip(words[sums > most].view(np.int64).tolist(), sums[sums > most].tolist(), strict=True)]
         return pa.table(
             {
-                "word": pa.array([*kinds[shown].view(np.int64), None], pa.int64()),
-                "tokens": pa.array([*sums[shown], sums.sum()], pa.int64()),
-                "kinds": pa.array([*[0] * int(shown.sum()), len(kinds)], pa.int64()),
+                "part": table["part"], "shard": table["shard"], "asked": table["asked"],
+                "found": pa.array([_packed(sums[same[e - n : e]], np.int64) for e, n in zip(ends, asked, strict=True)], pa.binary()),
+                "tokens": pa.array([int(sums.sum()) * x for x in once], pa.int64()),
+                "kinds": pa.array([int((sums > 0).sum()) * x for x in once], pa.int64()),
+                "often": pa.array([often * x for x in once], pa.list_(pa.struct([("word", pa.int64()), ("count", pa.int64())]))),
             }
         )
 
-    found = (
-        docs.filter(~F.col("held_out"))
-        .select("text")
-        .mapInArrow(count, "shard int, words binary, counts binary")
-        .groupBy("shard")
-        .applyInArrow(merge, "word long, tokens long, kinds long")
-        .checkpoint()
-    )
-    tokens, kinds = found.filter("word is null").agg(F.sum("tokens"), F.sum("kinds")).first()
-    tokens, kinds = tokens or 0, kinds or 0
-    frequent = found.filter((F.col("word") == int(END)) | (F.col("tokens") * FREQUENT >= tokens)).select("word", "tokens")
-    counts = {w % (1 << 64): n for w, n in frequent.collect() if w is not None}
-    return tokens, kinds, counts.get(int(END), 0), counts
+    lists = rows.mapInArrow(ask, "part long, shard long, asked long, words binary, counts binary")
+    kind = "part long, shard long, asked long, found binary, tokens long, kinds long, often array<struct<word: long, count: long>>"
+    return lists.groupBy("shard").applyInArrow(answer, kind).checkpoint()
+
+
+def _score_pairs(rows: DataFrame, shards: int, split: dict[int, int], most: int, strength: float) -> DataFrame:
+    """Per packed row and shard the stored shares of the row's pairs."""
+    lists = ("contexts", "lengths", "codes", "counts")
+    kinds = (np.uint64, np.int32, np.uint32, np.int32)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _per_row(batches):
+            tokens = Tokens(row["texts"], shards)
+            tokens.deal_pairs(split, most)
+            names = np.append(tokens.words, START)
+            codes = (mix(tokens.words) >> np.uint64(32)).astype(np.uint32)
+            counts = np.bincount(tokens.pair[tokens.learn], minlength=len(tokens.word))
+            cuts = runs(tokens.pair_shard[tokens.pair_order])
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                at = tokens.pair_order[a:b]
+                starts = runs(tokens.context[at])
+                context, word = tokens.context[at[starts[:-1]]], tokens.word[at]
+                columns = (names[context], np.diff(starts), codes[word], counts[at])
+                held = {"part": [row["part"]], "shard": [int(tokens.pair_shard[at[0]])], "asked": [len(at)], "held": [len(context)]}
+                packed = {n: [_packed(c, k)] for n, c, k in zip(lists, columns, kinds, strict=True)}
+                yield pa.RecordBatch.from_pydict(held | packed)
+
+    def answer(table: pa.Table) -> pa.Table:
+        rows = table.num_rows
+
+        def column(i: int, name: str, kind: type) -> np.ndarray:
+            count = table["held" if name in ("contexts", "lengths") else "asked"][i].as_py()
+            return _unpacked(table[name][i].as_py(), kind, count)
+
+        parts = []
+        for i in range(rows):
+            contexts, lengths, codes, counts = (column(i, n, k) for n, k in zip(lists, kinds, strict=True))
+            seen = counts > 0
+            parts.append((np.repeat(contexts, lengths)[seen], codes[seen], counts[seen]))
+        trie = Trie(*(np.concatenate(p) for p in zip(*parts, strict=True)), split, strength)
+        del parts
+        found = [trie.look_up(*(column(i, n, k) for n, k in zip(lists[:3], kinds, strict=False))) for i in range(rows)]
+        return table.select(["part", "shard", "asked"]).append_column("found", pa.array([_packed(f, np.uint16) for f in found], pa.binary()))
+
+    binary = ", ".join(f"{name} binary" for name in lists)
+    dealt = rows.mapInArrow(ask, f"part long, shard long, asked long, held long, {binary}")
+    return dealt.groupBy("shard").applyInArrow(answer, "part long, shard long, asked long, found binary").checkpoint()
 
 
 def bigram_scores(docs: DataFrame, strength: float = 100.0) -> DataFrame:
     """Base-10 log-probability of every text under a model learned from those not held out.
 
-    ``docs`` has ``doc_id`` (long), ``text`` and ``held_out`` (boolean); other
-    columns are ignored.  Returns ``doc_id, held_out, n_tokens, n_known,
-    train_tokens, base_score, score``, where ``n_tokens`` counts the words and one
-    end token, ``n_known`` those seen in training, and ``base_score`` is the
-    add-one unigram score.  A null text is empty and scores its end token.  Rows
-    that share a ``doc_id`` are parts of one document and are returned as one row.
+    ``docs`` has ``doc_id`` (long), ``text`` and ``held_out`` (boolean; null: false); other
+    columns are ignored.  Returns one row for each row of ``docs``, repeated ids and rows
+    without one too: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
+    score``, where ``n_tokens`` counts the words and one end token, ``n_known`` those seen
+    in training, and ``base_score`` is the add-one unigram score.  A null text is empty
+    and scores its end token.
     """
     work_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    shards = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_TEXT_BYTES + 1
-    total, kinds, train_texts, frequent = _totals(docs, shards)
+    shards = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES + 1
+    most = SHARD_TOKENS
+    rows = packed_texts(docs, ROW_BYTES)
+    counted = _count_words(rows, shards, most)
+    total, kinds = (n or 0 for n in counted.agg(F.sum("tokens"), F.sum("kinds")).first())
     space = total + kinds + 1
-    often = np.array(sorted(frequent), np.uint64)
-    first_code = np.uint32(int(mix(np.array([START]))[0]) >> 32)
-
-    def deal(batches):
-        for batch in batches:
-            words, before, owner = _tokens(batch["text"])
-            ids = batch["doc_id"].fill_null(-(1 << 63)).to_numpy(zero_copy_only=False)
-            held = batch["held_out"].to_numpy(zero_copy_only=False)
-            shard = words % np.uint64(shards)
-            if len(often):
-                hot = often[np.minimum(np.searchsorted(often, words), len(often) - 1)] == words
-                shard[hot] = mix(words[hot] + before[hot]) % np.uint64(shards)
-            name = int(mix(ids.astype(np.uint64)).sum(dtype=np.uint64).view(np.int64))
-
-            def pack(p, words=words, before=before, owner=owner, ids=ids, held=held):
-                kinds, index = np.unique(words[p], return_inverse=True)
-                cuts = runs(owner[p])
-                texts = owner[p][cuts[:-1]]
-                small = np.uint16 if len(kinds) <= 1 << 16 else np.uint32
-                return (
-                    kinds.tobytes(), index.astype(small).tobytes(), before[p].tobytes(),
-                    ids[texts].tobytes(), np.diff(cuts).astype(np.int32).tobytes(), held[texts].tobytes(),
-                )
-
-            shard, packed = _rows(shard.astype(np.int64), pack)
+    often = counted.select(F.explode("often").alias("often")).select("often.word", "often.count").collect()
+    split = {word % (1 << 64): count for word, count in often}
+    if int(END) in split:
+        split[int(START)] = split[int(END)]
+    shares = _score_pairs(rows, shards, split, most, strength)
+    rows = _with_answers(_with_answers(rows, counted, "words"), shares, "pairs")
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _per_row(batches):
+            tokens = Tokens(row["texts"], shards)
+            tokens.deal_pairs(split, most)
+            counts = np.zeros(len(tokens.words) + 1, np.int64)
+            counts[tokens.word_order] = _answer(row, "words", np.int64)
+            counts[-1] = counts[0]
+            found = np.empty(len(tokens.word), np.uint16)
+            found[tokens.pair_order] = _answer(row, "pairs", np.uint16)
+            share = (counts + 1) / space
+            joint = np.where(found == UNKNOWN, 0, 10.0 ** (-STEP * found))
+            scores = np.log10(joint + strength * share[tokens.word] / (counts[tokens.context] + strength))
+            alone = np.log10(share)
+            sums = [
+                np.add.reduceat(x, tokens.starts)
+                for x in ((counts[tokens.index] > 0).astype(np.int64), alone[tokens.index], scores[tokens.pair])
+            ]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(shard, pa.int32()),
-                    pa.array([name] * len(shard), pa.int64()),
-                    *(pa.array([r[i] for r in packed], pa.binary()) for i in range(6)),
+                    *(tokens.table[name].combine_chunks() for name in ("doc_id", "held_out")),
+                    pa.array(tokens.sizes), pa.array(sums[0]), pa.array(np.full(len(tokens.sizes), total)),
+                    pa.array(sums[1]), pa.array(sums[2]),
                 ],
-                ["shard", "batch", "kinds", "words", "before", "ids", "sizes", "held"],
+                ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
             )
 
-    def answer(table: pa.Table) -> pa.Table:
-        words, before, ids, sizes, held, per_row = [], [], [], [], [], []
-        for row in table.to_batches(max_chunksize=1):
-            kinds, index, previous, texts, counts, out = (row[i][0].as_py() for i in range(2, 8))
-            previous = np.frombuffer(previous, np.uint32)
-            index = np.frombuffer(index, np.uint16 if len(index) == 2 * len(previous) else np.uint32)
-            words.append(np.frombuffer(kinds, np.uint64)[index])
-            before.append(previous)
-            ids.append(texts)
-            sizes.append(np.frombuffer(counts, np.int32))
-            held.append(np.frombuffer(out, bool))
-            per_row.append(len(sizes[-1]))
-        words, before, sizes, held = (np.concatenate(x) for x in (words, before, sizes, held))
-        learn = np.repeat(~held, sizes)
-        trie = Trie(words[learn], before[learn], frequent, space, strength)
-        counts, numerator, context = trie.look_up(words, before)
-        context = np.where(np.isnan(context), -np.log10(strength), context)
-        context[words == END] = 0
-        context[before == first_code] -= np.log10(train_texts + strength)
-        starts = np.cumsum(sizes) - sizes
-        sums = [
-            np.add.reduceat(x, starts)
-            for x in (numerator + context, np.log10(counts + 1.0), np.ones(len(words)), (counts > 0).astype(np.float64))
-        ]
-        cuts = np.cumsum([0, *per_row])
-        packed = [[x[a:b].astype(kind).tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
-                  for x, kind in zip(sums, (np.float64, np.float64, np.int32, np.int32), strict=True)]
-        return pa.table([table["batch"], pa.array(ids, pa.binary()), *(pa.array(x, pa.binary()) for x in packed)],
-                        names=["batch", "ids", "score", "base", "tokens", "known"])
-
-    def add_up(table: pa.Table) -> pa.Table:
-        ids, score, base, tokens, known = (
-            np.frombuffer(b"".join(table[name].to_pylist()), kind)
-            for name, kind in (("ids", np.int64), ("score", np.float64), ("base", np.float64), ("tokens", np.int32), ("known", np.int32))
-        )
-        kinds, index = np.unique(ids, return_inverse=True)
-        sums = [np.bincount(index, x, len(kinds)) for x in (score, base, tokens, known)]
-        return pa.table({"doc_id": kinds, "score": sums[0], "base": sums[1],
-                         "n_tokens": sums[2].astype(np.int64), "n_known": sums[3].astype(np.int64)})
-
-    parts = (
-        docs.mapInArrow(
-            deal,
-            "shard int, batch long, kinds binary, words binary, before binary, ids binary, sizes binary, held binary",
-        )
-        .groupBy("shard")
-        .applyInArrow(answer, "batch long, ids binary, score binary, base binary, tokens binary, known binary")
-        .groupBy("batch")
-        .applyInArrow(add_up, "doc_id long, score double, base double, n_tokens long, n_known long")
-        .groupBy("doc_id")
-        .agg(*(F.sum(c).alias(c) for c in ("score", "base", "n_tokens", "n_known")))
-        .withColumn("doc_id", F.when(F.col("doc_id") != -(1 << 63), F.col("doc_id")))
-    )
-    held = docs.groupBy("doc_id").agg(F.max("held_out").alias("held_out")).withColumnRenamed("doc_id", "id")
-    return parts.join(held, F.col("doc_id").eqNullSafe(F.col("id"))).select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        "n_known",
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * float(np.log10(space))).alias("base_score"),
-        "score",
-    )
+    kind = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return rows.mapInArrow(score, kind)
 
 
 def held_out_scores(spark, sf_dir: str) -> DataFrame:

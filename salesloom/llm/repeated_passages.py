@@ -19,11 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.llm.blocks import packed_texts, unpacked_texts
 from salesloom.llm.words import mix, powers, runs, text_slices, word_blocks
 from salesloom.session import work_dir
 
@@ -104,26 +103,9 @@ class Windows:
         return np.cumsum(change[:-1]) > 0
 
 
-def _pack(docs: DataFrame) -> DataFrame:
-    """``part, texts``: rows of ``docs`` ordered by id and compressed, so many in one row as fit its size."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId() << 32
-        for whole in batches:
-            for batch in text_slices(whole, whole.num_rows, ROW_BYTES):
-                batch = batch.take(pc.sort_indices(batch["doc_id"], null_placement="at_start"))
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-                    writer.write_batch(batch)
-                yield pa.RecordBatch.from_pydict({"part": [part], "texts": [sink.getvalue().to_pybytes()]})
-                part += 1
-
-    return docs.select("doc_id", "text").mapInArrow(pack, "part long, texts binary")
-
-
 def _unpack(row: dict, levels: list[int], window: int, shards: int) -> tuple[pa.Table, Windows, np.ndarray]:
     """The texts of a packed row, the windows that all but the last of the answered levels left, and the last answer."""
-    table = pa.ipc.open_stream(row["texts"]).read_all()
+    table = unpacked_texts(row["texts"])
     windows = Windows(table["text"], window, shards)
     found = np.zeros(0, bool)
     answers = sorted(row["answers"] or [], key=lambda a: (a["length"], a["shard"]))
@@ -208,7 +190,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     work_dir(docs.sparkSession)
     shards = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES + 1
-    packed = _pack(docs).checkpoint()
+    packed = packed_texts(docs.select("doc_id", "text"), ROW_BYTES)
     levels = [window]
     while levels[0] % 2 == 0 and levels[0] >= 2 * SHORTEST:
         levels.insert(0, levels[0] // 2)

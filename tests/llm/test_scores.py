@@ -54,7 +54,8 @@ def test_scores_do_not_depend_on_the_number_of_shards(spark, monkeypatch):
     rows = [(i, t, i >= 60) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
     whole = {r.doc_id: r for r in bigram_scores(docs).collect()}
-    monkeypatch.setattr(language_model, "SHARD_TEXT_BYTES", 1000)
+    for name, size in (("SHARD_BYTES", 1000), ("ROW_BYTES", 2000), ("SHARD_TOKENS", 20)):
+        monkeypatch.setattr(language_model, name, size)
     for row in bigram_scores(docs).collect():
         one = whole[row.doc_id]
         assert (row.n_tokens, row.n_known) == (one.n_tokens, one.n_known)
@@ -62,6 +63,16 @@ def test_scores_do_not_depend_on_the_number_of_shards(spark, monkeypatch):
         assert (row.base_score, row.score) == pytest.approx((one.base_score, one.score))
 
 
+def test_rows_without_an_id_and_with_a_repeated_one_stay(spark):
+    rows = [(1, "a b c", False), (1, "a b d", False), (None, "a b c", True), (None, "x", True), (1, "a b c", False), (2, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(3)
+    got = bigram_scores(docs).collect()
+    counts = sorted((r.doc_id or 0, r.held_out, r.n_tokens, r.n_known) for r in got)
+    assert counts == [(0, True, 2, 1), (0, True, 4, 4), *[(1, False, 4, 4)] * 3, (2, False, 1, 1)]
+    assert {r.train_tokens for r in got} == {13}
+    assert len({r.score for r in got if r.n_tokens == 4}) == 2
+
+
 def test_scores_without_texts_or_training(spark):
     schema = "doc_id long, text string, held_out boolean"
     assert bigram_scores(spark.createDataFrame([], schema)).count() == 0
@@ -69,15 +80,18 @@ def test_scores_without_texts_or_training(spark):
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0.0)
 
 
-def test_elias_fano_keeps_values():
+def test_elias_fano_finds_its_numbers():
     rng = np.random.default_rng(0)
-    for top in (5, 1000, 1 << 62):
-        values = np.unique(rng.integers(0, top, 500, dtype=np.uint64))
-        held = EliasFano(values)
-        assert (held.values() == values).all()
-        assert (held.find(values) == np.arange(len(values))).all()
-        absent = np.setdiff1d(values + np.uint64(1), values)
-        assert (held.find(absent) == -1).all()
+    assert (EliasFano(np.zeros(0, np.uint64)).find(np.arange(3, dtype=np.uint64)) == -1).all()
+    for top in (1, 5, 1000, 1 << 20, 1 << 62):
+        for size in (1, 30, 5000):
+            values = np.unique(rng.integers(0, top, size, dtype=np.uint64))
+            held = EliasFano(values)
+            assert (held.find(values) == np.arange(len(values))).all()
+            absent = np.setdiff1d(np.concatenate((values + np.uint64(1), rng.integers(0, 1 << 63, 50, dtype=np.uint64))), values)
+            assert (held.find(absent) == -1).all()
+    close = np.concatenate((np.arange(1000, dtype=np.uint64), np.arange(300, dtype=np.uint64) + np.uint64(1 << 60)))
+    assert (EliasFano(close).find(close) == np.arange(1300)).all()
 
 
 def best_segment(scores: list[float]) -> float:
