@@ -1,34 +1,33 @@
 """Replacing personal data and credentials by keyed surrogates of the same kind and format.
 
-Found are e-mail addresses, IPv4 addresses, payment card and phone numbers, mixed
-letter-and-digit credentials, and names after a form of address.  The surrogate of a
-value depends on the value and a secret key alone, so mentions of one person or
-account stay recognisable as the same across all texts:
-
-- numbers and IP addresses go through a keyed permutation of all numbers of their
-  length, so two of them never become equal;
-- in e-mail addresses and credentials each letter or digit becomes another of its
-  kind, and letter case and punctuation stay;
-- name parts become invented names of the same script, letter case and gender.
-
-The last two draw from a wide but finite space.  Distinct values that would become
-equal are looked for over the whole table and drawn again.
+Found are e-mail and IP addresses, payment card, phone and US social security numbers,
+mixed letter-and-digit credentials, stated passwords, and names after a form of address
+or beginning with a common given name.  A long number is a card only if its check digit
+is right, and a dotted one is no address if it is called a version.  The surrogate of a
+value depends on the value and a secret key alone, so mentions of one person or account
+stay recognisable as the same across all texts:
+
+- numbers, addresses, passwords and credentials go through a keyed permutation of all
+  values of their format, so two of them never become equal; each letter or digit becomes
+  one of its kind, letter case and punctuation stay, and so does a right check digit;
+- name parts become invented names of the same script, letter case and gender.  Distinct
+  ones that would become equal are looked for over the whole table and drawn again.
 
 All of it is Spark SQL expressions.
 """
 
 from __future__ import annotations
 
-import hashlib
+import secrets
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.session import work_dir
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
-IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
+IP = r"(?<![\d.vV])(?<!(?i:version|release|build) )(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
 #: Phone numbers of three, three and four digits, and with a leading zero or 00.  They count only
 #: if grouped, since a run of digits without ``+`` may be any number.
 THREES = r"(?:1[ .-])?(?:\([2-9]\d\d\)[ -]?\d{3}[ .-]\d{4}|[2-9]\d\d(?:-\d{3}-|\.\d{3}\.| \d{3}[ -])\d{4})"
@@ -42,19 +41,34 @@ PHONE = (
 )
 CARD = r"(?<![\p{L}\d])(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\p{L}\d])"
 CREDENTIAL = r"(?<![\p{L}\d])(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z\d]{16,}(?![\p{L}\d])"
-#: Forms of address before a man's and before a woman's name.
-MALE = "Mr|Herr|Monsieur|Señor|Signor|Господин"
-FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|Signora|Госпожа"
-NAME = rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}[\p{{L}}'’-]+(?: \p{{Lu}}[\p{{L}}'’-]+)?"
-ANY = "|".join((EMAIL, IP, PHONE, CARD, CREDENTIAL, NAME))
+SOCIAL_SECURITY = r"(?<![\p{L}\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\p{L}\d]|-\d)"
+IP6 = (
+    r"(?<![\p{L}\d:])(?:(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}"
+    r"|(?=[\da-fA-F:]*\d)(?:[\da-fA-F]{1,4}:){1,6}(?::[\da-fA-F]{1,4}){1,6})(?![\p{L}\d:])"
+)
+#: What follows the word password, if a digit is in it.
+PASSWORD = r"""(?<=(?i:password|passwort|passwd|pwd|contraseña)(?: is | ?[:=] ?)["']?)(?=[^\s"']*\d)[^\s"',;]{6,}"""
+#: Forms of address before a man's, a woman's and anybody's name.
+MALE = "Mr|Sir|Herr|Monsieur|Señor|Signor|Господин"
+FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Signora|Госпожа"
+ANYBODY = "Dr|Prof|Professor"
+#: Given names that tell a name without a form of address.
+MEN = "James|John|Robert|Michael|William|David|Richard|Joseph|Thomas|Charles|Daniel|Peter|Hans|Klaus|Pierre|Jean|Carlos|José|Juan|Luis"
+WOMEN = "Mary|Patricia|Jennifer|Linda|Elizabeth|Barbara|Susan|Jessica|Sarah|Karen|Anna|Maria|María|Marie|Emma|Sophie|Carmen|Ursula|Petra|Julia"
+_WORD = r"\p{Lu}[\p{L}'’-]+"
+NAME = (
+    rf"(?<!\p{{L}})(?:(?!Miss (?:Universe|World|Earth|America|USA|International)\b)(?:{FEMALE}|{MALE}|{ANYBODY})\.? {_WORD}(?: {_WORD})?"
+    rf"|(?:{MEN}|{WOMEN}) {_WORD})"
+)
+ANY = "|".join((EMAIL, PASSWORD, IP, IP6, PHONE, SOCIAL_SECURITY, CARD, CREDENTIAL, NAME))
 
 
 def _found() -> Column:
-    """Everything to replace in ``text``, in order; most texts hold no digit, ``@`` or form of address and are passed over."""
-    titled = reduce(lambda a, b: a | b, (F.col("text").contains(t) for t in f"{MALE}|{FEMALE}".split("|")))
-    worth = F.col("text").rlike(r"[\d@]") | titled
+    """Everything that may be private in ``text``, in order; most texts hold no digit, ``@`` or name and are passed over."""
+    worth = F.col("text").rlike(rf"[\d@]|{NAME}")
     return F.when(worth, F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).otherwise(F.expr("cast(array() as array<string>)"))
 
+
 #: Syllables of invented names, and their endings, by script and gender (f, m, and s for surnames).
 SYLLABLES = {
     "latin": "ba be da do fa fe ga gi ka ko la le li lo ma me mi mo na ne ni no ra re ri ro sa se ta te va vi".split(),
@@ -64,7 +78,7 @@ ENDINGS = {
     "latin": {"f": "ra na lia sa".split(), "m": "rd n lio s".split(), "s": "ston man berg ler".split()},
     "cyrillic": {"f": "ра на лия са".split(), "m": "рд н лий с".split(), "s": "ренко нюк дзе рян".split()},
 }
-#: Values drawn again are kept in a map that every task gets; if more collide, all draws get longer instead.
+#: Name parts drawn again are kept in a map that every task gets; if more collide, all names get longer, until few do.
 MOST_REDRAWN = 10_000
 
 
@@ -78,34 +92,58 @@ def _pick(options: list[str], pad: Column, at: int) -> Column:
     return F.element_at(F.array(*map(F.lit, options)), _draw(pad, at, len(options)) + 1)
 
 
-def _secret(key: str, use: str) -> int:
-    return int(hashlib.sha256(f"{use}:{key}".encode()).hexdigest(), 16)
+#: Characters become others of the same row.
+KINDS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "àáâãäåæçèéêëìíîïðñòóôõö", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "αβγδεζηθικλμνξοπρστυφχψω")
+HEXADECIMAL = ("0123456789", "abcdef")
+
+
+def _scrambled(value: Column, key: str, kinds: tuple[str, ...] = KINDS) -> Column:
+    """A keyed permutation of the strings with the same kinds of characters in the same places.
+
+    Each character moves along its row of ``kinds`` by a hash of the key and of what came
+    before it, first from the end to the start, then back.  Letter case neither matters nor changes.
+    """
+
+    def one_way(text: Column, way: str) -> Column:
+        def add(out: Column, c: Column) -> Column:
+            steps = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{way}|{key}|"), F.lower(out)), 256), 1, 12), 16, 10).cast("long")
+            moved = c
+            for kind in kinds:
+                at = F.position(F.lower(c), F.lit(kind))
+                other = F.substr(F.lit(kind), ((at - 1 + steps) % len(kind) + 1).cast("int"), F.lit(1))
+                moved = F.when(at > 0, F.when(c == F.lower(c), other).otherwise(F.upper(other))).otherwise(moved)
+            return F.concat(out, moved)
+
+        return F.aggregate(F.split(text, ""), F.lit(""), add)
+
+    return F.when(value == "", "").otherwise(one_way(F.reverse(one_way(F.reverse(value), "back")), "on"))
 
 
-def _permuted(number: Column, size: Column, key: str, use: str) -> Column:
-    """A keyed permutation of the numbers below ``size``, a power of ten or of two up to 10**19."""
-    times = _secret(key, use) % 10**17 // 10 * 10 + 7
-    plus = _secret(key, use + "+") % 10**17
-    return (number * F.lit(times).cast("decimal(18,0)") + F.lit(plus).cast("decimal(18,0)")) % size
+def _check_sum(digits: Column, doubled: int) -> Column:
+    """Sum of the digits from the last on, every second one doubled, from the last (0) or the one before it (1)."""
+    values = F.transform(F.reverse(F.split(digits, "")), lambda c, i: c.cast("int") * F.when(i % 2 == doubled, 2).otherwise(1))
+    return F.aggregate(values, F.lit(0), lambda total, x: total + F.when(x > 9, x - 9).otherwise(x))
+
+
+def _is_private(value: Column) -> Column:
+    """Whether a found value is what it looks like: a card number needs the right check digit."""
+    digits = F.regexp_replace(value, r"\D", "")
+    return ~value.rlike(f"^(?:{CARD})$") | value.rlike(f"^(?:{PHONE})$") | (_check_sum(digits, 1) % 10 == 0)
 
 
 def _digits_replaced(value: Column, key: str) -> Column:
-    """Permute the digits of a card or phone number as one number, or as two if over 19.
+    """Permute the digits of a card, phone or social security number, and lay them out as before.
 
-    A phone's country digit stays, or its leading zeros or 1 and the digit after them, which tell its format.
+    A phone's country digit stays, or its leading zeros or 1 and the digit after them, which
+    tell its format.  The last digit of a card number is its check digit.
     """
     digits = F.regexp_replace(value, r"\D", "")
     national = F.length(F.regexp_extract(digits, r"^(?:00\d|0[1-9]|1[2-9]|\d)", 0))
-    kept = F.when(value.startswith("+"), 1).when(value.rlike(f"^(?:{CARD})$"), 0).otherwise(national)
-    tail = F.substr(digits, kept + 1)
-
-    def moved(piece: Column) -> Column:
-        size = F.rpad(F.lit("1"), F.length(piece) + 1, F.lit("0")).cast("decimal(20,0)")
-        number = _permuted(piece.cast("decimal(19,0)"), size, key, "number").cast("decimal(19,0)").cast("string")
-        return F.lpad(number, F.length(piece), F.lit("0"))
-
-    pieces = F.regexp_extract_all(tail, F.lit(r"^\d{1,19}$|^\d{10}|\d+"), F.lit(0))
-    drawn = F.concat(F.substr(digits, F.lit(1), kept), F.array_join(F.transform(pieces, moved), ""))
+    kept = F.when(value.startswith("+"), 1).when(value.rlike(f"^(?:{PHONE})$"), national).otherwise(0)
+    card = ~value.rlike(f"^(?:{PHONE}|{SOCIAL_SECURITY})$")
+    body = _scrambled(F.substr(digits, kept + 1, F.length(digits) - kept - card.cast("int")), key)
+    check = F.when(card, ((10 - _check_sum(body, 0) % 10) % 10).cast("string")).otherwise("")
+    drawn = F.concat(F.substr(digits, F.lit(1), kept), body, check)
     return F.aggregate(
         F.split(value, ""),
         F.struct(F.lit("").alias("out"), F.lit(1).alias("next")),
@@ -118,32 +156,31 @@ def _digits_replaced(value: Column, key: str) -> Column:
 
 
 def _ip_replaced(value: Column, key: str) -> Column:
-    parts = F.transform(F.split(value, r"\."), lambda x: x.cast("decimal(10,0)"))
-    number = reduce(lambda a, i: (a * 256 + parts[i]).cast("decimal(12,0)"), range(1, 4), parts[0])
-    moved = _permuted(number, F.lit(1 << 32).cast("decimal(12,0)"), key, "ip").cast("long")
-    return F.concat_ws(".", *(F.shiftright(moved, 24 - 8 * i).bitwiseAND(F.lit(255)).cast("string") for i in range(4)))
+    """Four rounds in which each half of the address is changed by a keyed hash of the other."""
+    parts = F.transform(F.split(value, r"\."), lambda x: x.cast("int"))
+
+    def mixed(halves: Column, turn: Column) -> Column:
+        word = F.substring(F.sha2(F.concat_ws("|", F.lit(key), turn.cast("string"), halves["b"].cast("string")), 256), 1, 4)
+        return F.struct(halves["b"].alias("a"), halves["a"].bitwiseXOR(F.conv(word, 16, 10).cast("int")).alias("b"))
+
+    start = F.struct((parts[0] * 256 + parts[1]).alias("a"), (parts[2] * 256 + parts[3]).alias("b"))
+    halves = F.aggregate(F.array(*map(F.lit, range(4))), start, mixed)
+    return F.aggregate(
+        F.array(halves), F.lit(""),
+        lambda _, h: F.concat_ws(".", *(x.cast("int").cast("string") for half in (h["a"], h["b"]) for x in (F.floor(half / 256), half % 256))),
+    )
 
 
 def _pad(value: Column, key: str, again: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), again.cast("string"), F.lower(value)), 512)
 
 
-def _characters_replaced(value: Column, pad: Column) -> Column:
-    """Each letter or digit becomes another of its kind; a last domain label stays."""
+def _characters_replaced(value: Column, key: str) -> Column:
+    """An e-mail address, credential, password or IPv6 address; a last domain label and hexadecimal digits stay what they are."""
     stem = F.regexp_extract(value, r"^(.*@.*\.|[^@]*$)", 1)
-
-    def other(c: Column, i: Column) -> Column:
-        letter = F.substr(F.lit("abcdefghijklmnopqrstuvwxyz"), _draw(pad, i, 26) + 1, F.lit(1))
-        hexadecimal = F.substr(F.lit("abcdef"), _draw(pad, i, 6) + 1, F.lit(1))
-        letter = F.when(value.rlike("^[0-9a-fA-F]+$"), hexadecimal).otherwise(letter)
-        return (
-            F.when(c.rlike(r"^\p{N}$"), _draw(pad, i, 10).cast("string"))
-            .when(c.rlike(r"^\p{Lu}$"), F.upper(letter))
-            .when(c.rlike(r"^\p{L}$"), letter)
-            .otherwise(c)
-        )
-
-    return F.concat(F.array_join(F.transform(F.split(stem, ""), other), ""), F.substr(value, F.length(stem) + 1))
+    stem = F.when(stem == "", value).otherwise(stem)
+    moved = F.when(value.rlike("^[0-9a-fA-F:]+$"), _scrambled(stem, key, HEXADECIMAL)).otherwise(_scrambled(stem, key))
+    return F.concat(moved, F.substr(value, F.length(stem) + 1))
 
 
 def _invented_name(part: Column, role: Column, pad: Column, syllables: int) -> Column:
@@ -162,32 +199,24 @@ def _invented_name(part: Column, role: Column, pad: Column, syllables: int) -> C
 def _name_parts(value: Column) -> Column:
     """``(role, part)`` of the given name, if there are two, and the surname."""
     words = F.split(value, " ")
-    gender = F.when(value.rlike(rf"^(?:{FEMALE})\b"), "f").otherwise("m")
+    title = value.rlike(rf"^(?:{FEMALE}|{MALE}|{ANYBODY})\b").cast("int")
+    gender = F.when(value.rlike(rf"^(?:{FEMALE})\b|^(?:(?:{ANYBODY})\.? )?(?:{WOMEN}) "), "f").otherwise("m")
     return F.transform(
-        F.slice(words, F.lit(2), F.size(words) - 1),
-        lambda w, i: F.struct(F.when(i == F.size(words) - 2, "s").otherwise(gender).alias("role"), w.alias("part")),
-    )
-
-
-def _drawn_units(value: Column) -> Column:
-    """The units of a value that are drawn from a finite space, each with its role."""
-    return (
-        F.when(value.rlike(f"^(?:{NAME})$"), _name_parts(value))
-        .when(value.rlike(f"^(?:{EMAIL}|{CREDENTIAL})$"), F.array(F.struct(F.lit("c").alias("role"), value.alias("part"))))
-        .otherwise(F.expr("cast(array() as array<struct<role:string,part:string>>)"))
+        F.slice(words, title + 1, F.size(words) - title),
+        lambda w, i: F.struct(F.when(i == F.size(words) - title - 1, "s").otherwise(gender).alias("role"), w.alias("part")),
     )
 
 
 def _unit_replaced(role: Column, part: Column, again: Column, key: str, syllables: int) -> Column:
-    pad = _pad(F.concat(role, part), key, again)
-    return F.when(role == "c", _characters_replaced(part, pad)).otherwise(_invented_name(part, role, pad, syllables))
+    return _invented_name(part, role, _pad(F.concat(role, part), key, again), syllables)
 
 
 def _redrawn(docs: DataFrame, key: str, syllables: int) -> dict[str, int] | None:
-    """How many times units that collide with others are drawn again; None if too many do."""
+    """How many times name parts that collide with others are drawn again; None if too many do."""
     units = (
         docs.select(F.explode(F.array_distinct(_found())).alias("value"))
-        .select(F.explode(_drawn_units(F.col("value"))).alias("unit"))
+        .filter(F.col("value").rlike(f"^(?:{NAME})$"))
+        .select(F.explode(_name_parts(F.col("value"))).alias("unit"))
         .select("unit.role", F.lower("unit.part").alias("part"))
         .distinct()
         .withColumn("again", F.lit(0))
@@ -215,7 +244,8 @@ def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
 
     Texts without private data come back unchanged, as do null and empty ones.  An
     existing column ``n_replaced`` is replaced; all others are kept, as are repeated
-    rows.  The same ``key`` gives the same surrogates for the same table.
+    rows.  The same ``key`` gives the same surrogates for the same table; who has it can
+    recognise a value, so keep it secret.
     """
     work_dir(docs.sparkSession)
     syllables = 3
@@ -228,11 +258,13 @@ def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
             again = F.coalesce(known[F.concat(u["role"], F.lower(u["part"]))], F.lit(0)) if drawn else F.lit(0)
             return _unit_replaced(u["role"], u["part"], again, key, syllables)
 
-        title = F.when(value.rlike(f"^(?:{NAME})$"), F.split(value, " ")[0])
+        title = F.when(value.rlike(rf"^(?:{FEMALE}|{MALE}|{ANYBODY})\b"), F.split(value, " ")[0])
         return (
-            F.when(value.rlike(f"^(?:{IP})$"), _ip_replaced(value, key))
-            .when(value.rlike(f"^(?:{PHONE}|{CARD})$"), _digits_replaced(value, key))
-            .otherwise(F.concat_ws(" ", title, F.transform(_drawn_units(value), unit)))
+            F.when(value.rlike(f"^(?:{NAME})$"), F.concat_ws(" ", title, F.transform(_name_parts(value), unit)))
+            .when(~_is_private(value), value)
+            .when(value.rlike(f"^(?:{IP})$"), _ip_replaced(value, key))
+            .when(value.rlike(f"^(?:{PHONE}|{SOCIAL_SECURITY}|{CARD})$"), _digits_replaced(value, key))
+            .otherwise(_characters_replaced(value, key))
         )
 
     between = F.split("text", ANY, -1)
@@ -243,12 +275,17 @@ def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
         docs.drop("n_replaced")
         .withColumn("_found", _found())
         .withColumn("text", F.when(F.size("_found") > 0, joined).otherwise(F.col("text")))
-        .withColumn("n_replaced", F.greatest(F.size("_found"), F.lit(0)))
+        .withColumn("n_replaced", F.size(F.filter(F.coalesce("_found", F.array()), _is_private)))
         .drop("_found")
     )
 
 
-def documents_without_private_data(spark, sf_dir: str) -> DataFrame:
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret in the setting ``spark.salesloom.surrogateKey``; a new one for this call if it is unset."""
+    return spark.conf.get("spark.salesloom.surrogateKey", None) or secrets.token_hex(32)
+
+
+def documents_without_private_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents with private data replaced."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return replace_private_data(docs, key="documents")
+    return replace_private_data(docs, surrogate_key(spark))
