@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesloom.llm.packing import pack_texts
 from salesloom.llm.shingle_join import shingle_components
-from salesloom.llm.surrogates import replace_private_data
+from salesloom.llm.surrogates import replace_private_data, surrogate_key
 from salesloom.llm.toxicity import score_toxicity
 from salesloom.session import work_dir
 
@@ -47,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates for private data."""
-    clean = replace_private_data(docs, key="corpus").drop("n_replaced")
+    clean = replace_private_data(docs, surrogate_key(spark)).drop("n_replaced")
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
