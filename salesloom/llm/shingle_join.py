@@ -286,8 +286,8 @@ def shingle_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
     ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored.
     ``component_id`` is the smallest ``doc_id`` that links reach, itself
     included.  A null or empty text has no shingles and links with nothing.
-    Repeated rows are each returned.  A row without a ``doc_id`` is returned, but
-    lends its id to nobody.
+    Repeated rows are each returned.  A row without a ``doc_id`` passes links on, but
+    has no id to lend.
     """
     work_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
@@ -296,7 +296,10 @@ def shingle_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
 
     placed = meeting_blocks(clusters, "cluster", "set_id", BLOCK_SETS)
     one_each = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(clusters, "set_id", "left_semi")
-    packed = _packed_sets(docs.join(one_each, "doc_id", "left_semi"), width)
+    unnamed = one_each.filter("doc_id is null").select("set_id")
+    packed = _packed_sets(docs.join(one_each, "doc_id", "left_semi"), width).unionByName(
+        _packed_sets(docs.filter("doc_id is null"), width).join(unnamed, "set_id", "left_semi").dropDuplicates(["set_id"])
+    )
     links = (
         placed.join(packed, "set_id")
         .groupBy(*GROUP)

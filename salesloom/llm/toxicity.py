@@ -124,10 +124,11 @@ def maximal_segments(scores: list[float], gaps: list[float]) -> list[tuple[int,
     """All maximal scoring segments of a sequence, as ``(first, last, score)`` over its positive items.
 
     ``gaps[i]`` is the (negative) sum between item ``i - 1`` and item ``i``.  Candidates
-    are kept with the running sums before and after them; a new one is merged into
-    the nearest earlier one that starts lower and ends lower.
+    are kept with the running sums before and after them, and with the position of the
+    nearest earlier one that starts lower.  A new one is merged into that if it ends lower.
+    Links are followed instead of all candidates, so the time grows with the items alone.
     """
-    kept: list[tuple[int, int, float, float]] = []
+    kept: list[tuple[int, int, float, float, int]] = []
     total = 0.0
     for i, (score, gap) in enumerate(zip(scores, gaps, strict=True)):
         low = total + gap
@@ -136,13 +137,13 @@ def maximal_segments(scores: list[float], gaps: list[float]) -> list[tuple[int,
         while True:
             j = len(kept) - 1
             while j >= 0 and kept[j][2] >= start:
-                j -= 1
+                j = kept[j][4]
             if j < 0 or kept[j][3] >= total:
                 break
             first, start = kept[j][0], kept[j][2]
             del kept[j:]
-        kept.append((first, i, start, total))
-    return [(first, last, high - low) for first, last, low, high in kept]
+        kept.append((first, i, start, total, j))
+    return [(first, last, high - low) for first, last, low, high, _ in kept]
 
 
 def _passages(texts: pa.Array, keys: np.ndarray, odds: np.ndarray) -> list[list[dict]]:

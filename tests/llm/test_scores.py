@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -109,6 +110,31 @@ def test_maximal_segments_hold_the_best_one():
         assert all(a[1] < b[0] for a, b in zip(found, found[1:], strict=False))
 
 
+def all_segments(scores: list[float], first: int = 0) -> list[tuple[int, int, float]]:
+    """The best segment, and those of what lies before and after it."""
+    spans = [(sum(scores[a : b + 1]), -a, b) for a in range(len(scores)) for b in range(a, len(scores))]
+    best, a, b = max(spans, default=(0, 0, 0))
+    if best <= 0:
+        return []
+    return [*all_segments(scores[:-a], first), (first - a, first + b, best), *all_segments(scores[b + 1 :], first + b + 1)]
+
+
+def test_all_maximal_segments_are_found():
+    rng = random.Random(3)
+    for _ in range(300):
+        hits = [rng.random() for _ in range(rng.randint(1, 9))]
+        gaps = [-rng.random() * rng.choice((0.5, 2)) for _ in hits]
+        flat = [x for pair in zip(gaps, hits, strict=True) for x in pair]
+        want = [((a - 1) // 2, (b - 1) // 2, pytest.approx(score)) for a, b, score in all_segments(flat)]
+        assert maximal_segments(hits, gaps) == want
+
+
+def test_many_hits_take_linear_time():
+    began = time.process_time()
+    assert len(maximal_segments([1.0] * 80_000, [-2.0] * 80_000)) == 80_000
+    assert time.process_time() - began < 2
+
+
 def test_toxicity_on_held_out_documents(spark, sf001):
     scored = document_toxicity(spark, sf001)
     labels = spark.read.parquet(f"{sf001}/labels.parquet")

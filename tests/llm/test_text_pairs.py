@@ -56,6 +56,14 @@ def test_texts_match_brute_force(spark, monkeypatch):
     assert len(set(root.values())) < len(texts)
 
 
+def test_rows_without_an_id_pass_links_on(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, words), (None, words[15:]), (None, words[15:]), (3, words[30:]), (9, words[60:])]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.component_id) for r in shingle_join.shingle_components(docs).collect())
+    assert got == [(0, 1), (0, 1), (1, 1), (3, 1), (9, 9)]
+
+
 def test_no_texts(spark):
     assert shingle_join.shingle_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
