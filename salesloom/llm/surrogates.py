@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from salesloom.session import work_dir
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
-IP = r"(?<![\d.vV])(?<!(?i:version|release|build) )(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
+#: The patterns start with what is cheapest to rule out, since they are tried at every character.
+IP = r"(?=\d)(?<![\d.vV])(?=\d{1,3}\.\d)(?<!(?i:version|release|build) )(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
 #: Phone numbers of three, three and four digits, and with a leading zero or 00.  They count only
 #: if grouped, since a run of digits without ``+`` may be any number.
 THREES = r"(?:1[ .-])?(?:\([2-9]\d\d\)[ -]?\d{3}[ .-]\d{4}|[2-9]\d\d(?:-\d{3}-|\.\d{3}\.| \d{3}[ -])\d{4})"
@@ -43,11 +44,11 @@ CARD = r"(?<![\p{L}\d])(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|\d{4}[ -]\d{6}[ -]\
 CREDENTIAL = r"(?<![\p{L}\d])(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z\d]{16,}(?![\p{L}\d])"
 SOCIAL_SECURITY = r"(?<![\p{L}\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\p{L}\d]|-\d)"
 IP6 = (
-    r"(?<![\p{L}\d:])(?:(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}"
+    r"(?=[\da-fA-F]{1,4}:)(?<![\p{L}\d:])(?:(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}"
     r"|(?=[\da-fA-F:]*\d)(?:[\da-fA-F]{1,4}:){1,6}(?::[\da-fA-F]{1,4}){1,6})(?![\p{L}\d:])"
 )
 #: What follows the word password, if a digit is in it.
-PASSWORD = r"""(?<=(?i:password|passwort|passwd|pwd|contraseña)(?: is | ?[:=] ?)["']?)(?=[^\s"']*\d)[^\s"',;]{6,}"""
+PASSWORD = r"""(?<=[ :="'])(?=[^\s"']{0,99}\d)(?<=(?i:password|passwort|passwd|pwd|contraseña)(?: is | ?[:=] ?)["']?)[^\s"',;]{6,}"""
 #: Forms of address before a man's, a woman's and anybody's name.
 MALE = "Mr|Sir|Herr|Monsieur|Señor|Signor|Господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Signora|Госпожа"
@@ -57,7 +58,7 @@ MEN = "James|John|Robert|Michael|William|David|Richard|Joseph|Thomas|Charles|Dan
 WOMEN = "Mary|Patricia|Jennifer|Linda|Elizabeth|Barbara|Susan|Jessica|Sarah|Karen|Anna|Maria|María|Marie|Emma|Sophie|Carmen|Ursula|Petra|Julia"
 _WORD = r"\p{Lu}[\p{L}'’-]+"
 NAME = (
-    rf"(?<!\p{{L}})(?:(?!Miss (?:Universe|World|Earth|America|USA|International)\b)(?:{FEMALE}|{MALE}|{ANYBODY})\.? {_WORD}(?: {_WORD})?"
+    rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?!Miss (?:Universe|World|Earth|America|USA|International)\b)(?:{FEMALE}|{MALE}|{ANYBODY})\.? {_WORD}(?: {_WORD})?"
     rf"|(?:{MEN}|{WOMEN}) {_WORD})"
 )
 ANY = "|".join((EMAIL, PASSWORD, IP, IP6, PHONE, SOCIAL_SECURITY, CARD, CREDENTIAL, NAME))
