@@ -26,6 +26,7 @@ from salesloom.plans import loading as _ld
 from salesloom.plans import merging as _mg
 from salesloom.plans import models as _md
 from salesloom.plans import monthly_reports as _mr
+from salesloom.plans import reconciliation as _rc
 from salesloom.sources.tables import SalesTables
 from salesloom.streaming import order_stream as _st
 
@@ -530,3 +531,22 @@ def monthly_credit_note_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def salesperson_territory_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return _bh.salesperson_territory_coverage(_tables(spark, base_dir))
+
+
+# Explaining the figures -----------------------------------------------------
+
+
+def order_report_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _rc.order_report_coverage(_tables(spark, base_dir))
+
+
+def yearly_revenue_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _rc.yearly_revenue_bridge(_tables(spark, base_dir))
+
+
+def monthly_activity_movements(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _rc.monthly_activity_movements(_tables(spark, base_dir))
+
+
+def monthly_sales_completeness(spark: SparkSession, base_dir: str, as_of: str = "2024-07-01") -> DataFrame:
+    return _rc.monthly_sales_completeness(_tables(spark, base_dir), as_of)

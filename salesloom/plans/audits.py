@@ -44,7 +44,7 @@ def customer_type_audit(tables: SalesTables) -> DataFrame:
     )
     stored = F.col("stored_type")
     wrong = (
-        ~stored.isin("I", "S")
+        ~F.coalesce(stored.isin("I", "S"), F.lit(False))
         | ((stored == "I") & ~F.col("is_individual"))
         | ((stored == "S") & F.col("is_individual"))
     )

@@ -3,7 +3,7 @@ WITH typed AS (
     FROM customer_account a LEFT JOIN individual_customer i ON i.customer_id = a.customer_id
 ), listed AS (
     SELECT * FROM typed
-    WHERE stored_type NOT IN ('I', 'S') OR (stored_type = 'I' AND NOT is_individual)
+    WHERE stored_type IS NULL OR stored_type NOT IN ('I', 'S') OR (stored_type = 'I' AND NOT is_individual)
        OR (stored_type = 'S' AND is_individual)
     UNION ALL
     SELECT i.customer_id, NULL, TRUE FROM individual_customer i

@@ -29,7 +29,8 @@ def frame_rows(df, rows: list[tuple] | None = None) -> list[tuple]:
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        # Sums of doubles depend on their order in the last of some 16 digits.
+        return None if math.isnan(v) else float(f"{round(v, 9):.13g}")
     if isinstance(v, Decimal):
         return v.normalize() if v == v else None
     if isinstance(v, dt.datetime):
