@@ -2,48 +2,53 @@
 
 Order rows may arrive years after their order date, and a later revision of
 an order replaces the earlier one's contribution.  No watermark applies, so no
-row is ever dropped as late.  Exactness without watermarks is reached in two
-layers:
-
-* A streaming aggregation keyed by ``order_id`` keeps the current revision of
-  every order and, per maintained view, the set of slices the order has ever
-  touched.  Its state lives in Spark's checkpointed state store and spreads
-  over the executors by ``order_id``.
-* For each micro-batch, ``foreachBatch`` rebuilds only the touched slices of
-  each view: the slice's previous current rows minus the changed orders, plus
-  the changed orders' new current rows, then the view's partial report over
-  them.  Slices are (order month, hash bucket of customer or salesperson), so
-  a late row rebuilds a small fraction of one month, not the month.  Partial
-  reports are additive across buckets: orders and revenue add up, and
-  customers (or salespeople) in different buckets are different people, so
-  their distinct counts add up too.  Rebuilt slices are written under the
-  batch id and a new manifest (which slice lives where) is written last, so a
-  batch retried after a failure gives the same result.
-
-Each run ends by publishing the report as a table with one row per key.
+row is ever dropped as late.
+
+* A streaming aggregation keyed by ``order_id`` keeps each order's current row and
+  the months it has ever been dated in.  Its state lives in Spark's checkpointed
+  state store and spreads over the executors by ``order_id``.
+* Each micro-batch appends the changed orders to a table of order rows partitioned by
+  month, then recomputes the report of the touched months from it and overwrites
+  just these partitions of the result table.
+
+Both writes of a batch give the same outcome when they are repeated, so a batch that is
+retried after a failure neither loses nor repeats an order.  Other months' files stay
+as they are.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesloom.functions import day_start, money, month_start, round_half_up
-from salesloom.plans.monthly_reports import orders_by_territory
+from salesloom.functions import day_start, money
+from salesloom.operators.current_orders import current_orders
+from salesloom.plans.monthly_reports import monthly_region_sales_from, orders_by_territory
 from salesloom.session import work_dir
 from salesloom.sources import schemas as S
-from salesloom.sources.published import publish_table
 from salesloom.sources.tables import SalesTables, table_path
 
-PART = "part_key"
 ORDER_SCHEMA = S.SCHEMAS[S.ORDERS]
-ORDER_COLUMNS = [f.name for f in ORDER_SCHEMA.fields]
-WITH_PART = T.StructType(ORDER_SCHEMA.fields + [T.StructField(PART, T.StringType())])
+#: What the reports need of an order.
+KEPT_COLUMNS = [
+    "order_id",
+    "revision_number",
+    "modified_date",
+    "order_date",
+    "customer_id",
+    "sales_person_id",
+    "territory_id",
+    "total_due",
+]
+MONTH = "month"
+KEPT_SCHEMA = T.StructType(
+    [ORDER_SCHEMA[name] for name in KEPT_COLUMNS]
+    + [T.StructField("batch", T.LongType()), T.StructField(MONTH, T.StringType())]
+)
 
 
 def order_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -65,149 +70,54 @@ def order_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def bucket_of(col: str, buckets: int) -> Column:
-    """Hash bucket of ``col`` (nulls share one bucket)."""
-    return F.pmod(F.xxhash64(col), F.lit(buckets))
-
-
-def month_slice(col: str, buckets: int) -> Callable[[], Column]:
-    """Slice key ``<yyyy-MM>_<bucket of col>`` of an order row."""
-    return lambda: F.concat_ws(
-        "_", F.date_format("order_date", "yyyy-MM"), bucket_of(col, buckets).cast("string")
-    )
-
-
-@dataclass
-class View:
-    """One maintained partial report: how rows are sliced and what each slice reports."""
+def month_of(day: str) -> Column:
+    """The partition of a date: ``yyyy-MM``, or ``undated``."""
+    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("undated"))
 
-    name: str
-    slice_of: Callable[[], Column]
-    report: Callable[[DataFrame], DataFrame]
 
-
-def current_order_changes(stream: DataFrame, views: list[View]) -> DataFrame:
-    """Per changed order: its current row and, per view, every slice it has touched."""
+def changed_orders(stream: DataFrame) -> DataFrame:
+    """Per changed order its current ``row``, and all ``months`` that any of its rows was dated in."""
     return stream.groupBy("order_id").agg(
-        F.max_by(F.struct(*ORDER_COLUMNS), F.struct("revision_number", "modified_date")).alias(
-            "row"
-        ),
-        *[F.collect_set(v.slice_of()).alias(f"touched_{v.name}") for v in views],
+        F.max_by(F.struct(*KEPT_COLUMNS), F.struct("revision_number", "modified_date")).alias("row"),
+        F.collect_set(month_of("order_date")).alias("months"),
     )
 
 
-class SliceRebuild:
-    """Rebuilds the touched slices of one view for one micro-batch.
+class MonthlyRefresh:
+    """``foreachBatch`` handler that recomputes the months a micro-batch touches.
 
-    Kept under ``root``: ``current/batch=<n>/`` and ``result/batch=<n>/`` hold
-    the slices batch ``n`` rebuilt, as rows sorted by slice key and tagged
-    with the batch number, so a batch writes a handful of files however many
-    slices it touches.  ``manifest/batch=<n>/`` names, for every slice, the
-    batch whose rows are live; reads keep only those (slice, batch) pairs.
+    ``report`` turns current order rows into result rows with their ``month``.  An order
+    that changes is written to every month it was ever dated in, so the latest row found in a
+    month is the order's current one, and an order that has moved to another month is noticed
+    in the one it left.  Each rewritten month also gets one row with nulls only, which
+    replaces its old rows if no order is left; :meth:`table` leaves it out.
     """
 
-    def __init__(self, root: str, view: View):
-        self.root = root.rstrip("/")
-        self.view = view
-
-    def apply(self, spark: SparkSession, changes: DataFrame, batch_id: int) -> None:
-        touched_col = f"touched_{self.view.name}"
-        touched = {r[0] for r in changes.select(F.explode(touched_col)).distinct().collect()}
-        live = live_manifest(spark, self.root, batch_id - 1)
-        if not touched:
-            self._write_manifest(spark, live, batch_id)
-            return
-        previous = read_live(spark, f"{self.root}/current", {k: live[k] for k in touched if k in live}, WITH_PART)
-        if previous is None:
-            previous = spark.createDataFrame([], ORDER_SCHEMA)
-        kept = previous.select(*ORDER_COLUMNS).join(changes.select("order_id"), "order_id", "left_anti")
-        current = kept.unionByName(changes.select("row.*")).withColumn(PART, self.view.slice_of())
-        current_dir = f"{self.root}/current/batch={batch_id}"
-        result_dir = f"{self.root}/result/batch={batch_id}"
-        current.sortWithinPartitions(PART).write.mode("overwrite").parquet(current_dir)
-        rebuilt = spark.read.schema(WITH_PART).parquet(current_dir)
-        partial = self.view.report(rebuilt)
-        partial.sortWithinPartitions(PART).write.mode("overwrite").parquet(result_dir)
-        present = {r[0] for r in rebuilt.select(PART).distinct().collect()}
-        entries = {k: v for k, v in live.items() if k not in touched}
-        entries.update({k: batch_id for k in present})
-        self._write_manifest(spark, entries, batch_id)
-
-    def _write_manifest(self, spark: SparkSession, entries: dict[str, int], batch_id: int) -> None:
-        # Written every batch, so the next batch reads exactly this one.
-        spark.createDataFrame(
-            sorted(entries.items()), "part string, live_batch bigint"
-        ).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/manifest/batch={batch_id}")
-
-
-def read_live(spark: SparkSession, folder: str, slices: dict[str, int], schema) -> DataFrame | None:
-    """Rows of ``slices`` (slice -> live batch) from ``<folder>/batch=<n>/``, or None if there are none."""
-    if not slices:
-        return None
-    batches = sorted(set(slices.values()))
-    rows = spark.read.schema(schema).parquet(*[f"{folder}/batch={b}" for b in batches])
-    if len(batches) == 1:
-        return rows.filter(F.col(PART).isin(sorted(slices)))
-    wanted = spark.createDataFrame(sorted(slices.items()), f"{PART} string, _live_batch bigint")
-    located = rows.withColumn(
-        "_live_batch",
-        F.regexp_extract(F.col("_metadata.file_path"), r"/batch=([0-9]+)/", 1).cast("bigint"),
-    )
-    return located.join(wanted, [PART, "_live_batch"], "left_semi").drop("_live_batch")
-
-
-class RebuildViews:
-    """``foreachBatch`` handler applying every view's slice rebuild to a micro-batch."""
-
-    def __init__(self, root: str, views: list[View]):
-        self.rebuilds = [SliceRebuild(f"{root.rstrip('/')}/{v.name}", v) for v in views]
+    def __init__(self, root: str, report: Callable[[DataFrame], DataFrame], schema: str):
+        self.orders, self.result = f"{root}/orders", f"{root}/result"
+        self.report, self.schema = report, schema
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
-        changes = changes.persist()
-        try:
-            for rebuild in self.rebuilds:
-                rebuild.apply(spark, changes, batch_id)
-        finally:
-            changes.unpersist()
-
-
-def live_manifest(spark: SparkSession, root: str, batch_id: int | None = None) -> dict[str, int]:
-    """Slice -> batch holding its live rows, as of batch ``batch_id`` (default: the latest).
-
-    A known batch id reads that batch's manifest only; without one (or when it
-    is missing) every manifest is listed and the latest is taken.
-    """
-    root = root.rstrip("/")
-    if batch_id is not None and batch_id < 0:
-        return {}
-    if batch_id is not None:
-        try:
-            rows = spark.read.parquet(f"{root}/manifest/batch={batch_id}").collect()
-            return {r["part"]: r["live_batch"] for r in rows}
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err).lower():
-                raise
-    try:
-        manifests = spark.read.parquet(f"{root}/manifest")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
-            return {}
-        raise
-    latest = manifests.agg(F.max("batch")).first()[0]
-    if latest is None:
-        return {}
-    rows = manifests.filter(F.col("batch") == latest).select("part", "live_batch").collect()
-    return {r["part"]: r["live_batch"] for r in rows}
-
-
-def read_partials(spark: SparkSession, root: str, schema: str, batch_id: int | None = None) -> DataFrame:
-    """A view's partial report rows as of ``batch_id`` (default: the latest committed batch)."""
-    live = live_manifest(spark, root, batch_id)
-    rows = read_live(spark, f"{root}/result", live, f"{schema}, {PART} string")
-    if rows is None:
-        return spark.createDataFrame([], schema)
-    return rows.drop(PART)
+        dated = changes.select("row.*", F.explode("months").alias(MONTH))
+        dated.hint("rebalance", MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(
+            f"{self.orders}/batch={batch_id}"
+        )
+        orders = spark.read.schema(KEPT_SCHEMA).parquet(self.orders)
+        touched = orders.filter(F.col("batch") == batch_id).select(MONTH).distinct()
+        months = [row[0] for row in touched.collect()]
+        current = current_orders(orders.filter(F.col(MONTH).isin(months)).drop("batch", MONTH))
+        rows = self.report(current.filter(month_of("order_date").isin(months)))
+        rows.unionByName(touched, allowMissingColumns=True).hint("rebalance", MONTH).write.mode(
+            "overwrite"
+        ).option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(self.result)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The result table as of the last batch; empty before the first."""
+        schema = f"{self.schema}, {MONTH} string"
+        spark.createDataFrame([], schema).write.mode("ignore").partitionBy(MONTH).parquet(self.result)
+        rows = spark.read.schema(schema).parquet(self.result)
+        return rows.filter(F.col("number_of_orders").isNotNull()).drop(MONTH)
 
 
 def run_to_end(stream_writer) -> None:
@@ -224,29 +134,29 @@ def _maintain(
     spark: SparkSession,
     base_dir: str,
     name: str,
-    views: list[View],
+    report: Callable[[DataFrame], DataFrame],
+    schema: str,
     state_dir: str | None,
     max_files_per_trigger: int,
-) -> str:
-    """Run the stream to its end, maintaining ``views``; returns the tables folder."""
+) -> DataFrame:
+    """Run the stream to its end and return the table it keeps current."""
     root = _state_root(spark, name, state_dir)
-    changes = current_order_changes(order_stream(spark, base_dir, max_files_per_trigger), views)
+    refresh = MonthlyRefresh(root, report, schema)
     run_to_end(
-        changes.writeStream.outputMode("update")
-        .foreachBatch(RebuildViews(f"{root}/tables", views))
+        changed_orders(order_stream(spark, base_dir, max_files_per_trigger))
+        .writeStream.outputMode("update")
+        .foreachBatch(refresh)
         .option("checkpointLocation", f"{root}/checkpoint")
         .queryName(f"{name}_{uuid.uuid4().hex[:8]}")
     )
-    return f"{root}/tables"
+    return refresh.table(spark)
 
 
-KEY = ["order_month", "country_code", "region"]
-CUSTOMER_PARTIAL = (
+MONTHLY_SCHEMA = (
     "order_month date, country_code string, region string, number_of_orders bigint, "
-    "number_customers bigint, total_due_sum decimal(38,4)"
+    "number_customers bigint, number_sales_people bigint, total_w_tax decimal(38,2)"
 )
-SELLER_PARTIAL = "order_month date, country_code string, region string, number_sales_people bigint"
-DAILY_PARTIAL = (
+DAILY_SCHEMA = (
     "order_day date, country_code string, region string, number_of_orders bigint, "
     "total_due_sum decimal(38,4)"
 )
@@ -261,65 +171,21 @@ def stream_monthly_region_sales(
     base_dir: str,
     state_dir: str | None = None,
     max_files_per_trigger: int = 1,
-    buckets: int = 16,
 ) -> DataFrame:
     """Monthly region sales kept current from the order stream.
 
-    Two views are maintained: per (month, customer bucket) the orders, distinct
-    customers and exact revenue, and per (month, salesperson bucket) the
-    distinct salespeople.  The result sums the partials per month and region
-    and rounds revenue at the end.  ``state_dir`` holds the stream checkpoint
-    and the maintained tables; pass the same folder again to resume after a
-    stop.  By default a new folder under the session's shared work folder is
-    used.
+    ``state_dir`` holds the stream checkpoint and the maintained tables; pass the same
+    folder again to resume after a stop.  By default a new folder under the session's
+    shared work folder is used.
     """
     territory = SalesTables(spark, base_dir).territory
 
-    def by_customer(current: DataFrame) -> DataFrame:
-        return (
-            orders_by_territory(current, territory)
-            .groupBy(month_start("order_date").alias("order_month"), "country_code", "region", PART)
-            .agg(
-                F.count("order_id").alias("number_of_orders"),
-                F.countDistinct("customer_id").alias("number_customers"),
-                money(F.sum("total_due")).alias("total_due_sum"),
-            )
-        )
-
-    def by_seller(current: DataFrame) -> DataFrame:
-        return (
-            orders_by_territory(current, territory)
-            .groupBy(month_start("order_date").alias("order_month"), "country_code", "region", PART)
-            .agg(F.countDistinct("sales_person_id").alias("number_sales_people"))
-        )
+    def report(current: DataFrame) -> DataFrame:
+        return monthly_region_sales_from(current, territory).withColumn(MONTH, month_of("order_month"))
 
-    views = [
-        View("customers", month_slice("customer_id", buckets), by_customer),
-        View("sales_people", month_slice("sales_person_id", buckets), by_seller),
-    ]
-    tables = _maintain(spark, base_dir, "monthly_region_sales", views, state_dir, max_files_per_trigger)
-    customers = (
-        read_partials(spark, f"{tables}/customers", CUSTOMER_PARTIAL)
-        .groupBy(*KEY)
-        .agg(
-            F.sum("number_of_orders").cast("bigint").alias("number_of_orders"),
-            F.sum("number_customers").cast("bigint").alias("number_customers"),
-            F.sum("total_due_sum").alias("total_due_sum"),
-        )
-    )
-    sellers = (
-        read_partials(spark, f"{tables}/sales_people", SELLER_PARTIAL)
-        .groupBy(*KEY)
-        .agg(F.sum("number_sales_people").cast("bigint").alias("number_sales_people"))
-    )
-    report = customers.join(sellers, KEY, "left").select(
-        *KEY,
-        "number_of_orders",
-        "number_customers",
-        F.coalesce("number_sales_people", F.lit(0).cast("bigint")).alias("number_sales_people"),
-        round_half_up("total_due_sum", 2).alias("total_w_tax"),
+    return _maintain(
+        spark, base_dir, "monthly_region_sales", report, MONTHLY_SCHEMA, state_dir, max_files_per_trigger
     )
-    return publish_table(report, "current_monthly_region_sales", tables)
 
 
 def stream_daily_order_counts(
@@ -327,35 +193,22 @@ def stream_daily_order_counts(
     base_dir: str,
     state_dir: str | None = None,
     max_files_per_trigger: int = 1,
-    buckets: int = 16,
 ) -> DataFrame:
-    """Daily orders and exact revenue per region from the order stream, by order date.
-
-    Maintained per (month, customer bucket) and summed per day and region.
-    """
+    """Daily orders and exact revenue per region from the order stream, by order date."""
     territory = SalesTables(spark, base_dir).territory
 
     def report(current: DataFrame) -> DataFrame:
         return (
             orders_by_territory(current, territory)
-            .groupBy(day_start("order_date").alias("order_day"), "country_code", "region", PART)
+            .groupBy(day_start("order_date").alias("order_day"), "country_code", "region")
             .agg(
                 F.count("order_id").alias("number_of_orders"),
                 money(F.sum("total_due")).alias("total_due_sum"),
             )
+            .withColumn(MONTH, month_of("order_day"))
         )
 
-    views = [View("orders", month_slice("customer_id", buckets), report)]
-    tables = _maintain(spark, base_dir, "daily_order_counts", views, state_dir, max_files_per_trigger)
-    report = (
-        read_partials(spark, f"{tables}/orders", DAILY_PARTIAL)
-        .groupBy("order_day", "country_code", "region")
-        .agg(
-            F.sum("number_of_orders").cast("bigint").alias("number_of_orders"),
-            money(F.sum("total_due_sum")).alias("total_due_sum"),
-        )
-    )
-    return publish_table(report, "current_daily_order_counts", tables)
+    return _maintain(spark, base_dir, "daily_order_counts", report, DAILY_SCHEMA, state_dir, max_files_per_trigger)
 
 
 def stream_customer_rollup(
@@ -363,37 +216,34 @@ def stream_customer_rollup(
     base_dir: str,
     state_dir: str | None = None,
     max_files_per_trigger: int = 1,
-    buckets: int = 16,
 ) -> DataFrame:
     """Per-individual order count, spend and last order date kept current from the stream.
 
-    Count, sum and maximum all combine over disjoint parts of a customer's
-    orders, so the rollup is kept per (month, customer bucket) slice as
-    per-customer partials and combined per customer at the end (at most one
-    partial per customer and month).  A late row rebuilds one slice.
+    The maintained table has one row per individual and month, so a late order renews one
+    month of it, not every order its customers ever placed.  Count, sum and
+    maximum combine over the months when the rollup is read.
     """
-    individual = SalesTables(spark, base_dir).individual
+    individuals = SalesTables(spark, base_dir).individual.select("customer_id").distinct()
 
     def report(current: DataFrame) -> DataFrame:
-        return current.groupBy("customer_id", PART).agg(
-            F.count("order_id").alias("number_of_orders"),
-            money(F.sum("total_due")).alias("total_amount"),
-            F.max("order_date").alias("date_last_order"),
+        return (
+            current.groupBy("customer_id", month_of("order_date").alias(MONTH))
+            .agg(
+                F.count("order_id").alias("number_of_orders"),
+                money(F.sum("total_due")).alias("total_amount"),
+                F.max("order_date").alias("date_last_order"),
+            )
+            .join(individuals, "customer_id", "left_semi")
         )
 
-    views = [View("customers", month_slice("customer_id", buckets), report)]
-    tables = _maintain(spark, base_dir, "customer_rollup", views, state_dir, max_files_per_trigger)
-    rollup = (
-        read_partials(spark, f"{tables}/customers", ROLLUP_SCHEMA)
-        .groupBy("customer_id")
-        .agg(
-            F.sum("number_of_orders").cast("bigint").alias("number_of_orders"),
-            money(F.sum("total_amount")).alias("total_amount"),
-            F.max("date_last_order").alias("date_last_order"),
-        )
-        .join(individual.select("customer_id"), "customer_id", "left_semi")
+    months = _maintain(
+        spark, base_dir, "customer_rollup", report, ROLLUP_SCHEMA, state_dir, max_files_per_trigger
+    )
+    return months.groupBy("customer_id").agg(
+        F.sum("number_of_orders").cast("bigint").alias("number_of_orders"),
+        money(F.sum("total_amount")).alias("total_amount"),
+        F.max("date_last_order").alias("date_last_order"),
     )
-    return publish_table(rollup, "current_customer_rollup", tables)
 
 
 def late_order_alerts(stream: DataFrame, threshold_days: int = 30) -> DataFrame:

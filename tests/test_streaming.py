@@ -71,3 +71,50 @@ def test_daily_stream_matches_batch(spark, sf001):
     daily = st.stream_daily_order_counts(spark, sf001)
     _, expected = duckdb_rows(sf001, reference_sql("daily_order_counts"))
     assert_same_rows(frame_rows(daily), expected, label="stream_daily_order_counts")
+
+
+def test_a_late_row_renews_its_month_only(spark):
+    source, state = (tempfile.mkdtemp(prefix="salesloom-months-") for _ in range(2))
+    spark.createDataFrame(
+        [(1, "North", "XX", "Made up")], "territory_id int, name string, country_code string, territory_group string"
+    ).write.parquet(f"{source}/{S.TERRITORY}.parquet")
+
+    def arrive(*orders) -> None:
+        rows = spark.createDataFrame(orders, "order_id long, revision_number short, order_date string, total_due string")
+        columns = {
+            "customer_id": F.lit(7),
+            "territory_id": F.lit(1),
+            "modified_date": F.lit("2024-06-01"),
+        }
+        rows = rows.withColumns(columns)
+        rows.select(
+            [
+                (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in S.SCHEMAS[S.ORDERS].fields
+            ]
+        ).coalesce(1).write.mode("append").parquet(f"{source}/{S.ORDERS}.parquet")
+
+    def report() -> dict:
+        rows = st.stream_monthly_region_sales(spark, source, state_dir=state).collect()
+        return {f"{r.order_month:%Y-%m}": (r.number_of_orders, int(r.total_w_tax)) for r in rows}
+
+    def files() -> dict:
+        found = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(f"{state}/result")
+        by_month = {}
+        for row in found.select("path", "month").collect():
+            by_month.setdefault(str(row.month), set()).add(row.path)
+        return by_month
+
+    arrive((1, 1, "2024-01-05", "10"), (2, 1, "2024-02-05", "20"), (3, 1, "2024-03-05", "40"))
+    assert report() == {"2024-01": (1, 10), "2024-02": (1, 20), "2024-03": (1, 40)}
+    before = files()
+    arrive((4, 1, "2024-01-09", "5"), (4, 1, "2024-01-09", "5"))
+    assert report() == {"2024-01": (2, 15), "2024-02": (1, 20), "2024-03": (1, 40)}
+    after = files()
+    assert [month for month in before if before[month] != after[month]] == [min(before)]
+
+    # A revision moves the only order of February to March, and one that is outdated changes nothing.
+    arrive((2, 3, "2024-03-01", "21"))
+    assert report() == {"2024-01": (2, 15), "2024-03": (2, 61)}
+    arrive((2, 2, "2024-02-05", "99"))
+    assert report() == {"2024-01": (2, 15), "2024-03": (2, 61)}
