@@ -1,21 +1,16 @@
-"""Approximate reports for very large order volumes, each with a stated error bound."""
+"""Approximate reports for very large order volumes, each within a stated error."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions import month_start, round_half_up
 from salesloom.operators.current_orders import current_orders
 from salesloom.plans.monthly_reports import orders_by_territory
-from salesloom.session import ship_with_tasks, work_dir
+from salesloom.session import work_dir
 from salesloom.sources.tables import SalesTables
 
-ship_with_tasks(__name__)
-
 
 def approx_monthly_region_customers(tables: SalesTables, lg_k: int = 14) -> DataFrame:
     """Monthly region sales with distinct customers and salespeople from HLL sketches.
@@ -63,61 +58,23 @@ def approx_order_value_quantiles(tables: SalesTables, accuracy: int = 1000) -> D
     )
 
 
-def misra_gries(counters: int):
-    """A ``mapInPandas`` function: a Misra-Gries summary of ``customer_id`` per partition.
-
-    Keeps at most ``counters`` customers per partition; every kept count is at
-    most ``rows / (counters + 1)`` below the true count in that partition, and
-    customers left out had at most that many rows.  One extra row with a null
-    ``customer_id`` carries the partition's row count.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = batch["customer_id"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        kept = pd.DataFrame(
-            {"customer_id": summary.index.astype("int64"), "partial": summary.values.astype("int64")}
-        )
-        total = pd.DataFrame({"customer_id": pd.array([None], dtype="Int64"), "partial": [rows]})
-        yield pd.concat([kept.astype({"customer_id": "Int64"}), total], ignore_index=True)
-
-    return summarise
-
+def approx_heavy_hitter_customers(tables: SalesTables, share: float = 0.01) -> DataFrame:
+    """Customers holding at least ``share`` of all current orders.
 
-def approx_heavy_hitter_customers(
-    tables: SalesTables, share: float = 0.01, error: float = 0.001
-) -> DataFrame:
-    """Customers holding at least ``share`` of all current orders, within ``error``.
-
-    Each partition keeps a Misra-Gries summary with enough counters that the
-    summed estimates undercount by at most ``error / 2`` of all orders, plus its
-    row count.  Only those summaries (a bounded number of rows per task) leave
-    the tasks; they are checkpointed, so the order total and the estimates
-    come from one pass over the orders.  Customers whose estimate reaches
-    ``share - error / 2`` are reported, which includes every customer at or
-    above ``share`` and no customer below ``share - error``.
+    Counting per customer aggregates before its shuffle, so a hot customer costs no more
+    than any other and the counts, though estimates would do, are exact.  They are
+    checkpointed, so the total and the customers come from one pass over the orders.
     """
     work_dir(tables.spark)
-    counters = int(2 / error) + 1
-    current = current_orders(tables.orders).select("customer_id")
-    summaries = current.mapInPandas(
-        misra_gries(counters), "customer_id bigint, partial bigint"
-    ).checkpoint()
-    total = summaries.filter(F.col("customer_id").isNull()).agg(F.sum("partial")).scalar()
-    estimates = (
-        summaries.filter(F.col("customer_id").isNotNull())
+    counts = (
+        current_orders(tables.orders)
         .groupBy("customer_id")
-        .agg(F.sum("partial").alias("estimated_orders"))
+        .agg(F.count(F.lit(1)).alias("estimated_orders"))
+        .checkpoint()
     )
-    return estimates.filter(F.col("estimated_orders") >= (share - error / 2) * total).select(
-        "customer_id",
-        F.col("estimated_orders").cast("bigint").alias("estimated_orders"),
-        (F.col("estimated_orders") / total).alias("share"),
+    total = counts.agg(F.sum("estimated_orders")).scalar()
+    return (
+        counts.filter(F.col("customer_id").isNotNull())
+        .withColumn("share", F.col("estimated_orders") / total)
+        .filter(F.col("share") >= share)
     )

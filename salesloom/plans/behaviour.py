@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salesloom.functions import calendar_day_diff, day_start, money, month_start, round_half_up
 from salesloom.operators.current_orders import current_orders
 from salesloom.operators.customers import ACTIVE, recency_status
-from salesloom.operators.ranking import quantile_score, value_rank
+from salesloom.operators.ranking import add_scores, score_bounds
 from salesloom.plans.customer_reports import customer_profile, dated_rollup
 from salesloom.plans.monthly_reports import monthly_region_sales, orders_by_territory
 from salesloom.sources.tables import SalesTables
@@ -288,12 +288,12 @@ def customer_spend_deciles(tables: SalesTables, levels: int = 10) -> DataFrame:
 
     A customer's rank is 1 + the customers of the same country with a strictly
     smaller exact spend; decile = 1 + floor(10 (rank - 1) / n).  Ranks are exact
-    and computed without a per-country window (see :func:`value_rank`).
+    and computed without a per-country window (see :mod:`salesloom.operators.ranking`).
     """
     profile = customer_profile(tables).select("customer_id", "country_code", "total_unrounded")
-    ranked = value_rank(profile, "total_unrounded", by=["country_code"], size_name="n")
+    bounds = score_bounds(profile, "total_unrounded", "country_code", levels)
     per_decile = (
-        ranked.withColumn("decile", quantile_score("rank", "n", levels))
+        add_scores(profile, bounds, {"decile": (F.col("country_code"), F.col("total_unrounded"))})
         .groupBy("country_code", "decile")
         .agg(
             F.count(F.lit(1)).alias("customers"),
@@ -323,47 +323,22 @@ def customer_rfm_scores(tables: SalesTables, levels: int = 5) -> DataFrame:
     For each measure, rank = 1 + the customers strictly worse on it (longer
     since the last order, fewer orders, lower exact spend) and score = 1 +
     floor(5 (rank - 1) / n).  ``rfm_code`` joins the three digits.  The three
-    measures are stacked into one long table and ranked in a single pass, with
-    the measure as the group (see :func:`value_rank`).
+    measures are ranked in a single pass, with the measure as the group, and each
+    customer's figures are then compared with the few score limits that result.
     """
     rows = recency_status(dated_rollup(tables)).select(
         "customer_id", "days_diff", "number_of_orders", "total_amount"
     )
-    key = "decimal(38,4)"
+    measures = {"r": -F.col("days_diff"), "f": F.col("number_of_orders"), "m": F.col("total_amount")}
+    measures = {name: value.cast("decimal(38,4)") for name, value in measures.items()}
     stacked = rows.select(
-        "customer_id",
-        F.explode(
-            F.array(
-                F.struct(F.lit("r").alias("measure"), (-F.col("days_diff")).cast(key).alias("key")),
-                F.struct(F.lit("f").alias("measure"), F.col("number_of_orders").cast(key).alias("key")),
-                F.struct(F.lit("m").alias("measure"), F.col("total_amount").cast(key).alias("key")),
-            )
-        ).alias("m"),
-    ).select("customer_id", "m.measure", "m.key")
-    ranked = value_rank(stacked, "key", by=["measure"], size_name="n").withColumn(
-        "score", quantile_score("rank", "n", levels)
-    )
-    scores = ranked.groupBy("customer_id").agg(
-        *[
-            F.max(F.when(F.col("measure") == m, F.col("score"))).alias(f"{m}_score")
-            for m in ("r", "f", "m")
-        ]
-    )
-    scored = rows.join(scores, "customer_id")
-    return scored.select(
-        "customer_id",
-        "days_diff",
-        "number_of_orders",
-        "total_amount",
-        "r_score",
-        "f_score",
-        "m_score",
-        F.concat(
-            F.col("r_score").cast("string"),
-            F.col("f_score").cast("string"),
-            F.col("m_score").cast("string"),
-        ).alias("rfm_code"),
+        F.inline(F.array(*[F.struct(F.lit(name).alias("measure"), value.alias("key")) for name, value in measures.items()]))
+    )
+    bounds = score_bounds(stacked, "key", "measure", levels)
+    scored = add_scores(
+        rows, bounds, {f"{name}_score": (F.lit(name), value) for name, value in measures.items()}
     )
+    return scored.withColumn("rfm_code", F.concat("r_score", "f_score", "m_score"))
 
 
 def customer_address_history(tables: SalesTables) -> DataFrame:

@@ -13,6 +13,7 @@ customer-sized inputs that are all joined on ``customer_id``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -115,6 +116,7 @@ def customer_profile(
     keep_incomplete: bool = False,
     normalize_title: bool = False,
     orders_until: dt.datetime | None = None,
+    pick: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The shared customer profile behind every customer report.
 
@@ -127,12 +129,11 @@ def customer_profile(
     address does not resolve and zero orders (``INACTIVE``) where there are
     none.  ``total_unrounded`` is the exact spend, ``total_amount`` the spend
     rounded half away from zero to 3 places.
+
+    ``pick`` may choose a few rows by their figures and address, such as the top
+    200.  Names, e-mail and account are then looked up for these only.
     """
     rollup = dated_rollup(tables, as_of, orders_until)
-
-    identity = customer_identity(
-        tables.individual, tables.contact, tables.account, normalize_title=normalize_title
-    )
     how = "left" if keep_incomplete else "inner"
     located = latest_address(tables.individual, tables.customer_address).join(
         address_geography(
@@ -142,7 +143,7 @@ def customer_profile(
         how,
     )
     if keep_incomplete:
-        base = identity.join(located, "customer_id", "left").join(
+        base = tables.individual.select("customer_id").join(located, "customer_id", "left").join(
             rollup.drop("as_of_date"), "customer_id", "left"
         )
         base = base.withColumns(
@@ -153,7 +154,7 @@ def customer_profile(
             }
         )
     else:
-        base = rollup.join(identity, "customer_id").join(located, "customer_id")
+        base = rollup.join(located, "customer_id")
 
     profiled = recency_status(base.withColumnRenamed("total_amount", "total_unrounded"), inactive_days)
     if keep_incomplete:
@@ -163,9 +164,21 @@ def customer_profile(
                 F.col("activity_status")
             ),
         )
-    return profiled.withColumn("total_amount", round_half_up("total_unrounded", 3)).select(
-        *PROFILE_COLUMNS
-    )
+    profiled = profiled.withColumn("total_amount", round_half_up("total_unrounded", 3))
+    individual, contact, account = tables.individual, tables.contact, tables.account
+    if pick is not None:
+        work_dir(tables.spark)
+        profiled = pick(profiled).checkpoint()
+        individual = individual.join(profiled.select("customer_id"), "customer_id", "left_semi")
+        contact = contact.join(individual.select("contact_id"), "contact_id", "left_semi")
+        account = account.join(profiled.select("customer_id"), "customer_id", "left_semi")
+    identity = customer_identity(individual, contact, account, normalize_title=normalize_title)
+    return profiled.join(identity, "customer_id").select(*PROFILE_COLUMNS)
+
+
+def _first(rows: DataFrame, limit: int, *order: Column) -> DataFrame:
+    """The first ``limit`` rows; sort and limit stay adjacent, so Spark merges one short list per partition."""
+    return rows.orderBy(*order).limit(limit)
 
 
 def _country(country_from: str) -> Column:
@@ -185,18 +198,14 @@ def customer_overview(
 ) -> DataFrame:
     """Top ``limit`` individuals by lifetime spend (rounded to 3 places).
 
-    Ties go to the lower ``customer_id``; rows come sorted that way.  The sort
-    and limit stay adjacent so Spark plans a per-partition top-k and one small
-    merge instead of a global sort.  ``country_from="country_code"`` shows the
-    real country code of the latest address instead of the territory name.
+    Ties go to the lower ``customer_id``; rows come sorted that way.
+    ``country_from="country_code"`` shows the real country code of the latest
+    address instead of the territory name.
     """
     profile_options.setdefault("as_of", UNDATED)
-    profile = customer_profile(tables, **profile_options)
-    return (
-        _report(profile, OVERVIEW_COLUMNS, country_from)
-        .orderBy(F.col("total_amount").desc(), F.col("customer_id").asc())
-        .limit(limit)
-    )
+    order = F.col("total_amount").desc(), F.col("customer_id").asc()
+    profile = customer_profile(tables, pick=lambda rows: _first(rows, limit, *order), **profile_options)
+    return _first(_report(profile, OVERVIEW_COLUMNS, country_from), limit, *order)
 
 
 def lapsed_top_customers(
@@ -212,13 +221,13 @@ def lapsed_top_customers(
     The filter precedes the limit, and both use the unrounded total; the shown
     ``total_amount`` is rounded to 3 places afterwards.
     """
-    profile = customer_profile(tables, as_of=as_of, inactive_days=inactive_days, **profile_options)
-    top = (
-        profile.filter(F.col("days_diff") >= inactive_days)
-        .orderBy(F.col("total_unrounded").desc(), F.col("customer_id").asc())
-        .limit(limit)
-    )
-    return _report(top, LAPSED_COLUMNS, country_from)
+    order = F.col("total_unrounded").desc(), F.col("customer_id").asc()
+
+    def lapsed(rows: DataFrame) -> DataFrame:
+        return _first(rows.filter(F.col("days_diff") >= inactive_days), limit, *order)
+
+    profile = customer_profile(tables, as_of=as_of, inactive_days=inactive_days, pick=lapsed, **profile_options)
+    return _report(_first(profile, limit, *order), LAPSED_COLUMNS, country_from)
 
 
 def customer_activity(
@@ -230,10 +239,15 @@ def customer_activity(
     **profile_options,
 ) -> DataFrame:
     """Activity label for each profiled individual; the ``limit`` highest ids, descending."""
-    profile = customer_profile(tables, as_of=as_of, inactive_days=inactive_days, **profile_options)
-    return (
-        _report(profile, ACTIVITY_COLUMNS, country_from).orderBy(F.col("customer_id").desc()).limit(limit)
+    order = F.col("customer_id").desc()
+    profile = customer_profile(
+        tables,
+        as_of=as_of,
+        inactive_days=inactive_days,
+        pick=lambda rows: _first(rows, limit, order),
+        **profile_options,
     )
+    return _first(_report(profile, ACTIVITY_COLUMNS, country_from), limit, order)
 
 
 def north_named_territory() -> Column:
