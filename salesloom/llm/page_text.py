@@ -18,7 +18,10 @@ TOKEN = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
-UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
+SHOWING = re.compile(r"(?:^|[;\s])(display|visibility)\s*:\s*([a-z-]+)", re.IGNORECASE)
+STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+STYLE_RULE = re.compile(r"([^{}]*+)\{([^{}]*+)(\}|\{|\Z)")
+SIMPLE_SELECTOR = re.compile(r"[a-z][a-z0-9]*|[a-z0-9]*[.#][\w-]+", re.IGNORECASE)
 
 #: Elements without content, elements whose content is not markup, and elements that are never shown.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -46,16 +49,23 @@ SCOPE = frozenset("td th table caption html button".split())
 DEEPEST_INDENT, WIDEST_COLUMN = 8, 40
 
 
+#: Text of a table cell, and how many columns and rows it covers.
+Cell = tuple[str, int, int]
+
+
 class Element:
-    """An open element; ``parts`` takes text, line breaks (1, or 2 with a blank line) and finished blocks."""
+    """An open element; ``parts`` takes text, line breaks (1, or 2 with a blank line) and finished blocks.
 
-    __slots__ = ("cells", "number", "parts", "rows", "span", "tag", "unseen")
+    Nothing in an ``unseen`` element is shown.  The text of a ``veiled`` one is not, but elements in it may be.
+    """
 
-    def __init__(self, tag: str, parts: list, unseen: bool) -> None:
-        self.tag, self.parts, self.unseen = tag, parts, unseen
-        self.rows: list[list[str]] = []
-        self.cells: list[str] = []
-        self.number = self.span = 1
+    __slots__ = ("across", "cells", "down", "number", "parts", "rows", "tag", "unseen", "veiled")
+
+    def __init__(self, tag: str, parts: list, unseen: bool, veiled: bool) -> None:
+        self.tag, self.parts, self.unseen, self.veiled = tag, parts, unseen, veiled
+        self.rows: list[list[Cell] | None] = []
+        self.cells: list[Cell] = []
+        self.number = self.across = self.down = 1
 
 
 def laid_out(parts: list) -> str:
@@ -90,35 +100,116 @@ def laid_out(parts: list) -> str:
     return "\n".join(lines)
 
 
-def aligned(rows: list[list[str]]) -> str:
-    """Table rows with their columns lined up."""
-    widths: list[int] = []
+def on_grid(rows: list[list[Cell] | None]) -> list[list[str]]:
+    """Each row's text by column, empty where a cell reaches over from the left or from above.
+
+    A ``None`` between rows ends a section of the table, beyond which no cell reaches.
+    """
+    grid: list[list[str]] = []
+    covered: list[int] = []
     for row in rows:
+        if row is None:
+            covered.clear()
+            continue
+        line: list[str] = []
+
+        def skip(line: list[str] = line) -> None:
+            while len(line) < len(covered) and covered[len(line)]:
+                covered[len(line)] -= 1
+                line.append("")
+
+        for text, across, down in row:
+            skip()
+            covered.extend([0] * (len(line) + across - len(covered)))
+            covered[len(line) : len(line) + across] = [down - 1] * across
+            line += [text, *[""] * (across - 1)]
+        for i in range(len(line), len(covered)):
+            covered[i] = max(covered[i] - 1, 0)
+        grid.append(line)
+    return grid
+
+
+def aligned(rows: list[list[Cell] | None]) -> str:
+    """A table's rows with their columns lined up.
+
+    A row that holds a page's layout rather than data, with paragraphs or long lines in a
+    cell of several lines, has its cells one below the other instead.
+    """
+    grid = [[cell.split("\n") for cell in row] for row in on_grid(rows) if any(row)]
+    pages = [
+        any(len(cell) > 1 and ("" in cell or len(max(cell, key=len)) > WIDEST_COLUMN) for cell in row) for row in grid
+    ]
+    widths: list[int] = []
+    for row, page in zip(grid, pages, strict=True):
         widths.extend([0] * (len(row) - len(widths)))
-        for i, cell in enumerate(row):
-            if widths[i] < len(cell) <= WIDEST_COLUMN:
-                widths[i] = len(cell)
-    return "\n".join("  ".join(map(str.ljust, row, widths)).rstrip() for row in rows if any(row))
+        for i, cell in enumerate(row if not page else []):
+            widths[i] = max([widths[i], *(len(line) for line in cell if len(line) <= WIDEST_COLUMN)])
+    lines: list[str] = []
+    for i, (row, page) in enumerate(zip(grid, pages, strict=True)):
+        if i and (page or pages[i - 1]):
+            lines.append("")
+        if page:
+            lines.append("\n\n".join("\n".join(cell) for cell in row if any(cell)))
+        else:
+            for level in range(max(map(len, row))):
+                texts = [cell[level] if level < len(cell) else "" for cell in row]
+                lines.append("  ".join(map(str.ljust, texts, widths)).rstrip())
+    return "\n".join(lines)
+
 
+def _showing(style: str) -> dict[str, str]:
+    return {name.lower(): value.lower() for name, value in SHOWING.findall(style)}
 
-def _hidden(attributes: str) -> bool:
-    if "hidden" not in attributes.lower() and "none" not in attributes.lower() and "collapse" not in attributes.lower():
-        return False
-    found = {k.lower(): (v or "").strip("\"'") for k, v in ATTRIBUTE.findall(attributes)}
-    return "hidden" in found or bool(UNSEEN_STYLE.search(html.unescape(found.get("style", ""))))
+
+def _span(name: str, attributes: str, most: int) -> int:
+    found = re.search(name + r"\s*=\s*[\"']?(\d{1,5})", attributes, re.IGNORECASE)
+    return min(max(int(found[1]), 1), most) if found else 1
 
 
 class Page:
     """Reads one page into its text.
 
     As in browsers, text that is not white space ends an open head, and cell tags outside a table count for nothing.
+    Of style sheets, rules for a tag, a class or an id apply from where they stand on; those for special media do not.
     """
 
     def __init__(self) -> None:
-        self.stack = [Element("", [], False)]
+        self.stack = [Element("", [], False, False)]
+        self.rules: dict[str, dict[str, str]] = {}
         self.open: dict[str, int] = {}
         self.lists = 0
 
+    def read_style(self, sheet: str) -> None:
+        """Note which elements a style sheet hides or shows."""
+        sheet, at = STYLE_COMMENT.sub("", sheet), 0
+        while rule := STYLE_RULE.match(sheet, at):
+            selectors, style, end = rule.groups()
+            at = rule.end()
+            if end == "{":
+                depth = 2
+                while depth and (brace := re.compile("[{}]").search(sheet, at)):
+                    depth += 1 if brace[0] == "{" else -1
+                    at = brace.end()
+                if depth:
+                    return
+            elif showing := _showing(style):
+                for selector in selectors.rpartition(";")[2].split(","):
+                    if SIMPLE_SELECTOR.fullmatch(selector.strip()):
+                        self.rules.setdefault(selector.strip(), {}).update(showing)
+            at += sheet.startswith("}", at)
+
+    def showing(self, tag: str, attributes: str) -> dict[str, str]:
+        """``display`` and ``visibility`` of an element, where its attributes or a style sheet set them."""
+        if not self.rules and not re.search("hidden|style", attributes, re.IGNORECASE):
+            return {}
+        found = {k.lower(): html.unescape((v or "").strip("\"'")) for k, v in ATTRIBUTE.findall(attributes)}
+        shown = {"display": "none"} if "hidden" in found else {}
+        if self.rules:
+            names = [f".{name}" for name in found.get("class", "").split()] + [f"#{found.get('id', '')}"]
+            for selector in [tag, *(prefix + name for name in names for prefix in ("", tag))]:
+                shown |= self.rules.get(selector, {})
+        return shown | _showing(found.get("style", ""))
+
     def close_last(self) -> None:
         done = self.stack.pop()
         tag, into = done.tag, self.stack[-1]
@@ -139,10 +230,12 @@ class Page:
                 into.parts += [1, (mark + "\n".join(lines)[len(indent) :],), 1]
         elif tag in ("td", "th"):
             row = next((e for e in reversed(self.stack) if e.tag in ("tr", "table")), into)
-            row.cells += [" ".join(laid_out(done.parts).split()), *[""] * (done.span - 1)]
+            row.cells.append((laid_out(done.parts), done.across, done.down))
+        elif tag in ("thead", "tbody", "tfoot"):
+            into.rows.append(None)
         elif tag in ("tr", "table"):
             table = done if tag == "table" else next((e for e in reversed(self.stack) if e.tag == "table"), None)
-            if done.cells and table is not None:
+            if table is not None and (done.cells or tag == "tr"):
                 table.rows.append(done.cells)
             elif done.cells:
                 into.parts += [1, (aligned([done.cells]),), 1]
@@ -155,6 +248,11 @@ class Page:
         elif tag in BLOCK:
             done.parts.append(2 if tag in SPACED else 1)
 
+    def text(self, text: str) -> None:
+        top = self.stack[-1]
+        if not top.unseen and not top.veiled:
+            top.parts.append(html.unescape(text) if "&" in text else text)
+
     def close(self, tags: frozenset[str], scope: frozenset[str]) -> None:
         """Close the innermost of ``tags`` and all within it, unless one of ``scope`` lies between."""
         if not any(self.open.get(t) for t in tags):
@@ -181,12 +279,14 @@ class Page:
             if tag in ("br", "hr") and not top.unseen:
                 top.parts.append(1)
             return
-        unseen = top.unseen or tag in UNSEEN or _hidden(attributes)
-        made = Element(tag, [] if tag in ("li", "td", "th", "pre") else top.parts, unseen)
+        showing = self.showing(tag, attributes)
+        unseen = top.unseen or tag in UNSEEN or showing.get("display") == "none"
+        veiled = showing["visibility"] in ("hidden", "collapse") if "visibility" in showing else top.veiled
+        made = Element(tag, [] if tag in ("li", "td", "th", "pre") else top.parts, unseen, veiled)
         if tag in BLOCK and made.parts is top.parts and not unseen:
             top.parts.append(2 if tag in SPACED else 1)
-        if tag in ("td", "th") and (span := re.search(r"colspan\s*=\s*[\"']?(\d{1,4})", attributes, re.IGNORECASE)):
-            made.span = min(max(int(span[1]), 1), 1000)
+        if tag in ("td", "th"):
+            made.across, made.down = _span("colspan", attributes, 1000), _span("rowspan", attributes, 65534)
         if tag == "ol" and (first := re.search(r"\bstart\s*=\s*[\"']?(\d{1,9})", attributes, re.IGNORECASE)):
             made.number = int(first[1])
         self.stack.append(made)
@@ -212,8 +312,9 @@ def visible_text(page: str | None) -> str | None:
                 lower = page.lower() if lower is None and len(page.lower()) == size else lower
                 end = lower.find("</" + tag, at) if lower is not None else page.find("</" + started, at)
                 end = size if end < 0 else end
-                if not reader.stack[-1].unseen:
-                    reader.stack[-1].parts.append(html.unescape(page[at:end]))
+                if tag == "style":
+                    reader.read_style(page[at:end])
+                reader.text(page[at:end])
                 at = end
         elif ended:
             tag = ended.lower()
@@ -222,8 +323,7 @@ def visible_text(page: str | None) -> str | None:
             text = token[0]
             if reader.stack[-1].tag == "head" and text.strip():
                 reader.close_last()
-            if not reader.stack[-1].unseen:
-                reader.stack[-1].parts.append(html.unescape(text) if "&" in text else text)
+            reader.text(text)
     while len(reader.stack) > 1:
         reader.close_last()
     return laid_out(reader.stack[0].parts)

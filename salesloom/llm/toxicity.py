@@ -26,10 +26,9 @@ from pyspark.sql import types as T
 from salesloom.llm.words import word_blocks
 from salesloom.session import work_dir
 
-#: At most so many labelled rows, chosen by hash, are learned from; so the lexicon stays small enough to broadcast.
+#: At most so many labelled rows, chosen by hash, are learned from.  An entry of the lexicon needs
+#: several of them to be significant, so the lexicon stays small enough to send to every task.
 LABELLED_ROWS = 50_000
-#: Most entries of the lexicon, strongest first.
-LEXICON_ENTRIES = 100_000
 STEM_BYTES = 4
 #: Least log-odds of an entry, in standard errors and as such; milder leanings come from topics and copies.
 SIGNIFICANT, STRONG = 3.0, 1.5
@@ -98,7 +97,6 @@ def learn_lexicon(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         "stem",
         ((F.col("t") + PRIOR_TEXTS * share) / (F.col("t") + F.col("c") + PRIOR_TEXTS)).alias("prior"),
         F.when((odds > SIGNIFICANT * error) & (odds > STRONG), odds).otherwise(0.0).alias("odds"),
-        (odds / error).alias("strength"),
     )
     odds, error = _log_odds(F.col("toxic"), F.col("clean"), F.col("prior"), texts)
     own = (
@@ -108,11 +106,8 @@ def learn_lexicon(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         .filter((F.col("odds") > STRONG) | (F.col("stem_odds") > 0))
     )
     found = (
-        own.select("word", F.greatest("odds", F.lit(NEUTRAL)).alias("odds"), "strength")
-        .unionByName(stems.filter("odds > 0").select(F.bitwise_not("stem").alias("word"), "odds", "strength"))
-        .orderBy(F.desc("strength"), "word")
-        .limit(LEXICON_ENTRIES)
-        .select("word", "odds")
+        own.select("word", F.greatest("odds", F.lit(NEUTRAL)).alias("odds"))
+        .unionByName(stems.filter("odds > 0").select(F.bitwise_not("stem").alias("word"), "odds"))
         .toPandas()
     )
     keys = found["word"].to_numpy(np.int64).view(np.uint64)
