@@ -550,3 +550,15 @@ def monthly_activity_movements(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_sales_completeness(spark: SparkSession, base_dir: str, as_of: str = "2024-07-01") -> DataFrame:
     return _rc.monthly_sales_completeness(_tables(spark, base_dir), as_of)
+
+
+def order_book_at_month_ends(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _rc.order_book_at_month_ends(_tables(spark, base_dir))
+
+
+def province_tax_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _rc.province_tax_reconciliation(_tables(spark, base_dir))
+
+
+def customer_return_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bh.customer_return_survival(_tables(spark, base_dir))

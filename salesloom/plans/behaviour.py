@@ -18,6 +18,7 @@ from salesloom.operators.customers import ACTIVE, recency_status
 from salesloom.operators.ranking import add_scores, score_bounds
 from salesloom.plans.customer_reports import customer_profile, dated_rollup
 from salesloom.plans.monthly_reports import monthly_region_sales, orders_by_territory
+from salesloom.session import work_dir
 from salesloom.sources.tables import SalesTables
 
 CUSTOMER_TYPES = ("I", "S")
@@ -432,3 +433,51 @@ def salesperson_territory_coverage(tables: SalesTables) -> DataFrame:
         round_half_up("_revenue", 2).alias("revenue"),
         outside.alias("outside_share"),
     )
+
+
+def customer_return_survival(tables: SalesTables, within_days: int = 365) -> DataFrame:
+    """How likely individuals are to order again, by whole days since their last order.
+
+    Every day with an order starts a wait that ends with the customer's next such day.
+    Customers who have not returned count as waiting until today, the latest order date,
+    and then drop out, as a survival estimate asks for.  Waits are counted by length first;
+    the running figures then go over one row per day.
+    """
+    work_dir(tables.spark)
+    days = (
+        current_orders(tables.orders)
+        .select("customer_id", F.to_date("order_date").alias("day"))
+        .distinct()
+        .join(tables.individual.select("customer_id"), "customer_id", "left_semi")
+        .checkpoint()
+    )
+    following = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    lengths = (
+        days.withColumns({"next": following, "today": days.agg(F.max("day")).scalar()})
+        .groupBy(F.datediff(F.coalesce("next", "today"), "day").alias("days_since_order"))
+        .agg(F.count(F.lit(1)).alias("waits"), F.count("next").alias("returned"))
+        .filter("days_since_order > 0")
+    )
+    longest = lengths.agg(F.max("days_since_order").alias("longest")).filter("longest is not null")
+    every_day = longest.select(
+        F.explode(F.sequence(F.lit(1), "longest")).alias("days_since_order"),
+        F.lit(0).cast("bigint").alias("waits"),
+        F.lit(0).cast("bigint").alias("returned"),
+    )
+    by_day = Window.orderBy("days_since_order")
+    onwards = by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    later = F.lead("still_away", within_days).over(by_day)
+    return (
+        lengths.unionByName(every_day)
+        .groupBy("days_since_order")
+        .agg(F.sum("waits").alias("waits"), F.sum("returned").alias("returned"))
+        .withColumn("at_risk", F.sum("waits").over(onwards))
+        .withColumn("still_away", F.product(1 - F.col("returned") / F.col("at_risk")).over(by_day))
+        .select(
+            "days_since_order",
+            "at_risk",
+            "returned",
+            "still_away",
+            F.when(F.col("still_away") > 0, 1 - later / F.col("still_away")).alias(f"return_within_{within_days}"),
+        )
+    )

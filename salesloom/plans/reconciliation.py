@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesloom.functions import money, month_start
+from salesloom.functions import money, month_start, round_half_up
 from salesloom.operators.current_orders import current_orders
 from salesloom.operators.customers import latest_address
+from salesloom.operators.tax import province_max_tax
 from salesloom.plans.monthly_reports import orders_by_territory
 from salesloom.sources.tables import SalesTables
 
@@ -200,3 +201,82 @@ def monthly_sales_completeness(tables: SalesTables, as_of: str = "2024-07-01") -
                 F.col("known").alias("known_total"), "expected_total",
                 F.try_divide(total, F.col("expected_total")).alias("completeness"))
     )
+
+
+def order_book_at_month_ends(tables: SalesTables) -> DataFrame:
+    """Open orders, their value and how many are overdue, per region as known at each month's end.
+
+    An order is open from the month of its date until it is shipped, as its latest revision
+    known at the time says; revisions that arrive later leave earlier months alone.  Each revision
+    so covers a stretch of months.  Equal stretches of a territory are added up before they
+    are laid out month by month, so orders that stay open for years cost no more than others.
+    """
+    newest_first = Window.partitionBy("order_id").orderBy(F.desc("revision_number"), F.desc("modified_date"))
+    revisions = tables.orders.select(
+        "*",
+        F.lag("revision_number").over(newest_first).alias("newer_revision"),
+        F.min("modified_date").over(newest_first.rowsBetween(Window.unboundedPreceding, -1)).alias("replaced"),
+    ).filter(~F.col("newer_revision").eqNullSafe(F.col("revision_number")))
+    latest = _month_number(tables.orders.agg(F.max("order_date")).scalar())
+    shipped = F.when(F.col("status") == 5, F.col("ship_date"))
+    stretches = (
+        revisions.filter("status = 1 or (status = 5 and ship_date is not null)")
+        .select(
+            "territory_id",
+            "total_due",
+            _month_number(F.greatest("order_date", "modified_date")).alias("first"),
+            F.least(_month_number(F.least("replaced", shipped)) - 1, latest).alias("last"),
+            _month_number("due_date").alias("due"),
+        )
+        .filter("first <= last")
+        .groupBy("territory_id", "first", "last", "due")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_due").alias("total"))
+    )
+    regions = tables.territory.select("territory_id", "country_code", F.col("name").alias("region"))
+    return (
+        stretches.join(regions, "territory_id")
+        .withColumn("month", F.explode(F.sequence("first", "last")))
+        .groupBy(_month_of("month").alias("book_month"), "country_code", "region")
+        .agg(
+            F.sum("orders").alias("open_orders"),
+            money(F.sum("total")).alias("open_amount"),
+            F.sum(F.when(F.col("due") <= F.col("month"), F.col("orders")).otherwise(0)).alias("overdue_orders"),
+        )
+    )
+
+
+def province_tax_reconciliation(tables: SalesTables) -> DataFrame:
+    """Tax charged per province of the customers' latest address, beside what its highest rate would give.
+
+    Orders are added up per customer before they meet an address.  Both tax figures are exact
+    until they are rounded half away from zero to 2 places.
+    """
+    per_customer = (
+        current_orders(tables.orders)
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("sub_total").alias("net"), F.sum("tax_amt").alias("tax"))
+    )
+    address = tables.customer_address.groupBy("customer_id").agg(F.max("address_id").alias("address_id"))
+    province = tables.province.select("province_id", F.col("name").alias("state"), "country_code")
+    totals = (
+        per_customer.join(address, "customer_id")
+        .join(tables.address.select("address_id", "province_id"), "address_id")
+        .groupBy("province_id")
+        .agg(F.sum("orders").alias("number_of_orders"), F.sum("net").alias("net"), F.sum("tax").alias("charged"))
+        .join(province, "province_id")
+        .join(province_max_tax(tables.tax_rate), "province_id", "left")
+    )
+    # These widths keep every digit of the product and of the difference.
+    net, rate = F.col("net").cast("decimal(24,4)"), F.col("tax_rate").cast("decimal(10,4)")
+    expected = (net * rate * F.lit("0.01").cast("decimal(2,2)")).cast("decimal(34,10)")
+    return totals.select(
+        "province_id",
+        "state",
+        "country_code",
+        "number_of_orders",
+        money("net").alias("net_total"),
+        money("charged").alias("tax_charged"),
+        rate.alias("tax_rate"),
+        round_half_up(expected, 2).alias("tax_expected"),
+        round_half_up(F.col("charged").cast("decimal(24,4)") - expected, 2).alias("tax_difference"),
+    )
