@@ -440,8 +440,9 @@ def customer_return_survival(tables: SalesTables, within_days: int = 365) -> Dat
 
     Every day with an order starts a wait that ends with the customer's next such day.
     Customers who have not returned count as waiting until today, the latest order date,
-    and then drop out, as a survival estimate asks for.  Waits are counted by length first;
-    the running figures then go over one row per day.
+    and then drop out, as a survival estimate asks for.  Waits are counted by length first.
+    The running figures need these counts in one place: one for each day that the order
+    history is long, however many customers there are.
     """
     work_dir(tables.spark)
     days = (
@@ -467,10 +468,14 @@ def customer_return_survival(tables: SalesTables, within_days: int = 365) -> Dat
     by_day = Window.orderBy("days_since_order")
     onwards = by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     later = F.lead("still_away", within_days).over(by_day)
-    return (
+    per_day = (
         lengths.unionByName(every_day)
         .groupBy("days_since_order")
         .agg(F.sum("waits").alias("waits"), F.sum("returned").alias("returned"))
+        .agg(F.collect_list(F.struct("days_since_order", "waits", "returned")).alias("days"))
+    )
+    return (
+        per_day.select(F.inline("days"))
         .withColumn("at_risk", F.sum("waits").over(onwards))
         .withColumn("still_away", F.product(1 - F.col("returned") / F.col("at_risk")).over(by_day))
         .select(
