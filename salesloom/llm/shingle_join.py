@@ -11,8 +11,8 @@ publishes enumerated subsets (of one part each) as signatures.
    fewer signatures than linked sets must share are dropped.
 3. Sets of a band that share signatures, directly or through others, form clusters.  Each
    set is tied to its signature's smallest holder only, never to all holders.
-4. Within a cluster the full shingle sets are compared exactly, in blocks, and
-   each block returns one link per set.
+4. Within a cluster, in blocks, sets whose rarest shingles meet are compared exactly, and
+   each block returns one link per set.  Texts that only quote the same passages do not meet.
 
 Shingles and sets are identified by 64-bit hashes.
 """
@@ -215,6 +215,31 @@ def _clusters(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return linked_components(ties, "node", "first").join(enough, "node").select("set_id", F.col("component").alias("cluster"))
 
 
+def _groups(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """Indices of sets that may be linked, directly or through others, in groups of two or more.
+
+    Linked sets share at least ``percent`` of the shingles of each.  So if every set leaves
+    out one shingle less than these, and all prefer to leave out what many sets hold, two
+    linked sets still have a shingle in common.
+    """
+    sizes = np.array([len(s) for s in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rarity = np.empty(len(held), np.int64)
+    rarity[np.argsort(held, kind="stable")] = np.arange(len(held))
+    row, column = np.divmod(np.sort(np.repeat(np.arange(len(sets)), sizes) * len(held) + rarity[column]), len(held))
+    place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    rare = place <= np.repeat(sizes * (100 - percent) // 100, sizes)
+    order = np.argsort(column[rare], kind="stable")
+    row, cuts = row[rare][order], runs(column[rare][order])
+    group, before = np.arange(len(sets)), None
+    while before is None or (group != before).any():
+        before = group.copy()
+        np.minimum.at(group, row, np.repeat(np.minimum.reduceat(group[row], cuts[:-1]), np.diff(cuts)))
+        group = group[group]
+    order = np.argsort(group, kind="stable")
+    return [g for g in np.split(order, runs(group[order])[1:-1]) if len(g) > 1]
+
+
 def _common(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of the intersections of all pairs of sets."""
     sizes = [len(s) for s in sets]
@@ -236,6 +261,19 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
     return common.astype(np.int32)
 
 
+def _roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the index of the first one that links reach."""
+    sizes = np.array([len(s) for s in sets], np.int32)
+    common = _common(sets)
+    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    np.fill_diagonal(linked, True)
+    root, before = np.arange(len(sets)), None
+    while before is None or (root != before).any():
+        before = root
+        root = np.where(linked, root[None, :], len(sets)).min(axis=1)
+    return root
+
+
 def _links(percent: int):
     """Exact links within a group of sets, as one ``(set_id, root)`` row per linked set."""
 
@@ -246,21 +284,16 @@ def _links(percent: int):
         fresh[1:] = (np.diff(ids[order]) != 0) | (np.diff(clusters[order]) != 0)
         order = order[fresh]
         shingles = table["shingles"]
-        found, roots = [], []
+        found, roots = [ids[:0]], [ids[:0]]
         cuts = runs(clusters[order])
         for a, b in zip(cuts, cuts[1:], strict=False):
             sets = [np.frombuffer(shingles[i].as_py(), np.uint64) for i in order[a:b].tolist()]
-            sizes = np.array([len(s) for s in sets], np.int32)
-            common = _common(sets)
-            linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-            np.fill_diagonal(linked, True)
-            root, before = np.arange(b - a), None
-            while before is None or (root != before).any():
-                before = root
-                root = np.where(linked, root[None, :], b - a).min(axis=1)
-            own = ids[order[a:b]]
-            found.append(own[root != np.arange(b - a)])
-            roots.append(own[root[root != np.arange(b - a)]])
+            for group in _groups(sets, percent):
+                own = ids[order[a:b][group]]
+                root = _roots([sets[i] for i in group.tolist()], percent)
+                linked = root != np.arange(len(root))
+                found.append(own[linked])
+                roots.append(own[root[linked]])
         return pa.table({"set_id": np.concatenate(found), "root": np.concatenate(roots)})
 
     return compare
