@@ -213,9 +213,13 @@ def _unit_replaced(role: Column, part: Column, again: Column, key: str, syllable
 
 
 def _redrawn(docs: DataFrame, key: str, syllables: int) -> dict[str, int] | None:
-    """How many times name parts that collide with others are drawn again; None if too many do."""
+    """How many times name parts that collide with others are drawn again; None if too many do.
+
+    Texts without a name are left out first, since looking for everything private takes longer.
+    """
     units = (
-        docs.select(F.explode(F.array_distinct(_found())).alias("value"))
+        docs.filter(F.col("text").rlike(NAME))
+        .select(F.explode(F.array_distinct(_found())).alias("value"))
         .filter(F.col("value").rlike(f"^(?:{NAME})$"))
         .select(F.explode(_name_parts(F.col("value"))).alias("unit"))
         .select("unit.role", F.lower("unit.part").alias("part"))
