@@ -4,14 +4,14 @@ Order rows may arrive years after their order date, and a later revision of
 an order replaces the earlier one's contribution.  No watermark applies, so no
 row is ever dropped as late.
 
-* A streaming aggregation keyed by ``order_id`` keeps each order's current row and
-  the months it has ever been dated in.  Its state lives in Spark's checkpointed
-  state store and spreads over the executors by ``order_id``.
-* Each micro-batch appends the changed orders to a table of order rows partitioned by
-  month, then recomputes the report of the touched months from it and overwrites
-  just these partitions of the result table.
-
-Both writes of a batch give the same outcome when they are repeated, so a batch that is
+* Each micro-batch adds its order rows to a table of order rows partitioned by month.
+* It then recomputes the report of the touched months from that table and overwrites just
+  these partitions of the result table.
+
+No state is kept per order, so a micro-batch may be of any size.  By default it takes all that
+has arrived, and a run renews each touched month once, however many files there are.
+
+Every write of a batch gives the same outcome when it is repeated, so a batch that is
 retried after a failure neither loses nor repeats an order.  Other months' files stay
 as they are.
 """
@@ -47,22 +47,20 @@ KEPT_COLUMNS = [
 MONTH = "month"
 KEPT_SCHEMA = T.StructType(
     [ORDER_SCHEMA[name] for name in KEPT_COLUMNS]
-    + [T.StructField("batch", T.LongType()), T.StructField(MONTH, T.StringType())]
+    + [T.StructField("moved", T.BooleanType()), T.StructField("batch", T.LongType()), T.StructField(MONTH, T.StringType())]
 )
 
 
-def order_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def order_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """``sales_order_header`` of ``base_dir`` read as a stream, oldest files first.
 
-    A table stored as a folder of files is streamed file by file; a table
-    stored as one file is streamed from its folder, filtered to that file.
+    A micro-batch takes ``max_files_per_trigger`` files, or by default all that have arrived.
+    A table stored as one file is streamed from its folder, filtered to that file.
     """
     path = table_path(base_dir, S.ORDERS)
-    reader = (
-        spark.readStream.schema(ORDER_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("latestFirst", "false")
-    )
+    reader = spark.readStream.schema(ORDER_SCHEMA).option("latestFirst", "false")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = spark.read.schema(ORDER_SCHEMA).parquet(path).inputFiles()
     name = path.rstrip("/").split("/")[-1]
     if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
@@ -75,48 +73,59 @@ def month_of(day: str) -> Column:
     return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("undated"))
 
 
-def changed_orders(stream: DataFrame) -> DataFrame:
-    """Per changed order its current ``row``, and all ``months`` that any of its rows was dated in."""
-    return stream.groupBy("order_id").agg(
-        F.max_by(F.struct(*KEPT_COLUMNS), F.struct("revision_number", "modified_date")).alias("row"),
-        F.collect_set(month_of("order_date")).alias("months"),
-    )
-
-
 class MonthlyRefresh:
     """``foreachBatch`` handler that recomputes the months a micro-batch touches.
 
-    ``report`` turns current order rows into result rows with their ``month``.  An order
-    that changes is written to every month it was ever dated in, so the latest row found in a
-    month is the order's current one, and an order that has moved to another month is noticed
-    in the one it left.  Each rewritten month also gets one row with nulls only, which
-    replaces its old rows if no order is left; :meth:`table` leaves it out.
+    ``report`` turns current order rows into result rows with their ``month``.  The current
+    row of an order that was dated in several months is written to each of them, so the
+    latest row found in a month is the order's current one, and an order that has moved
+    to another month is noticed in the one it left.  Each rewritten month also gets one row with
+    nulls only, which replaces its old rows if no order is left; :meth:`table` leaves it out.
     """
 
-    def __init__(self, root: str, report: Callable[[DataFrame], DataFrame], schema: str):
-        self.orders, self.result = f"{root}/orders", f"{root}/result"
+    def __init__(self, spark: SparkSession, root: str, report: Callable[[DataFrame], DataFrame], schema: str):
+        self.spark, self.orders, self.result = spark, f"{root}/orders", f"{root}/result"
         self.report, self.schema = report, schema
 
-    def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        dated = changes.select("row.*", F.explode("months").alias(MONTH))
-        dated.hint("rebalance", MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(
-            f"{self.orders}/batch={batch_id}"
+    def __call__(self, arrived: DataFrame, batch_id: int) -> None:
+        rows = arrived.select(*KEPT_COLUMNS, month_of("order_date").alias(MONTH))
+        rows.repartitionByRange(MONTH, "order_id").write.mode("overwrite").partitionBy(MONTH).parquet(
+            f"{self.orders}/moved=false/batch={batch_id}"
         )
-        orders = spark.read.schema(KEPT_SCHEMA).parquet(self.orders)
+        self._note_moves(batch_id)
+        orders = self._order_rows()
         touched = orders.filter(F.col("batch") == batch_id).select(MONTH).distinct()
         months = [row[0] for row in touched.collect()]
-        current = current_orders(orders.filter(F.col(MONTH).isin(months)).drop("batch", MONTH))
+        current = current_orders(orders.filter(F.col(MONTH).isin(months)).select(KEPT_COLUMNS))
         rows = self.report(current.filter(month_of("order_date").isin(months)))
         rows.unionByName(touched, allowMissingColumns=True).hint("rebalance", MONTH).write.mode(
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(self.result)
 
-    def table(self, spark: SparkSession) -> DataFrame:
+    def _order_rows(self) -> DataFrame:
+        return self.spark.read.schema(KEPT_SCHEMA).parquet(self.orders)
+
+    def _note_moves(self, batch_id: int) -> None:
+        """Write the current rows of the batch's orders that were dated in several months to all of these."""
+        orders = self._order_rows()
+        arrived = orders.filter((F.col("batch") == batch_id) & ~F.col("moved"))
+        earlier = orders.filter(F.col("batch") < batch_id)
+        rows = arrived.unionByName(earlier.join(arrived.select("order_id"), "order_id", "left_semi"))
+        number = F.coalesce(F.replace(MONTH, F.lit("-"), F.lit("")).try_cast("int"), F.lit(0))
+        spread = rows.groupBy("order_id").agg(F.min(number).alias("first"), F.max(number).alias("last"))
+        moved = rows.join(spread.filter("first < last"), "order_id", "left_semi").groupBy("order_id").agg(
+            F.max_by(F.struct(*KEPT_COLUMNS), F.struct("revision_number", "modified_date")).alias("row"),
+            F.collect_set(MONTH).alias("months"),
+        )
+        moved.select("row.*", F.explode("months").alias(MONTH)).hint("rebalance", MONTH).write.mode(
+            "overwrite"
+        ).partitionBy(MONTH).parquet(f"{self.orders}/moved=true/batch={batch_id}")
+
+    def table(self) -> DataFrame:
         """The result table as of the last batch; empty before the first."""
         schema = f"{self.schema}, {MONTH} string"
-        spark.createDataFrame([], schema).write.mode("ignore").partitionBy(MONTH).parquet(self.result)
-        rows = spark.read.schema(schema).parquet(self.result)
+        self.spark.createDataFrame([], schema).write.mode("ignore").partitionBy(MONTH).parquet(self.result)
+        rows = self.spark.read.schema(schema).parquet(self.result)
         return rows.filter(F.col("number_of_orders").isNotNull()).drop(MONTH)
 
 
@@ -137,19 +146,18 @@ def _maintain(
     report: Callable[[DataFrame], DataFrame],
     schema: str,
     state_dir: str | None,
-    max_files_per_trigger: int,
+    max_files_per_trigger: int | None,
 ) -> DataFrame:
     """Run the stream to its end and return the table it keeps current."""
     root = _state_root(spark, name, state_dir)
-    refresh = MonthlyRefresh(root, report, schema)
+    refresh = MonthlyRefresh(spark, root, report, schema)
     run_to_end(
-        changed_orders(order_stream(spark, base_dir, max_files_per_trigger))
-        .writeStream.outputMode("update")
-        .foreachBatch(refresh)
+        order_stream(spark, base_dir, max_files_per_trigger)
+        .writeStream.foreachBatch(refresh)
         .option("checkpointLocation", f"{root}/checkpoint")
         .queryName(f"{name}_{uuid.uuid4().hex[:8]}")
     )
-    return refresh.table(spark)
+    return refresh.table()
 
 
 MONTHLY_SCHEMA = (
@@ -170,7 +178,7 @@ def stream_monthly_region_sales(
     spark: SparkSession,
     base_dir: str,
     state_dir: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Monthly region sales kept current from the order stream.
 
@@ -192,7 +200,7 @@ def stream_daily_order_counts(
     spark: SparkSession,
     base_dir: str,
     state_dir: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Daily orders and exact revenue per region from the order stream, by order date."""
     territory = SalesTables(spark, base_dir).territory
@@ -215,7 +223,7 @@ def stream_customer_rollup(
     spark: SparkSession,
     base_dir: str,
     state_dir: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per-individual order count, spend and last order date kept current from the stream.
 
@@ -273,7 +281,7 @@ def stream_late_order_alerts(
     base_dir: str,
     threshold_days: int = 30,
     state_dir: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append late-arrival alerts to a Parquet alert table; returns the whole table.
 

@@ -118,3 +118,29 @@ def test_a_late_row_renews_its_month_only(spark):
     assert report() == {"2024-01": (2, 15), "2024-03": (2, 61)}
     arrive((2, 2, "2024-02-05", "99"))
     assert report() == {"2024-01": (2, 15), "2024-03": (2, 61)}
+
+
+def test_files_that_arrive_together_renew_their_months_once(spark):
+    source, state = (tempfile.mkdtemp(prefix="salesloom-together-") for _ in range(2))
+    orders = spark.range(40).select("id", F.date_add(F.lit("2024-01-01"), (F.col("id") % 50).cast("int")).alias("day"))
+    columns = {"order_id": "id", "order_date": "day", "revision_number": "1", "modified_date": "day", "total_due": "5"}
+    orders.selectExpr(
+        [f"cast({columns.get(f.name, 'null')} as {f.dataType.simpleString()}) as {f.name}" for f in S.SCHEMAS[S.ORDERS].fields]
+    ).repartition(4).write.parquet(f"{source}/{S.ORDERS}.parquet")
+    renewals = []
+
+    def report(current):
+        renewals.append(1)
+        return current.groupBy(st.month_of("order_date").alias("month")).agg(F.count("order_id").alias("number_of_orders"))
+
+    table = st._maintain(spark, source, "together", report, "number_of_orders bigint", state, None)
+    assert sorted(row[0] for row in table.collect()) == [9, 31]
+    assert len(renewals) == 1
+
+
+def test_alerts_of_files_that_arrive_together_take_one_batch(spark, arriving):
+    folder, _ = arriving
+    state = tempfile.mkdtemp(prefix="salesloom-alert-batches-")
+    assert st.stream_late_order_alerts(spark, folder, state_dir=state).count() > 0
+    commits = spark.read.format("binaryFile").load(f"{state}/checkpoint/commits")
+    assert commits.select("path").filter(~F.col("path").contains(".crc")).count() == 1
