@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions import month_start, round_half_up
@@ -143,45 +143,42 @@ def monthly_sales_rollup(tables: SalesTables) -> DataFrame:
 
     ``level`` is 3 for (group, country, region), 2 for (group, country), 1 for
     the group and 0 for the whole month; coarser levels have null finer keys.
-    Distinct customers are counted within each row's own scope.  Built with
-    grouping sets, so the order rows are expanded once, partially aggregated,
-    and shuffled once for all four levels.
+    Distinct customers are counted within each row's own scope: a customer's regions of a month
+    are sorted, and each notes whether it is the first in its country, group and month.
+    The levels then add up a table with one row per month and region, so the
+    order rows are not repeated for each of them.
     """
-    rows = orders_by_territory(current_orders(tables.orders), tables.territory).withColumn(
-        "order_month", month_start("order_date")
+    orders = current_orders(tables.orders).groupBy(
+        month_start("order_date").alias("order_month"), "territory_id", "customer_id"
     )
-    month, group, country, region = (
-        F.col("order_month"),
-        F.col("territory_group"),
-        F.col("country_code"),
-        F.col("region"),
+    placed = orders_by_territory(
+        orders.agg(F.count("order_id").alias("orders"), F.sum("total_due").alias("total")), tables.territory
     )
-    rolled = rows.groupingSets(
-        [[month, group, country, region], [month, group, country], [month, group], [month]],
-        month,
-        group,
-        country,
-        region,
-    ).agg(
-        F.count("order_id").alias("number_of_orders"),
-        F.countDistinct("customer_id").alias("number_customers"),
-        round_half_up(F.sum("total_due"), 2).alias("total_w_tax"),
-        F.grouping_id().alias("_gid"),
+    scopes = ["territory_group", "country_code", "region"]
+    by_customer = Window.partitionBy("order_month", "customer_id").orderBy(*scopes)
+    before = F.lag(F.struct(*scopes)).over(by_customer)
+    marked = placed.withColumn("before", before)
+    firsts = [F.count_if(F.col("before").isNull() & F.col("customer_id").isNotNull()).alias("new_0")]
+    same = F.col("before").isNotNull()
+    for level, scope in enumerate(scopes, 1):
+        same = same & F.col(f"before.{scope}").eqNullSafe(F.col(scope))
+        firsts.append(F.count_if(~same & F.col("customer_id").isNotNull()).alias(f"new_{level}"))
+    regions = marked.groupBy("order_month", *scopes).agg(
+        F.sum("orders").alias("orders"), F.sum("total").alias("total"), *firsts
     )
-    level = (
-        F.when(F.col("_gid") == 0, 3)
-        .when(F.col("_gid") == 1, 2)
-        .when(F.col("_gid") == 3, 1)
-        .otherwise(0)
-        .cast("int")
+    keys = [F.col(name) for name in ("order_month", *scopes)]
+    rolled = regions.groupingSets([keys[:n] for n in (4, 3, 2, 1)], *keys).agg(
+        F.sum("orders").alias("number_of_orders"),
+        F.array(*(F.sum(f"new_{level}") for level in range(4))).alias("customers"),
+        round_half_up(F.sum("total"), 2).alias("total_w_tax"),
+        F.grouping_id().alias("_gid"),
     )
-    return rolled.select(
+    level = F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2).when(F.col("_gid") == 3, 1).otherwise(0)
+    return rolled.withColumn("level", level.cast("int")).select(
         "order_month",
-        level.alias("level"),
-        "territory_group",
-        "country_code",
-        "region",
+        "level",
+        *scopes,
         "number_of_orders",
-        "number_customers",
+        F.get("customers", F.col("level")).alias("number_customers"),
         "total_w_tax",
     )

@@ -81,3 +81,9 @@ def test_no_pairs_row_python_or_unreduced_single_task(spark, sf0001, name):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             assert "partial_" in lines[i + 1], f"{name}: rows reach one task unreduced"
+
+
+def test_monthly_rollup_does_not_repeat_order_rows_for_each_level(spark, sf001):
+    plan = jobs.monthly_sales_rollup(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Expand") :]
+    assert "Aggregate" in below[: below.index("Window")]
