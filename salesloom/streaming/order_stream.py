@@ -4,7 +4,7 @@ Order rows may arrive years after their order date, and a later revision of
 an order replaces the earlier one's contribution.  No watermark applies, so no
 row is ever dropped as late.
 
-* Each micro-batch adds its order rows to a table of order rows partitioned by month.
+* Each micro-batch adds the latest row of each of its orders to a table of order rows partitioned by month.
 * It then recomputes the report of the touched months from that table and overwrites just
   these partitions of the result table.
 
@@ -88,16 +88,19 @@ class MonthlyRefresh:
         self.report, self.schema = report, schema
 
     def __call__(self, arrived: DataFrame, batch_id: int) -> None:
-        rows = arrived.select(*KEPT_COLUMNS, month_of("order_date").alias(MONTH))
-        rows.repartitionByRange(MONTH, "order_id").write.mode("overwrite").partitionBy(MONTH).parquet(
+        rows = current_orders(arrived.select(*KEPT_COLUMNS)).withColumn(MONTH, month_of("order_date"))
+        rows.hint("rebalance", MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(
             f"{self.orders}/moved=false/batch={batch_id}"
         )
-        self._note_moves(batch_id)
         orders = self._order_rows()
+        if not orders.filter(F.col("batch") != batch_id).isEmpty():
+            self._note_moves(batch_id)
+            orders = self._order_rows()
         touched = orders.filter(F.col("batch") == batch_id).select(MONTH).distinct()
         months = [row[0] for row in touched.collect()]
         current = current_orders(orders.filter(F.col(MONTH).isin(months)).select(KEPT_COLUMNS))
-        rows = self.report(current.filter(month_of("order_date").isin(months)))
+        current = current.filter(month_of("order_date").isin(months))
+        rows = self.report(current)
         rows.unionByName(touched, allowMissingColumns=True).hint("rebalance", MONTH).write.mode(
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(self.result)

@@ -138,6 +138,14 @@ def test_files_that_arrive_together_renew_their_months_once(spark):
     assert len(renewals) == 1
 
 
+def test_an_order_that_arrives_in_several_rows_is_stored_once(spark, sf001):
+    state = tempfile.mkdtemp(prefix="salesloom-once-")
+    orders = SalesTables(spark, sf001).orders
+    st.stream_daily_order_counts(spark, sf001, state_dir=state)
+    stored = spark.read.parquet(f"{state}/orders")
+    assert stored.count() == orders.select("order_id").distinct().count() < orders.count()
+
+
 def test_alerts_of_files_that_arrive_together_take_one_batch(spark, arriving):
     folder, _ = arriving
     state = tempfile.mkdtemp(prefix="salesloom-alert-batches-")
