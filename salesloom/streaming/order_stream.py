@@ -93,13 +93,15 @@ class MonthlyRefresh:
             f"{self.orders}/moved=false/batch={batch_id}"
         )
         orders = self._order_rows()
-        if not orders.filter(F.col("batch") != batch_id).isEmpty():
+        first = orders.filter(F.col("batch") != batch_id).isEmpty()
+        if not first:
             self._note_moves(batch_id)
             orders = self._order_rows()
         touched = orders.filter(F.col("batch") == batch_id).select(MONTH).distinct()
         months = [row[0] for row in touched.collect()]
-        current = current_orders(orders.filter(F.col(MONTH).isin(months)).select(KEPT_COLUMNS))
-        current = current.filter(month_of("order_date").isin(months))
+        current = orders.filter(F.col(MONTH).isin(months)).select(KEPT_COLUMNS)
+        if not first:  # a single batch has one row an order
+            current = current_orders(current).filter(month_of("order_date").isin(months))
         rows = self.report(current)
         rows.unionByName(touched, allowMissingColumns=True).hint("rebalance", MONTH).write.mode(
             "overwrite"

@@ -146,6 +146,20 @@ def test_an_order_that_arrives_in_several_rows_is_stored_once(spark, sf001):
     assert stored.count() == orders.select("order_id").distinct().count() < orders.count()
 
 
+def test_the_first_batch_is_not_searched_for_outdated_rows_twice(spark, sf001):
+    state = tempfile.mkdtemp(prefix="salesloom-first-")
+    plans = []
+
+    def report(current):
+        plans.append(current._jdf.queryExecution().optimizedPlan().toString())
+        return current.groupBy(st.month_of("order_date").alias("month")).agg(F.count("order_id").alias("number_of_orders"))
+
+    table = st._maintain(spark, sf001, "first", report, "number_of_orders bigint", state, None)
+    expected = SalesTables(spark, sf001).orders.select("order_id").distinct().count()
+    assert table.agg(F.sum("number_of_orders")).first()[0] == expected
+    assert ["Window" in plan for plan in plans] == [False]
+
+
 def test_alerts_of_files_that_arrive_together_take_one_batch(spark, arriving):
     folder, _ = arriving
     state = tempfile.mkdtemp(prefix="salesloom-alert-batches-")
