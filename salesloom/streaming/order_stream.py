@@ -177,6 +177,10 @@ ROLLUP_SCHEMA = (
     "customer_id bigint, number_of_orders bigint, total_amount decimal(38,4), "
     "date_last_order timestamp_ntz"
 )
+ALERT_SCHEMA = (
+    "order_id bigint, revision_number smallint, customer_id bigint, order_date timestamp_ntz, "
+    "modified_date timestamp_ntz, lag_days bigint"
+)
 
 
 def stream_monthly_region_sales(
@@ -259,16 +263,16 @@ def stream_customer_rollup(
     )
 
 
-def late_order_alerts(stream: DataFrame, threshold_days: int = 30) -> DataFrame:
+def late_order_alerts(orders: DataFrame, threshold_days: int = 30) -> DataFrame:
     """Rows modified more than ``threshold_days`` 24-hour periods after their order date.
 
     ``lag_days`` is the whole number of 24-hour periods between the two.
-    Exact repeats give one alert: the stream keeps the alert keys it has seen.
+    Exact repeats give one alert.
     """
     lag_micros = F.timestamp_diff("MICROSECOND", F.col("order_date"), F.col("modified_date"))
     day = 86_400_000_000
     return (
-        stream.filter(lag_micros > threshold_days * day)
+        orders.filter(lag_micros > threshold_days * day)
         .select(
             "order_id",
             "revision_number",
@@ -290,15 +294,24 @@ def stream_late_order_alerts(
 ) -> DataFrame:
     """Append late-arrival alerts to a Parquet alert table; returns the whole table.
 
-    The file sink commits each batch's files in its own log, so a restart from
-    the checkpoint neither loses nor repeats alerts.
+    Each micro-batch adds a partition with the alerts that no earlier one has given.  A
+    batch that is retried overwrites its own partition, so a restart from the
+    checkpoint neither loses nor repeats alerts.
     """
     root = _state_root(spark, "late_order_alerts", state_dir)
-    alerts = late_order_alerts(order_stream(spark, base_dir, max_files_per_trigger), threshold_days)
+    path, schema = f"{root}/alerts", f"{ALERT_SCHEMA}, batch bigint"
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy("batch").parquet(path)
+
+    def append(arrived: DataFrame, batch_id: int) -> None:
+        given = spark.read.schema(schema).parquet(path).filter(F.col("batch") < batch_id).drop("batch")
+        alerts = late_order_alerts(arrived, threshold_days)
+        same = [alerts[name].eqNullSafe(given[name]) for name in alerts.columns]
+        # A merge join keeps the alerts given so far on the executors.
+        alerts.join(given.hint("merge"), same, "left_anti").write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
     run_to_end(
-        alerts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{root}/alerts")
+        order_stream(spark, base_dir, max_files_per_trigger)
+        .writeStream.foreachBatch(append)
         .option("checkpointLocation", f"{root}/checkpoint")
     )
-    return spark.read.parquet(f"{root}/alerts")
+    return spark.read.schema(schema).parquet(path).drop("batch")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -166,3 +167,13 @@ def test_alerts_of_files_that_arrive_together_take_one_batch(spark, arriving):
     assert st.stream_late_order_alerts(spark, folder, state_dir=state).count() > 0
     commits = spark.read.format("binaryFile").load(f"{state}/checkpoint/commits")
     assert commits.select("path").filter(~F.col("path").contains(".crc")).count() == 1
+
+
+def test_repeats_in_later_batches_give_one_alert_without_stream_state(spark, sf001):
+    source, state = (tempfile.mkdtemp(prefix="salesloom-alert-repeats-") for _ in range(2))
+    for _ in range(2):
+        SalesTables(spark, sf001).orders.coalesce(1).write.mode("append").parquet(f"{source}/{S.ORDERS}.parquet")
+    alerts = st.stream_late_order_alerts(spark, source, state_dir=state, max_files_per_trigger=1)
+    _, expected = duckdb_rows(sf001, reference_sql("late_order_alerts"))
+    assert_same_rows(frame_rows(alerts), expected, label="stream_late_order_alerts")
+    assert not os.path.exists(f"{state}/checkpoint/state")
